@@ -298,3 +298,47 @@ def house_key(text: str) -> str:
 def name_key(text: str) -> str:
     """Key for matching ruler names: NFKC, case-folded, trimmed, white space collapsed."""
     return squash(unicodedata.normalize("NFKC", text).casefold())
+
+
+# ---------------------------------------------------------------- conformance
+
+
+def conforms(value, spec) -> bool:
+    """Whether a parsed JSON value has the kind a Spark type (as ``DataType.jsonValue()``) declares.
+
+    Null conforms to anything. string needs a JSON string, long an integer
+    within 64 bits, integer within 32 bits, double any number, boolean a
+    boolean, arrays need every element to conform, structs need an object
+    whose keys are all declared and whose values conform.
+    """
+    if value is None:
+        return True
+    if isinstance(spec, str):
+        if spec == "string":
+            return isinstance(value, str)
+        if spec in ("long", "integer", "short", "byte"):
+            bits = {"long": 64, "integer": 32, "short": 16, "byte": 8}[spec]
+            return (
+                isinstance(value, int)
+                and not isinstance(value, bool)
+                and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1)
+            )
+        if spec in ("double", "float") or spec.startswith("decimal"):
+            return isinstance(value, (int, float)) and not isinstance(value, bool)
+        if spec == "boolean":
+            return isinstance(value, bool)
+        return False
+    kind = spec.get("type")
+    if kind == "array":
+        return isinstance(value, list) and all(conforms(v, spec["elementType"]) for v in value)
+    if kind == "struct":
+        if not isinstance(value, dict):
+            return False
+        fields = {f["name"]: f["type"] for f in spec["fields"]}
+        return all(k in fields and conforms(v, fields[k]) for k, v in value.items())
+    return False
+
+
+def realm_key(text: str) -> str:
+    """Key for grouping realm names: trimmed and case-folded."""
+    return text.strip().casefold()

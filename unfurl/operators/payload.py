@@ -23,6 +23,22 @@ def _check_payload(df: DataFrame, column: str) -> None:
         raise ValueError(f"payload column {column!r} must be a string, not {dtype}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a plan that has fewer partitions than the cluster has task slots.
+
+    The decode UDF is the costly step, so it should run on every core. Large
+    inputs already have many splits and are left alone (no extra shuffle);
+    a small table stored as one Parquet row group would otherwise decode in
+    a single task.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def with_decoded(
     df: DataFrame,
     column: str = "gzip",
@@ -34,7 +50,7 @@ def with_decoded(
 ) -> DataFrame:
     """Add the decoded struct (gz_bytes, out_bytes, utf8, text, kind) as column ``into``."""
     _check_payload(df, column)
-    return df.withColumn(into, decoded(F.col(column), text=text, kind=kind, max_bytes=max_bytes))
+    return spread(df).withColumn(into, decoded(F.col(column), text=text, kind=kind, max_bytes=max_bytes))
 
 
 def replace_in_place(df: DataFrame, column: str, value: Column, output: str) -> DataFrame:
