@@ -24,7 +24,15 @@ CORRUPT = "__corrupt"
 ARRAY_ELEMENT = "[]"
 
 
-def _resolve(kinds_by_path: dict, children: dict, path: tuple) -> T.DataType:
+def _case_merged(names) -> list[str]:
+    """One name per group of names equal when lower-cased: the lower-case one if present, else the least."""
+    groups: dict = defaultdict(list)
+    for n in names:
+        groups[n.lower()].append(n)
+    return sorted(g if g in members else min(members) for g, members in groups.items())
+
+
+def _resolve(kinds_by_path: dict, children: dict, path: tuple, merge_case: bool = True) -> T.DataType:
     kinds = kinds_by_path.get(path, set()) - {"null"}
     if not kinds:
         return T.StringType()
@@ -38,21 +46,29 @@ def _resolve(kinds_by_path: dict, children: dict, path: tuple) -> T.DataType:
         return T.StringType()
     if kinds == {"object"}:
         names = sorted(n for n in children.get(path, ()) if n != ARRAY_ELEMENT)
+        if merge_case:
+            names = _case_merged(names)
         return T.StructType(
-            [T.StructField(n, _resolve(kinds_by_path, children, path + (n,)), True) for n in names]
+            [T.StructField(n, _resolve(kinds_by_path, children, path + (n,), merge_case), True) for n in names]
         )
     if kinds == {"array"}:
-        return T.ArrayType(_resolve(kinds_by_path, children, path + (ARRAY_ELEMENT,)), True)
+        return T.ArrayType(_resolve(kinds_by_path, children, path + (ARRAY_ELEMENT,), merge_case), True)
     return T.StringType()
 
 
-def merge_type_leaves(pairs) -> T.DataType | None:
+def merge_type_leaves(pairs, merge_case: bool = True) -> T.DataType | None:
     """Merge (path, kind) pairs into one Spark type.
 
     Rules: objects merge by field name into structs with fields sorted by
     name; arrays merge their elements; integers are bigint; integers mixed
     with fractions are double; any other conflict, and a value that is only
     ever null, is string. Returns None when there are no documents.
+
+    With ``merge_case`` (the default), fields whose names differ only in case
+    (``Nm`` and ``nm``) become one field under the lower-case name, so the
+    nested table can be written to Parquet or JSON and queried under Spark's
+    case-insensitive name resolution. Parsing still matches names exactly,
+    so values under the other spelling are not read.
     """
     kinds_by_path: dict = defaultdict(set)
     children: dict = defaultdict(set)
@@ -63,10 +79,10 @@ def merge_type_leaves(pairs) -> T.DataType | None:
             children[path[:-1]].add(path[-1])
     if () not in kinds_by_path:
         return None
-    return _resolve(kinds_by_path, children, ())
+    return _resolve(kinds_by_path, children, (), merge_case)
 
 
-def infer_json_type(df: DataFrame, text: Column) -> T.DataType | None:
+def infer_json_type(df: DataFrame, text: Column, merge_case: bool = True) -> T.DataType | None:
     """Merged type of the JSON documents in a text column (texts that are not one JSON value are skipped)."""
     leaves = df.select(F.explode(udfs.type_leaves(text)).alias("l")).select(
         F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
@@ -74,13 +90,13 @@ def infer_json_type(df: DataFrame, text: Column) -> T.DataType | None:
     # distinct() is a hash aggregate with a map-side partial step; its output
     # is bounded by the number of distinct paths in the schema.
     pairs = [(r["path"], r["kind"]) for r in leaves.distinct().collect()]
-    return merge_type_leaves(pairs)
+    return merge_type_leaves(pairs, merge_case)
 
 
-def infer_payload_schema(df: DataFrame, column: str = "gzip") -> T.DataType | None:
+def infer_payload_schema(df: DataFrame, column: str = "gzip", merge_case: bool = True) -> T.DataType | None:
     """Merged type of every payload that decodes to exactly one JSON value."""
     d = with_decoded(df.select(column), column, kind=False)
-    return infer_json_type(d, F.col(DECODED)["text"])
+    return infer_json_type(d, F.col(DECODED)["text"], merge_case)
 
 
 def as_type(schema) -> T.DataType:
@@ -113,6 +129,7 @@ def extract_nested(
     output: str = "extractedJson",
     schema=None,
     on_error: str = "null",
+    merge_case: bool = True,
 ) -> DataFrame:
     """Replace a payload column, in place, by its parsed document.
 
@@ -126,7 +143,7 @@ def extract_nested(
     """
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
-    dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column)
+    dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column, merge_case)
     if dtype is None:
         dtype = T.StringType()
     d = with_decoded(df, column, text=True, kind=True)
@@ -160,29 +177,6 @@ def assemble_nested_json(df: DataFrame, column: str = "gzip", keep=(), output: s
     )
 
 
-def pack_records(df: DataFrame, columns, output: str = "gzip", keep=()) -> DataFrame:
-    """Pack chosen columns of every row into one payload: JSON object, UTF-8, gzip, base64.
-
-    Nulls are written as JSON null and timestamps as ISO-8601 UTC text with
-    six fraction digits, so extraction with the packing schema restores every
-    value exactly. Inverse of ``extract_nested``.
-    """
-    from unfurl.functions.payload import compressed
-
-    doc = F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_WRITE_OPTIONS)
-    return df.select(*[F.col(c) for c in keep], compressed(doc).alias(output))
-
-
-# Options that make to_json / the JSON writer lossless for our tables:
-# nulls kept, microsecond timestamps in UTC.
-JSON_WRITE_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-
-
 def schema_rows(schema: T.StructType, side: str) -> list[tuple]:
     """(side, dotted path, simple type name, nullable) for every field; array elements add no segment."""
     rows: list[tuple] = []
