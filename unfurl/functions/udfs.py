@@ -282,3 +282,8 @@ def conforms_to_version(doc: Column, version: Column, specs: dict) -> Column:
 def realm_key(c: Column) -> Column:
     """Trim and Unicode case-fold a realm name."""
     return _string_udf("realm_key")(c)
+
+
+def json_kind(text: Column) -> Column:
+    """JSON kind of the single value in a text (object, array, string, number, boolean, null); null otherwise."""
+    return _string_udf("json_kind")(text)

@@ -106,6 +106,25 @@ def as_type(schema) -> T.DataType:
     return T.DataType.fromDDL(schema) if hasattr(T.DataType, "fromDDL") else T._parse_datatype_string(schema)
 
 
+def case_unique(dtype: T.DataType) -> T.DataType:
+    """The type with top-level struct fields renamed so no two names differ only in case.
+
+    The first spelling in field order keeps its name; later ones get a
+    ``_<n>`` suffix. Casting a struct to this type is positional, so values
+    are unchanged and every field can be selected unambiguously.
+    """
+    if not isinstance(dtype, T.StructType):
+        return dtype
+    seen: dict = {}
+    fields = []
+    for f in dtype.fields:
+        k = f.name.lower()
+        seen[k] = seen.get(k, 0) + 1
+        name = f.name if seen[k] == 1 else f"{f.name}_{seen[k] - 1}"
+        fields.append(T.StructField(name, f.dataType, f.nullable, f.metadata))
+    return T.StructType(fields)
+
+
 def parse_json(text: Column, dtype: T.DataType) -> Column:
     """Struct ``value, bad``: text parsed as ``dtype``, and whether it failed to fit.
 
@@ -117,8 +136,12 @@ def parse_json(text: Column, dtype: T.DataType) -> Column:
     schema = T.StructType([T.StructField("p", dtype, True), T.StructField(CORRUPT, T.StringType(), True)])
     wrapped = F.concat(F.lit('{"p":'), text, F.lit("}"))
     parsed = F.from_json(wrapped, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    value = parsed["p"]
+    unique = case_unique(dtype)
+    if unique != dtype:
+        value = value.cast(unique)
     return F.struct(
-        F.when(parsed[CORRUPT].isNull(), parsed["p"]).alias("value"),
+        F.when(parsed[CORRUPT].isNull(), value).alias("value"),
         (text.isNotNull() & parsed[CORRUPT].isNotNull()).alias("bad"),
     )
 
