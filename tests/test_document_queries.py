@@ -308,3 +308,16 @@ def test_grouped_packing(spark, folder):
     for rec in reg.to_dict("records"):
         u = unpacked[rec["entry_id"]]
         assert u["hse_key"] == rec["key"] and u["nm"] == val(rec["nm"])
+
+
+def test_payload_schema_versions(spark, folder, docs):
+    want = defaultdict(lambda: [0, set()])
+    for row, _, doc in docs:
+        if doc is None:
+            continue
+        v = doc["v"] if "v" in doc else 1
+        v = v if isinstance(v, int) and not isinstance(v, bool) else None
+        want[v][0] += 1
+        want[v][1].add(row["env_id"])
+    got = {r["v"]: (r["n_docs"], r["n_ids"]) for r in documents.payload_schema_versions(spark, folder).collect()}
+    assert got == {k: (a, len(b)) for k, (a, b) in want.items()}

@@ -345,3 +345,19 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "quarantine")
     quality.write_split(envelopes(spark, folder), f"{base}/clean", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
+
+
+def payload_schema_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per declared document version (v, 1 when absent, null when not an integer): usable documents and receive range."""
+    df = _doc_entries(spark, folder, "env_id", "received_at").where(F.col("entries").isNotNull())
+    v = _entry_map(F.col("entries"))["v"]
+    version = F.when(v.isNull(), F.lit(1).cast("bigint")).when(
+        v["fine"] == "integer", F.expr("try_cast(v_entry.text as bigint)")
+    )
+    docs = df.withColumn("v_entry", v).select(version.alias("v"), "env_id", "received_at")
+    return docs.groupBy("v").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_distinct("env_id").alias("n_ids"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
