@@ -105,13 +105,43 @@ def decoded(payload: Column, *, text: bool = True, kind: bool = True, max_bytes:
     return _decoder(text, kind, max_bytes)(F.when(base64_ok(clean) & (clean != ""), clean))
 
 
-def status_of(payload: Column, d: Column) -> Column:
-    """Payload status from the raw payload and its ``decoded(..., kind=True)`` struct."""
+# Payload states computed in the JVM before decoding.
+STATE_NULL, STATE_EMPTY, STATE_BAD_BASE64, STATE_BASE64 = 0, 1, 2, 3
+
+
+def state_of(payload: Column) -> Column:
+    """0 null, 1 empty (white space only), 2 not valid base64, 3 valid base64 to decode."""
     clean = cleaned(payload)
     return (
-        F.when(payload.isNull(), F.lit("null_payload"))
-        .when(clean == "", F.lit("empty"))
-        .when(~base64_ok(clean), F.lit("bad_base64"))
+        F.when(payload.isNull(), F.lit(STATE_NULL))
+        .when(clean == "", F.lit(STATE_EMPTY))
+        .when(~base64_ok(clean), F.lit(STATE_BAD_BASE64))
+        .otherwise(F.lit(STATE_BASE64))
+    )
+
+
+def decoded_from_state(payload: Column, state: Column, *, text: bool = True, kind: bool = True,
+                       max_bytes: int | None = None) -> Column:
+    """Like ``decoded`` but reusing a precomputed ``state_of`` column; the struct also carries ``state``."""
+    d = _decoder(text, kind, max_bytes)(F.when(state == STATE_BASE64, cleaned(payload)))
+    return F.struct(
+        state.alias("state"), d["gz_bytes"].alias("gz_bytes"), d["out_bytes"].alias("out_bytes"),
+        d["utf8"].alias("utf8"), d["text"].alias("text"), d["kind"].alias("kind"),
+    )
+
+
+def status_of(payload: Column, d: Column, state: Column | None = None) -> Column:
+    """Payload status from the raw payload and its decoded struct (with ``kind=True``).
+
+    Pass ``state`` (as carried by ``decoded_from_state``) to avoid checking
+    the payload text a second time.
+    """
+    if state is None:
+        state = state_of(payload)
+    return (
+        F.when(state == STATE_NULL, F.lit("null_payload"))
+        .when(state == STATE_EMPTY, F.lit("empty"))
+        .when(state == STATE_BAD_BASE64, F.lit("bad_base64"))
         .when(d["out_bytes"].isNull(), F.lit("not_gzip"))
         .when(~d["utf8"], F.lit("bad_utf8"))
         .when(d["kind"].isNull(), F.lit("not_json"))

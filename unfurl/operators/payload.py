@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.functions.payload import compressed, decoded, status_of
+from unfurl.functions.payload import compressed, decoded_from_state, state_of, status_of
 
 DECODED = "__decoded"
 
@@ -48,9 +48,17 @@ def with_decoded(
     max_bytes: int | None = None,
     into: str = DECODED,
 ) -> DataFrame:
-    """Add the decoded struct (gz_bytes, out_bytes, utf8, text, kind) as column ``into``."""
+    """Add the decoded struct (state, gz_bytes, out_bytes, utf8, text, kind) as column ``into``.
+
+    The payload's JVM-side state (null, empty, bad base64, valid base64) is
+    computed once in its own projection and reused by ``status_of``.
+    """
     _check_payload(df, column)
-    return spread(df).withColumn(into, decoded(F.col(column), text=text, kind=kind, max_bytes=max_bytes))
+    col = F.col(f"`{column}`")
+    staged = spread(df).withColumn("__state", state_of(col))
+    return staged.withColumn(
+        into, decoded_from_state(col, F.col("__state"), text=text, kind=kind, max_bytes=max_bytes)
+    ).drop("__state")
 
 
 def replace_in_place(df: DataFrame, column: str, value: Column, output: str) -> DataFrame:
@@ -100,7 +108,7 @@ def payload_status(df: DataFrame, column: str = "gzip", keep_text: bool = False)
     """
     d = with_decoded(df, column, text=keep_text, kind=True)
     dec = F.col(DECODED)
-    status = status_of(F.col(f"`{column}`"), dec)
+    status = status_of(F.col(f"`{column}`"), dec, dec["state"])
     out = d.withColumn("status", status).withColumn(
         "text_bytes",
         F.when(F.col("status").isin("bad_utf8", "not_json", "ok"), dec["out_bytes"]),

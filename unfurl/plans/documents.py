@@ -42,7 +42,7 @@ def with_documents(df: DataFrame, column: str = "gzip") -> DataFrame:
     d = with_decoded(df, column, text=True, kind=True)
     dec = F.col(DECODED)
     return (
-        d.withColumn("status", status_of(F.col(column), dec))
+        d.withColumn("status", status_of(F.col(column), dec, dec["state"]))
         .withColumn("kind", dec["kind"])
         .withColumn("doc", F.when(dec["kind"].isNotNull(), dec["text"]))
         .drop(DECODED)
@@ -120,17 +120,25 @@ def assemble_nested_json(spark: SparkSession, folder: str) -> DataFrame:
 def payload_field_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored realm: envelopes, usable object documents, titles held and range of integer birth years."""
     df = with_documents(envelopes(spark, folder).select("cty", "gzip"))
-    obj = object_doc(df)
-    titles = F.from_json(obj, "titles array<string>, __c string", {"columnNameOfCorruptRecord": "__c"})
-    born = F.from_json(obj, "born bigint, __c string", {"columnNameOfCorruptRecord": "__c"})
-    born_int = F.when(born["__c"].isNull(), born["born"])
-    n_titles = F.when(titles["__c"].isNull(), F.size(titles["titles"]))
-    return df.groupBy("cty").agg(
+    # Parse once per row in a projection; the aggregate then reads plain columns.
+    parsed = df.select(
+        "cty",
+        object_doc(df).alias("obj"),
+        F.from_json(object_doc(df), "titles array<string>, __c string", {"columnNameOfCorruptRecord": "__c"}).alias("t"),
+        F.from_json(object_doc(df), "born bigint, __c string", {"columnNameOfCorruptRecord": "__c"}).alias("b"),
+    )
+    values = parsed.select(
+        "cty",
+        F.col("obj").isNotNull().alias("has_doc"),
+        F.when(F.col("t.__c").isNull(), F.size("t.titles")).alias("n_titles"),
+        F.when(F.col("b.__c").isNull(), F.col("b.born")).alias("born"),
+    )
+    return values.groupBy("cty").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(obj).alias("n_doc"),
-        F.coalesce(F.sum(F.when(n_titles > 0, n_titles)), F.lit(0)).cast("bigint").alias("sum_titles"),
-        F.min(born_int).alias("min_born"),
-        F.max(born_int).alias("max_born"),
+        F.count_if("has_doc").alias("n_doc"),
+        F.coalesce(F.sum(F.when(F.col("n_titles") > 0, F.col("n_titles"))), F.lit(0)).cast("bigint").alias("sum_titles"),
+        F.min("born").alias("min_born"),
+        F.max("born").alias("max_born"),
     )
 
 
