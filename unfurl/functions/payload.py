@@ -18,13 +18,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from unfurl.functions import codec
-from unfurl.functions.udfs import ship_by_value
+from unfurl.functions.udfs import arrow_udf, ship_by_value
 
 # Outcome of decoding a payload, in the order the checks run.
 STATUSES = ("null_payload", "empty", "bad_base64", "not_gzip", "bad_utf8", "not_json", "ok")
 BAD_STATUSES = ("empty", "bad_base64", "not_gzip", "bad_utf8", "not_json")
 
-DECODED_TYPE = "gz_bytes bigint, out_bytes bigint, utf8 boolean, text string, kind string"
+DECODED_TYPE = "state int, gz_bytes bigint, out_bytes bigint, utf8 boolean, text string, kind string"
 
 _B64_PATTERN = "^[A-Za-z0-9+/]*={0,2}$"
 
@@ -48,7 +48,7 @@ def base64_ok(clean: Column) -> Column:
 def _decoder(want_text: bool, want_kind: bool, max_bytes: int | None):
     ship_by_value()
 
-    def decode(values: pa.Array) -> pa.Array:
+    def decode(values: pa.Array, states: pa.Array) -> pa.Array:
         gz_bytes, out_bytes, utf8, texts, kinds = [], [], [], [], []
         for clean in values.to_pylist():
             if clean is None:
@@ -80,29 +80,17 @@ def _decoder(want_text: bool, want_kind: bool, max_bytes: int | None):
             kinds.append(codec.json_kind(text) if want_kind else None)
         return pa.StructArray.from_arrays(
             [
+                states.cast(pa.int32()),
                 pa.array(gz_bytes, pa.int64()),
                 pa.array(out_bytes, pa.int64()),
                 pa.array(utf8, pa.bool_()),
                 pa.array(texts, pa.string()),
                 pa.array(kinds, pa.string()),
             ],
-            names=["gz_bytes", "out_bytes", "utf8", "text", "kind"],
+            names=["state", "gz_bytes", "out_bytes", "utf8", "text", "kind"],
         )
 
-    return F.arrow_udf(decode, DECODED_TYPE)
-
-
-def decoded(payload: Column, *, text: bool = True, kind: bool = True, max_bytes: int | None = None) -> Column:
-    """Struct ``gz_bytes, out_bytes, utf8, text, kind`` for a payload column.
-
-    gz_bytes is the base64-decoded byte count (null when the base64 is bad),
-    out_bytes the inflated byte count (null unless every gzip member is
-    complete and valid), utf8 whether the inflated bytes are UTF-8, text the
-    decoded text (with ``text=True``) and kind the JSON kind when the text is
-    exactly one JSON value (with ``kind=True``).
-    """
-    clean = cleaned(payload)
-    return _decoder(text, kind, max_bytes)(F.when(base64_ok(clean) & (clean != ""), clean))
+    return arrow_udf(decode, DECODED_TYPE)
 
 
 # Payload states computed in the JVM before decoding.
@@ -120,24 +108,32 @@ def state_of(payload: Column) -> Column:
     )
 
 
-def decoded_from_state(payload: Column, state: Column, *, text: bool = True, kind: bool = True,
-                       max_bytes: int | None = None) -> Column:
-    """Like ``decoded`` but reusing a precomputed ``state_of`` column; the struct also carries ``state``."""
-    d = _decoder(text, kind, max_bytes)(F.when(state == STATE_BASE64, cleaned(payload)))
-    return F.struct(
-        state.alias("state"), d["gz_bytes"].alias("gz_bytes"), d["out_bytes"].alias("out_bytes"),
-        d["utf8"].alias("utf8"), d["text"].alias("text"), d["kind"].alias("kind"),
-    )
-
-
-def status_of(payload: Column, d: Column, state: Column | None = None) -> Column:
-    """Payload status from the raw payload and its decoded struct (with ``kind=True``).
-
-    Pass ``state`` (as carried by ``decoded_from_state``) to avoid checking
-    the payload text a second time.
+def decoded(
+    payload: Column,
+    *,
+    text: bool = True,
+    kind: bool = True,
+    max_bytes: int | None = None,
+    state: Column | None = None,
+) -> Column:
+    """Struct ``state, gz_bytes, out_bytes, utf8, text, kind`` for a payload column.
+
+    state is the JVM-side check (see ``state_of``; pass a precomputed one to
+    avoid a second pass over the text), gz_bytes the base64-decoded byte
+    count, out_bytes the inflated byte count (null unless every gzip member
+    is complete and valid), utf8 whether the inflated bytes are UTF-8, text
+    the decoded text (with ``text=True``) and kind the JSON kind when the
+    text is exactly one JSON value (with ``kind=True``).
     """
     if state is None:
         state = state_of(payload)
+    clean = F.when(state == STATE_BASE64, cleaned(payload))
+    return _decoder(text, kind, max_bytes)(clean, state)
+
+
+def status_of(d: Column) -> Column:
+    """Payload status from a ``decoded(..., kind=True)`` struct: the first check that fails, or ok."""
+    state = d["state"]
     return (
         F.when(state == STATE_NULL, F.lit("null_payload"))
         .when(state == STATE_EMPTY, F.lit("empty"))
@@ -158,7 +154,7 @@ def _encoder():
             [None if v is None else codec.gzip_text(v) for v in values.to_pylist()], pa.string()
         )
 
-    return F.arrow_udf(encode, "string")
+    return arrow_udf(encode, "string")
 
 
 def compressed(text: Column) -> Column:
@@ -182,7 +178,7 @@ def _member_facts():
             names=["single_member", "magic", "isize"],
         )
 
-    return F.arrow_udf(facts, "single_member boolean, magic string, isize bigint")
+    return arrow_udf(facts, "single_member boolean, magic string, isize bigint")
 
 
 def member_facts(payload: Column) -> Column:

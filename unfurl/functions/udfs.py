@@ -23,6 +23,19 @@ def ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["unfurl"])
 
 
+def arrow_udf(fn, return_type: str):
+    """An Arrow-batched UDF that the optimizer treats as an opaque, run-once step.
+
+    The helpers are pure functions, but marking them non-deterministic stops
+    Catalyst from copying a filter on their output below the projection that
+    computes them, which would run the Python step twice (once for the
+    filter, once for the value) and before any repartition that spreads the
+    work. Filters on other columns should therefore be applied before these
+    steps, as every query in this library does.
+    """
+    return F.arrow_udf(fn, return_type).asNondeterministic()
+
+
 def _strings(fn, values: pa.Array) -> pa.Array:
     return pa.array([None if v is None else fn(v) for v in values.to_pylist()], pa.string())
 
@@ -37,7 +50,7 @@ def _string_udf(name: str):
     def apply(values: pa.Array) -> pa.Array:
         return _strings(fn, values)
 
-    return F.arrow_udf(apply, "string")
+    return arrow_udf(apply, "string")
 
 
 def casefold(c: Column) -> Column:
@@ -104,7 +117,7 @@ def _entries(with_canon: bool):
             ),
         )
 
-    return F.arrow_udf(apply, ENTRY_TYPE)
+    return arrow_udf(apply, ENTRY_TYPE)
 
 
 def object_entries(text: Column, canon: bool = False) -> Column:
@@ -142,7 +155,7 @@ def _leaves():
             out, pa.list_(pa.struct([("path", pa.list_(pa.string())), ("kind", pa.string())]))
         )
 
-    return F.arrow_udf(apply, LEAF_TYPE)
+    return arrow_udf(apply, LEAF_TYPE)
 
 
 def type_leaves(text: Column) -> Column:
@@ -165,7 +178,7 @@ def _trailing():
             [pa.array(kinds, pa.string()), pa.array(rests, pa.string())], names=["first_kind", "trailing"]
         )
 
-    return F.arrow_udf(apply, "first_kind string, trailing string")
+    return arrow_udf(apply, "first_kind string, trailing string")
 
 
 def trailing_content(text: Column) -> Column:
@@ -185,7 +198,7 @@ def _count_folded(term: str):
             [None if t is None else codec.fold(t).count(needle) for t in values.to_pylist()], pa.int64()
         )
 
-    return F.arrow_udf(apply, "bigint")
+    return arrow_udf(apply, "bigint")
 
 
 def count_folded(text: Column, term: str) -> Column:
@@ -238,7 +251,7 @@ def _array_items(key: str):
             )
         return pa.array(out, pa.list_(item))
 
-    return F.arrow_udf(apply, ITEM_TYPE)
+    return arrow_udf(apply, ITEM_TYPE)
 
 
 def array_items(text: Column, key: str) -> Column:
@@ -276,7 +289,7 @@ def conforms_to_version(doc: Column, version: Column, specs: dict) -> Column:
             out.append(codec.conforms(value, spec) if isinstance(value, dict) else None)
         return pa.array(out, pa.bool_())
 
-    return F.arrow_udf(apply, "boolean")(doc, version)
+    return arrow_udf(apply, "boolean")(doc, version)
 
 
 def realm_key(c: Column) -> Column:

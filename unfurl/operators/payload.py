@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.functions.payload import compressed, decoded_from_state, state_of, status_of
+from unfurl.functions.payload import compressed, decoded, state_of, status_of
 
 DECODED = "__decoded"
 
@@ -57,7 +57,7 @@ def with_decoded(
     col = F.col(f"`{column}`")
     staged = spread(df).withColumn("__state", state_of(col))
     return staged.withColumn(
-        into, decoded_from_state(col, F.col("__state"), text=text, kind=kind, max_bytes=max_bytes)
+        into, decoded(col, text=text, kind=kind, max_bytes=max_bytes, state=F.col("__state"))
     ).drop("__state")
 
 
@@ -108,7 +108,7 @@ def payload_status(df: DataFrame, column: str = "gzip", keep_text: bool = False)
     """
     d = with_decoded(df, column, text=keep_text, kind=True)
     dec = F.col(DECODED)
-    status = status_of(F.col(f"`{column}`"), dec, dec["state"])
+    status = status_of(dec)
     out = d.withColumn("status", status).withColumn(
         "text_bytes",
         F.when(F.col("status").isin("bad_utf8", "not_json", "ok"), dec["out_bytes"]),

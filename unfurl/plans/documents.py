@@ -42,7 +42,7 @@ def with_documents(df: DataFrame, column: str = "gzip") -> DataFrame:
     d = with_decoded(df, column, text=True, kind=True)
     dec = F.col(DECODED)
     return (
-        d.withColumn("status", status_of(F.col(column), dec, dec["state"]))
+        d.withColumn("status", status_of(dec))
         .withColumn("kind", dec["kind"])
         .withColumn("doc", F.when(dec["kind"].isNotNull(), dec["text"]))
         .drop(DECODED)
@@ -209,13 +209,14 @@ def _doc_entries(spark: SparkSession, folder: str, *cols: str, canon: bool = Fal
 
 def field_presence_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per top-level key of usable object documents: how many hold it, by JSON kind, and its share."""
-    df = _doc_entries(spark, folder).where(F.col("entries").isNotNull())
-    total = df.agg(F.count(F.lit(1)).alias("total"))
-    e = df.select(F.explode("entries").alias("e"))
-
-    def n(kind: str) -> Column:
-        return F.count_if(F.col("e.fine") == kind).alias(f"n_{kind}")
-
+    df = _doc_entries(spark, folder)
+    # One pass: every document also contributes a marker entry (null key) that counts the documents.
+    marker = F.array(F.struct(
+        F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("kind"),
+        F.lit(None).cast("string").alias("fine"), F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("string").alias("canon"),
+    ))
+    e = df.select(F.explode(F.when(F.col("entries").isNotNull(), F.concat(marker, F.col("entries")))).alias("e"))
     per_key = e.groupBy(F.col("e.key").alias("key")).agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if(F.col("e.fine") == "string").alias("n_string"),
@@ -226,10 +227,9 @@ def field_presence_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("e.fine") == "boolean").alias("n_bool"),
         F.count_if(F.col("e.fine") == "null").alias("n_null"),
     )
-    # The one-row total joins by broadcast: its size is fixed.
-    return per_key.crossJoin(F.broadcast(total)).select(
-        *[c for c in per_key.columns], (F.col("n_docs") / F.col("total")).alias("share")
-    )
+    # The aggregate has one row per distinct key, so a global window over it is small.
+    total = F.max(F.when(F.col("key").isNull(), F.col("n_docs"))).over(Window.partitionBy())
+    return per_key.withColumn("share", F.col("n_docs") / total).where(F.col("key").isNotNull())
 
 
 def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,11 @@ def houses(spark: SparkSession, folder: str) -> DataFrame:
     if n > MAX_HOUSES:
         raise ValueError(f"houses holds {n} rows; too many to broadcast")
     return F.broadcast(
-        h.select("house_id", "house_name", "realm", udfs.house_key(F.col("house_name")).alias("house_key"))
+        h.select(
+            "house_id", "house_name", "realm",
+            udfs.house_key(F.col("house_name")).alias("house_key"),
+            udfs.casefold(F.col("realm")).alias("realm_fold"),
+        )
     )
 
 
@@ -52,7 +56,7 @@ def records_per_house(spark: SparkSession, folder: str) -> DataFrame:
     h = houses(spark, folder)
     matched = keyed.join(h, "house_key").groupBy("house_id").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("realm_key") == udfs.casefold(F.col("realm"))).alias("n_realm_match"),
+        F.count_if(F.col("realm_key") == F.col("realm_fold")).alias("n_realm_match"),
     )
     return h.join(matched, "house_id", "left").select(
         "house_id", "house_name", "realm",
@@ -98,5 +102,5 @@ def house_realm_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
     return keyed.join(houses(spark, folder), "house_key").groupBy("house_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.count_if(F.col("doc_realm") != udfs.casefold(F.col("realm"))).alias("n_conflicts"),
+        F.count_if(F.col("doc_realm") != F.col("realm_fold")).alias("n_conflicts"),
     )

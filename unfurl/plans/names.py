@@ -41,12 +41,17 @@ def outer_inner_agreement_by_realm(spark: SparkSession, folder: str) -> DataFram
     f = string_fields(F.when(F.col("__kind") == "object", F.col("doc")), ["nm", "cty", "yrs"])
     d = d.select("cty", "nm", "yrs", "__kind", *[f[n].alias(f"doc_{n}") for n in ("nm", "cty", "yrs")])
     realm = F.lower(F.regexp_replace(F.col("cty"), r"(?U)^\s+|\s+$", ""))
-    return d.groupBy(realm.alias("realm")).agg(
+    flags = d.select(
+        realm.alias("realm"),
+        has_doc.alias("has_doc"),
+        *[(has_doc & agree(c)).alias(f"agree_{c}") for c in ("nm", "cty", "yrs")],
+    )
+    return flags.groupBy("realm").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(has_doc).alias("n_doc"),
-        F.count_if(has_doc & agree("nm")).alias("agree_nm"),
-        F.count_if(has_doc & agree("cty")).alias("agree_cty"),
-        F.count_if(has_doc & agree("yrs")).alias("agree_yrs"),
+        F.count_if("has_doc").alias("n_doc"),
+        F.count_if("agree_nm").alias("agree_nm"),
+        F.count_if("agree_cty").alias("agree_cty"),
+        F.count_if("agree_yrs").alias("agree_yrs"),
     )
 
 

@@ -131,7 +131,7 @@ def payload_status_counts(lines: DataFrame) -> DataFrame:
     status = (
         F.when(~has_gzip, F.lit("missing"))
         .when((kind != "VOID") & (kind != "STRING"), F.lit("not_string"))
-        .otherwise(status_of(payload, decoded(payload, text=False, kind=True)))
+        .otherwise(status_of(decoded(payload, text=False, kind=True)))
     )
     return rec.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
