@@ -34,13 +34,19 @@ def current(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(f"{store}/version={versions[-1]:06d}")
 
 
-def upsert(spark: SparkSession, store: str, batch: DataFrame, key: str, order) -> int:
-    """Merge ``batch`` into the store; a key's row is replaced only by one greater in ``order``. Returns the new version."""
-    now = current(spark, store)
+def upsert(spark: SparkSession, store: str, batch: DataFrame, key: str, order, base: int | None = None) -> int:
+    """Merge ``batch`` into the store; a key's row is replaced only by one greater in ``order``.
+
+    ``base`` is the committed version to merge into (found by listing the
+    store when not given). Returns the new version number.
+    """
+    if base is None:
+        versions = committed_versions(spark, store)
+        base = versions[-1] if versions else 0
+    now = spark.read.parquet(f"{store}/version={base:06d}") if base else None
     combined = batch if now is None else now.unionByName(batch)
     merged = latest_per_key(combined, key, order).drop("n_versions")
-    versions = committed_versions(spark, store)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = base + 1
     merged.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
         f"{store}/version={nxt:06d}"
     )

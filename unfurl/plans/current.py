@@ -18,18 +18,27 @@ ORDER = ("received_at", "src_file", "gzip")
 
 
 def merge_into_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert envelope batches, one per UTC receive date in date order, into a stored current table."""
+    """Upsert envelope batches, one per UTC receive date in date order, into a stored current table.
+
+    Documents are decoded and parsed once for all batches into a staged
+    table partitioned by receive date; each daily merge then reads only its
+    date's folder (partition pruning) and runs no Python.
+    """
     ddl = registered_ddl(spark, folder, 3)
     env = read_table(spark, folder, "envelopes")
-    day = utc_date(F.col("received_at"))
-    days = [r["d"] for r in env.select(day.alias("d")).distinct().orderBy("d").collect()]
+    staged_path = scratch_path(spark, "batches")
+    staged = _batch(env, ddl).withColumn("received_date", utc_date(F.col("received_at")))
+    files.write_parquet(staged, staged_path, partition_by="received_date")
+    batches = spark.read.parquet(staged_path)
+    days = [r["received_date"] for r in batches.select("received_date").distinct().orderBy("received_date").collect()]
     store = scratch_path(spark, "current")
+    version = 0
     for i, d in enumerate(days):
-        batch = _batch(env.where(day == F.lit(d)), ddl)
-        merge.upsert(spark, store, batch, "env_id", ORDER)
+        batch = batches.where(F.col("received_date") == F.lit(d)).drop("received_date")
+        version = merge.upsert(spark, store, batch, "env_id", ORDER, base=version)
         if i == len(days) - 1:
             # Applying the last batch again must leave the table as it is.
-            merge.upsert(spark, store, batch, "env_id", ORDER)
+            version = merge.upsert(spark, store, batch, "env_id", ORDER, base=version)
     cur = merge.current(spark, store)
     return cur.select(
         "env_id", "src_file", "received_at",
