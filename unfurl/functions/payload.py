@@ -25,6 +25,7 @@ STATUSES = ("null_payload", "empty", "bad_base64", "not_gzip", "bad_utf8", "not_
 BAD_STATUSES = ("empty", "bad_base64", "not_gzip", "bad_utf8", "not_json")
 
 DECODED_TYPE = "state int, gz_bytes bigint, out_bytes bigint, utf8 boolean, text string, kind string"
+LEAVES_TYPE = "array<struct<path:array<string>,kind:string>>"
 
 _B64_PATTERN = "^[A-Za-z0-9+/]*={0,2}$"
 
@@ -45,12 +46,14 @@ def base64_ok(clean: Column) -> Column:
 
 
 @functools.cache
-def _decoder(want_text: bool, want_kind: bool, max_bytes: int | None):
+def _decoder(want_text: bool, want_kind: bool, max_bytes: int | None, want_leaves: bool = False):
     ship_by_value()
+    leaf_type = pa.list_(pa.struct([("path", pa.list_(pa.string())), ("kind", pa.string())]))
 
     def decode(values: pa.Array, states: pa.Array) -> pa.Array:
-        gz_bytes, out_bytes, utf8, texts, kinds = [], [], [], [], []
+        gz_bytes, out_bytes, utf8, texts, kinds, leaves = [], [], [], [], [], []
         for clean in values.to_pylist():
+            leaves.append(None)
             if clean is None:
                 gz_bytes.append(None)
                 out_bytes.append(None)
@@ -77,20 +80,31 @@ def _decoder(want_text: bool, want_kind: bool, max_bytes: int | None):
                 continue
             utf8.append(True)
             texts.append(text if want_text else None)
-            kinds.append(codec.json_kind(text) if want_kind else None)
-        return pa.StructArray.from_arrays(
-            [
-                states.cast(pa.int32()),
-                pa.array(gz_bytes, pa.int64()),
-                pa.array(out_bytes, pa.int64()),
-                pa.array(utf8, pa.bool_()),
-                pa.array(texts, pa.string()),
-                pa.array(kinds, pa.string()),
-            ],
-            names=["state", "gz_bytes", "out_bytes", "utf8", "text", "kind"],
-        )
-
-    return arrow_udf(decode, DECODED_TYPE)
+            if want_leaves:
+                try:
+                    doc = codec.loads_strict(text)
+                except (ValueError, RecursionError):
+                    kinds.append(None)
+                    continue
+                kinds.append(codec.kind_of(doc))
+                leaves[-1] = [{"path": list(p), "kind": k} for p, k in codec.type_leaves(doc)]
+            else:
+                kinds.append(codec.json_kind(text) if want_kind else None)
+        arrays = [
+            states.cast(pa.int32()),
+            pa.array(gz_bytes, pa.int64()),
+            pa.array(out_bytes, pa.int64()),
+            pa.array(utf8, pa.bool_()),
+            pa.array(texts, pa.string()),
+            pa.array(kinds, pa.string()),
+        ]
+        names = ["state", "gz_bytes", "out_bytes", "utf8", "text", "kind"]
+        if want_leaves:
+            arrays.append(pa.array(leaves, leaf_type))
+            names.append("leaves")
+        return pa.StructArray.from_arrays(arrays, names=names)
+
+    return arrow_udf(decode, DECODED_TYPE + (f", leaves {LEAVES_TYPE}" if want_leaves else ""))
 
 
 # Payload states computed in the JVM before decoding.
@@ -115,6 +129,7 @@ def decoded(
     kind: bool = True,
     max_bytes: int | None = None,
     state: Column | None = None,
+    leaves: bool = False,
 ) -> Column:
     """Struct ``state, gz_bytes, out_bytes, utf8, text, kind`` for a payload column.
 
@@ -128,7 +143,7 @@ def decoded(
     if state is None:
         state = state_of(payload)
     clean = F.when(state == STATE_BASE64, cleaned(payload))
-    return _decoder(text, kind, max_bytes)(clean, state)
+    return _decoder(text, kind or leaves, max_bytes, leaves)(clean, state)
 
 
 def status_of(d: Column) -> Column:

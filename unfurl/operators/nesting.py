@@ -94,9 +94,17 @@ def infer_json_type(df: DataFrame, text: Column, merge_case: bool = True) -> T.D
 
 
 def infer_payload_schema(df: DataFrame, column: str = "gzip", merge_case: bool = True) -> T.DataType | None:
-    """Merged type of every payload that decodes to exactly one JSON value."""
-    d = with_decoded(df.select(column), column, kind=False)
-    return infer_json_type(d, F.col(DECODED)["text"], merge_case)
+    """Merged type of every payload that decodes to exactly one JSON value.
+
+    The decode step emits each document's (path, kind) pairs from the same
+    parse that validates it, so no decoded text travels back to the JVM.
+    """
+    d = with_decoded(df.select(column), column, text=False, leaves=True)
+    leaves = d.select(F.explode(F.col(DECODED)["leaves"]).alias("l")).select(
+        F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
+    )
+    pairs = [(r["path"], r["kind"]) for r in leaves.distinct().collect()]
+    return merge_type_leaves(pairs, merge_case)
 
 
 def as_type(schema) -> T.DataType:

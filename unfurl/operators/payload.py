@@ -47,6 +47,7 @@ def with_decoded(
     kind: bool = True,
     max_bytes: int | None = None,
     into: str = DECODED,
+    leaves: bool = False,
 ) -> DataFrame:
     """Add the decoded struct (state, gz_bytes, out_bytes, utf8, text, kind) as column ``into``.
 
@@ -57,7 +58,7 @@ def with_decoded(
     col = F.col(f"`{column}`")
     staged = spread(df).withColumn("__state", state_of(col))
     return staged.withColumn(
-        into, decoded(col, text=text, kind=kind, max_bytes=max_bytes, state=F.col("__state"))
+        into, decoded(col, text=text, kind=kind, max_bytes=max_bytes, state=F.col("__state"), leaves=leaves)
     ).drop("__state")
 
 
