@@ -43,7 +43,10 @@ def changed_keys(df: DataFrame, key: str = "env_id", payload: str = "gzip") -> D
     spacing and number spelling do not matter); it is null unless both
     documents are usable JSON objects.
     """
-    distinct = df.repartition(key).distinct()
+    # Copies are removed first, hashed on every column with a map-side partial
+    # step, so a record delivered many times never lands in one task as copies;
+    # only its distinct versions meet in the window.
+    distinct = df.distinct()
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in (*ORDER, *[c for c in df.columns if c not in ORDER and c != key])])
     paired = distinct.select(
         key, "received_at", payload,

@@ -49,6 +49,15 @@ def with_documents(df: DataFrame, column: str = "gzip") -> DataFrame:
     )
 
 
+def doc_strings(df: DataFrame, names, column: str = "gzip") -> DataFrame:
+    """``df`` plus ``doc_<name>``: each named top-level value of the usable object document, when a JSON string."""
+    from unfurl.functions.fields import string_fields
+
+    docs = with_documents(df, column)
+    fields = string_fields(object_doc(docs), names)
+    return docs.select(*df.columns, *[fields[n].alias(f"doc_{n}") for n in names])
+
+
 def object_doc(df: DataFrame) -> Column:
     """The document text when it is a JSON object, else null (after ``with_documents``)."""
     return F.when(F.col("kind") == "object", F.col("doc"))

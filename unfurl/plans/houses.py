@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.functions import udfs
-from unfurl.functions.fields import string_fields
 from unfurl.operators import versions
-from unfurl.plans.documents import object_doc, with_documents
+from unfurl.plans.documents import doc_strings
 from unfurl.sources.tables import read_table
 
 MAX_HOUSES = 1_000_000
@@ -40,15 +39,9 @@ def current_records(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_per_key(read_table(spark, folder, "envelopes"))
 
 
-def _doc_strings(df: DataFrame, names) -> DataFrame:
-    docs = with_documents(df)
-    fields = string_fields(object_doc(docs), names)
-    return docs.select(*df.columns, *[fields[n].alias(f"doc_{n}") for n in names])
-
-
 def records_per_house(spark: SparkSession, folder: str) -> DataFrame:
     """Per house (all houses, even without records): current records naming it, and those whose realm agrees."""
-    recs = _doc_strings(current_records(spark, folder).select("env_id", "cty", "gzip"), ["hse"])
+    recs = doc_strings(current_records(spark, folder).select("env_id", "cty", "gzip"), ["hse"])
     keyed = recs.where(F.col("doc_hse").isNotNull()).select(
         udfs.house_key(F.col("doc_hse")).alias("house_key"),
         udfs.realm_key(F.col("cty")).alias("realm_key"),
@@ -68,7 +61,7 @@ def records_per_house(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_houses(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised house names found in documents that match no known house."""
     env = read_table(spark, folder, "envelopes").select("env_id", "gzip")
-    recs = _doc_strings(env, ["hse"]).where(F.col("doc_hse").isNotNull())
+    recs = doc_strings(env, ["hse"]).where(F.col("doc_hse").isNotNull())
     keyed = recs.select("env_id", udfs.house_key(F.col("doc_hse")).alias("hse_norm"))
     unknown = keyed.join(houses(spark, folder), keyed["hse_norm"] == F.col("house_key"), "left_anti")
     return unknown.groupBy("hse_norm").agg(
@@ -78,7 +71,7 @@ def unknown_houses(spark: SparkSession, folder: str) -> DataFrame:
 
 def reign_length_by_house(spark: SparkSession, folder: str) -> DataFrame:
     """Per known house: reigns (yrs like 1102-1127) of its current records, and their mean, least and greatest length."""
-    recs = _doc_strings(current_records(spark, folder).select("env_id", "gzip"), ["hse", "yrs"])
+    recs = doc_strings(current_records(spark, folder).select("env_id", "gzip"), ["hse", "yrs"])
     start = F.regexp_extract(F.col("doc_yrs"), REIGN_PATTERN, 1)
     end = F.regexp_extract(F.col("doc_yrs"), REIGN_PATTERN, 2)
     reigns = recs.where(F.col("doc_hse").isNotNull() & F.col("doc_yrs").rlike(REIGN_PATTERN)).select(
@@ -96,7 +89,7 @@ def reign_length_by_house(spark: SparkSession, folder: str) -> DataFrame:
 def house_realm_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per known house: documents naming it, and those placing it in another realm than the houses table."""
     env = read_table(spark, folder, "envelopes").select("gzip")
-    docs = _doc_strings(env, ["hse", "cty"]).where(F.col("doc_hse").isNotNull() & F.col("doc_cty").isNotNull())
+    docs = doc_strings(env, ["hse", "cty"]).where(F.col("doc_hse").isNotNull() & F.col("doc_cty").isNotNull())
     keyed = docs.select(
         udfs.house_key(F.col("doc_hse")).alias("house_key"), udfs.realm_key(F.col("doc_cty")).alias("doc_realm")
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from unfurl.functions import udfs
 from unfurl.functions.fields import string_fields
 from unfurl.operators import graph
-from unfurl.plans.documents import with_documents
-from unfurl.plans.houses import _doc_strings
+from unfurl.plans.documents import doc_strings, with_documents
 from unfurl.sources.tables import read_table
 
 
@@ -20,7 +19,7 @@ def envelopes(spark: SparkSession, folder: str) -> DataFrame:
 def outer_inner_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Envelopes whose document names a different ruler than the envelope (NFKC, case-folded, trimmed)."""
     env = envelopes(spark, folder).select("env_id", "received_at", "nm", "gzip").where(F.col("nm").isNotNull())
-    docs = _doc_strings(env, ["nm"]).where(F.col("doc_nm").isNotNull())
+    docs = doc_strings(env, ["nm"]).where(F.col("doc_nm").isNotNull())
     return docs.where(udfs.name_key(F.col("nm")) != udfs.name_key(F.col("doc_nm"))).select(
         "env_id", "received_at", F.col("nm").alias("outer_nm"), F.col("doc_nm").alias("inner_nm")
     )
@@ -58,7 +57,7 @@ def outer_inner_agreement_by_realm(spark: SparkSession, folder: str) -> DataFram
 def name_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of ruler names linked by envelopes whose document uses another name."""
     env = envelopes(spark, folder).select("nm", "gzip")
-    docs = _doc_strings(env, ["nm"])
+    docs = doc_strings(env, ["nm"])
     keyed = docs.select(
         udfs.name_key(F.col("nm")).alias("a"), udfs.name_key(F.col("doc_nm")).alias("b")
     ).select(

@@ -48,9 +48,16 @@ def scan_json_dir(spark: SparkSession, path: str, schema=None, mode: str = "PERM
 
 def check_output_path(df: DataFrame, path: str) -> None:
     """Refuse to write into a folder that the plan reads from (it would be deleted first)."""
+    import re
+
     spark = df.sparkSession
+    if not session.exists(spark, path):
+        return
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    out = re.sub(scheme, "", session.qualified(spark, path))
     for f in df.inputFiles():
-        if session.is_within(spark, f, path):
+        bare = re.sub(scheme, "", f)
+        if bare == out or bare.startswith(out + "/"):
             raise UnsafeOutputPath(f"refusing to overwrite {path}: the query reads {f}")
 
 
