@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from unfurl.job import MODES, UsageError, extract_job, normalise_mode
+from unfurl.job import UsageError, extract_job, normalise_mode
 
 
 def parse_args(argv):
@@ -45,5 +45,3 @@ def main(argv=None, spark=None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
-
-__all__ = ["MODES", "main", "parse_args"]

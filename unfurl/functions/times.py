@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -14,11 +13,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """later - earlier in seconds, microseconds kept."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

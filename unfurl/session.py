@@ -60,15 +60,3 @@ def is_within(spark: SparkSession, inner: str, outer: str) -> bool:
     """True when ``inner`` equals ``outer`` or lies inside it."""
     a, b = qualified(spark, inner), qualified(spark, outer)
     return a == b or a.startswith(b + "/")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))

@@ -89,7 +89,3 @@ def payload_of(fields: Column) -> Column:
     """The gzip value when it is a JSON string, else null."""
     g = fields["gzip"]
     return F.when(F.schema_of_variant(g) == "STRING", g.cast("string"))
-
-
-def has_key(line: Column, key: str) -> Column:
-    return F.array_contains(F.json_object_keys(line), key)
