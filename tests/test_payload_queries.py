@@ -291,3 +291,12 @@ def test_quantiles_query(spark, folder, classified):
         hi = n - 1 - values[::-1].index(r["out_bytes"])
         target = r["q"] * n
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_max_bytes_guard_in_extraction(spark):
+    big = '{"notes":"' + "x" * 5000 + '"}'
+    df = spark.createDataFrame([(1, pack(big)), (2, pack('{"notes":"y"}'))], "id int, gzip string")
+    out = {r["id"]: r["extractedJson"] for r in nesting.extract_nested(df, max_bytes=1000).collect()}
+    assert out[1] is None and out[2]["notes"] == "y"
+    with pytest.raises(Exception, match="undecodable payload"):
+        nesting.extract_nested(df, max_bytes=1000, on_error="fail").collect()

@@ -21,6 +21,7 @@ def parse_args(argv):
     p.add_argument("--lenient", action="store_true", help="null bad payloads and quarantine malformed lines")
     p.add_argument("--payload-column", default="gzip")
     p.add_argument("--payload-schema", default=None, help="DDL of the payload; skips inference")
+    p.add_argument("--max-bytes", type=int, default=None, help="treat payloads inflating beyond this as undecodable")
     args = p.parse_args(argv)
     try:
         args.mode = normalise_mode(args.mode)
@@ -38,7 +39,7 @@ def main(argv=None, spark=None) -> int:
     extract_job(
         spark, args.source, args.dest, args.mode,
         policy="lenient" if args.lenient else "strict",
-        payload_column=args.payload_column, payload_schema=args.payload_schema,
+        payload_column=args.payload_column, payload_schema=args.payload_schema, max_bytes=args.max_bytes,
     )
     return 0
 

@@ -93,13 +93,15 @@ def infer_json_type(df: DataFrame, text: Column, merge_case: bool = True) -> T.D
     return merge_type_leaves(pairs, merge_case)
 
 
-def infer_payload_schema(df: DataFrame, column: str = "gzip", merge_case: bool = True) -> T.DataType | None:
+def infer_payload_schema(
+    df: DataFrame, column: str = "gzip", merge_case: bool = True, max_bytes: int | None = None
+) -> T.DataType | None:
     """Merged type of every payload that decodes to exactly one JSON value.
 
     The decode step emits each document's (path, kind) pairs from the same
     parse that validates it, so no decoded text travels back to the JVM.
     """
-    d = with_decoded(df.select(column), column, text=False, leaves=True)
+    d = with_decoded(df.select(column), column, text=False, leaves=True, max_bytes=max_bytes)
     leaves = d.select(F.explode(F.col(DECODED)["leaves"]).alias("l")).select(
         F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
     )
@@ -161,6 +163,7 @@ def extract_nested(
     schema=None,
     on_error: str = "null",
     merge_case: bool = True,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Replace a payload column, in place, by its parsed document.
 
@@ -171,13 +174,16 @@ def extract_nested(
     schema gives null (``on_error="null"``) or fails the query
     (``on_error="fail"``). Null payloads give null. Other columns keep their
     values and positions; a payload can never add or change outer columns.
+    With ``max_bytes``, a payload that inflates beyond it counts as one that
+    does not decode: the guard against expansion bombs, which also bounds
+    the memory one value can take in a task.
     """
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
-    dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column, merge_case)
+    dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column, merge_case, max_bytes)
     if dtype is None:
         dtype = T.StringType()
-    d = with_decoded(df, column, text=True, kind=True)
+    d = with_decoded(df, column, text=True, kind=True, max_bytes=max_bytes)
     dec = F.col(DECODED)
     good_text = F.when(dec["kind"].isNotNull(), dec["text"])
     parsed = parse_json(good_text, dtype)
