@@ -1,4 +1,4 @@
-"""Independent, slow reference implementations used to check the Spark queries.
+"""Independent, slow plain-Python implementations used to check the Spark queries.
 
 The gzip reader parses the RFC 1952 header by hand and checks CRC-32 and
 size itself, so it shares no code path with the library's codec.

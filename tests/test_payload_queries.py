@@ -73,7 +73,7 @@ def test_status_matches_brute_force_on_edge_cases(edge):
 
 
 def test_lenient_decode_keeps_rows_and_columns(edge):
-    out = decompress_column(edge, "gzip", "text")
+    out = decompress_column(edge, "gzip", "text", on_error="null")
     assert out.columns == ["case_id", "note", "text"]
     rows = {r["case_id"]: r for r in out.collect()}
     assert len(rows) == len(EDGE)
@@ -118,7 +118,7 @@ def test_extract_keeps_outer_columns_and_merges_types(spark):
         (4, ["y"], None, "n"),
     ]
     df = spark.createDataFrame(rows, "aaa bigint, zzz array<string>, gzip string, note string")
-    out = nesting.extract_nested(df, "gzip", "extractedJson")
+    out = nesting.extract_nested(df, "gzip", "extractedJson", on_error="null")
     assert out.columns == ["aaa", "zzz", "extractedJson", "note"]
     assert out.schema["extractedJson"].dataType.simpleString() == "struct<a:string,b:double,c:array<bigint>>"
     got = {r["aaa"]: r for r in out.collect()}
@@ -130,11 +130,11 @@ def test_extract_keeps_outer_columns_and_merges_types(spark):
 
 def test_extract_arrays_scalars_and_conflicts(spark):
     arr = spark.createDataFrame([(pack('[{"a":1},{"a":2}]'),)], "gzip string")
-    assert nesting.extract_nested(arr).schema["extractedJson"].dataType.simpleString() == "array<struct<a:bigint>>"
+    assert nesting.extract_nested(arr, on_error="null").schema["extractedJson"].dataType.simpleString() == "array<struct<a:bigint>>"
     num = spark.createDataFrame([(pack("5"),)], "gzip string")
-    assert nesting.extract_nested(num).collect()[0][0] == 5
+    assert nesting.extract_nested(num, on_error="null").collect()[0][0] == 5
     mixed = spark.createDataFrame([(pack('{"a":1}'),), (pack('{"a":"x"}'),)], "gzip string")
-    out = nesting.extract_nested(mixed)
+    out = nesting.extract_nested(mixed, on_error="null")
     assert out.schema["extractedJson"].dataType.simpleString() == "struct<a:string>"
     assert sorted(r[0]["a"] for r in out.collect()) == ["1", "x"]
 
@@ -144,7 +144,7 @@ def test_given_schema_rejects_values_that_do_not_fit(spark):
         [(1, pack('{"born":990,"v":2}')), (2, pack('{"born":"c. 990","v":"x"}')), (3, pack("[1]"))],
         "id int, gzip string",
     )
-    out = {r["id"]: r["extractedJson"] for r in nesting.extract_nested(df, schema="born STRING, v BIGINT").collect()}
+    out = {r["id"]: r["extractedJson"] for r in nesting.extract_nested(df, schema="born STRING, v BIGINT", on_error="null").collect()}
     assert out[1].asDict() == {"born": "990", "v": 2}
     assert out[2] is None and out[3] is None
 
@@ -296,7 +296,7 @@ def test_quantiles_query(spark, folder, classified):
 def test_max_bytes_guard_in_extraction(spark):
     big = '{"notes":"' + "x" * 5000 + '"}'
     df = spark.createDataFrame([(1, pack(big)), (2, pack('{"notes":"y"}'))], "id int, gzip string")
-    out = {r["id"]: r["extractedJson"] for r in nesting.extract_nested(df, max_bytes=1000).collect()}
+    out = {r["id"]: r["extractedJson"] for r in nesting.extract_nested(df, max_bytes=1000, on_error="null").collect()}
     assert out[1] is None and out[2]["notes"] == "y"
     with pytest.raises(Exception, match="undecodable payload"):
         nesting.extract_nested(df, max_bytes=1000, on_error="fail").collect()

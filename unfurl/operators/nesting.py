@@ -161,7 +161,7 @@ def extract_nested(
     column: str = "gzip",
     output: str = "extractedJson",
     schema=None,
-    on_error: str = "null",
+    on_error: str = "fail",
     merge_case: bool = True,
     max_bytes: int | None = None,
 ) -> DataFrame:
@@ -171,8 +171,8 @@ def extract_nested(
     payloads that decode to exactly one JSON value. With a schema (DDL or
     DataType) the data is read once and nothing is inferred. A payload that
     does not decode, is not exactly one JSON value or does not fit the
-    schema gives null (``on_error="null"``) or fails the query
-    (``on_error="fail"``). Null payloads give null. Other columns keep their
+    schema fails the query (``on_error="fail"``, the default) or gives null
+    (``on_error="null"``). Null payloads give null. Other columns keep their
     values and positions; a payload can never add or change outer columns.
     With ``max_bytes``, a payload that inflates beyond it counts as one that
     does not decode: the guard against expansion bombs, which also bounds

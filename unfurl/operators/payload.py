@@ -68,15 +68,16 @@ def replace_in_place(df: DataFrame, column: str, value: Column, output: str) ->
 
 
 def decompress_column(
-    df: DataFrame, column: str = "gzip", output: str | None = None, on_error: str = "null"
+    df: DataFrame, column: str = "gzip", output: str | None = None, on_error: str = "fail"
 ) -> DataFrame:
     """Replace a payload column by its decoded text, in the same position.
 
     A payload decodes when, ignoring ASCII white space, it is standard base64
     (padding optional) of complete gzip members with valid CRCs, joined, that
-    form valid UTF-8. ``on_error="null"`` turns other payloads into null;
-    ``on_error="fail"`` raises an error naming the column as soon as such a
-    value is read. Null payloads give null under both policies.
+    form valid UTF-8. ``on_error="fail"`` (the default, the job's policy)
+    raises an error naming the column as soon as such a value is read;
+    ``on_error="null"`` turns such payloads into null and keeps the row. Null
+    payloads give null under both policies.
     """
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")

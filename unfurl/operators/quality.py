@@ -23,7 +23,7 @@ def split_by_payload(df: DataFrame, column: str = "gzip", output: str = "extract
     quarantine = routed.where(~F.col("status").isin(*CLEAN_STATUSES)).select(
         *[F.col(f"`{c}`") for c in df.columns], "status"
     )
-    clean = nesting.extract_nested(clean_in, column, output, schema=schema)
+    clean = nesting.extract_nested(clean_in, column, output, schema=schema, on_error="null")
     return clean, quarantine
 
 

@@ -49,7 +49,7 @@ def merge_into_current(spark: SparkSession, folder: str) -> DataFrame:
 def _batch(rows: DataFrame, ddl: str) -> DataFrame:
     """Batch rows with the payload kept (it breaks ties) and the document parsed leniently."""
     keep = rows.withColumn("doc_payload", F.col("gzip"))
-    nested = nesting.extract_nested(keep, "doc_payload", "doc", schema=ddl)
+    nested = nesting.extract_nested(keep, "doc_payload", "doc", schema=ddl, on_error="null")
     return nested.select("env_id", "src_file", "received_at", "gzip", "cty", "nm", "yrs", "sent_at", "doc")
 
 

@@ -68,13 +68,13 @@ def object_doc(df: DataFrame) -> Column:
 
 def extract_nested(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope table with gzip replaced in place by its parsed document (inferred schema)."""
-    return nesting.extract_nested(envelopes(spark, folder), "gzip", "extractedJson")
+    return nesting.extract_nested(envelopes(spark, folder), "gzip", "extractedJson", on_error="null")
 
 
 def extract_nested_given_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope table extracted with the registered ruler version 3 schema; no inference pass."""
     ddl = registered_ddl(spark, folder, 3)
-    return nesting.extract_nested(envelopes(spark, folder), "gzip", "extractedJson", schema=ddl)
+    return nesting.extract_nested(envelopes(spark, folder), "gzip", "extractedJson", schema=ddl, on_error="null")
 
 
 def _type_rows(spark: SparkSession, dtype) -> DataFrame:
@@ -99,7 +99,7 @@ def infer_payload_schema_sampled(
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run: source and destination schemas of extracting the envelope table; writes nothing."""
     src = envelopes(spark, folder)
-    dest = nesting.extract_nested(src, "gzip", "extractedJson")
+    dest = nesting.extract_nested(src, "gzip", "extractedJson", on_error="null")
     rows = nesting.schema_rows(src.schema, "source") + nesting.schema_rows(dest.schema, "dest")
     return nesting.schema_frame(spark, rows)
 

@@ -89,7 +89,7 @@ def pack_grouped_records(spark: SparkSession, folder: str) -> DataFrame:
 def unpack_array_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Expand per-house array payloads back into one typed row per record."""
     env = grouped_envelopes(spark, folder)
-    nested = nesting.extract_nested(env, "gzip", "records", schema=GROUPED_SCHEMA)
+    nested = nesting.extract_nested(env, "gzip", "records", schema=GROUPED_SCHEMA, on_error="null")
     return nested.select("hse_key", F.explode("records").alias("r")).select(
         "hse_key", "r.entry_id", "r.nm", "r.born", "r.titles", "r.updated_at"
     )

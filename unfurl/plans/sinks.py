@@ -17,7 +17,7 @@ from unfurl.sources.tables import read_table
 
 
 def extracted(spark: SparkSession, folder: str) -> DataFrame:
-    return nesting.extract_nested(read_table(spark, folder, "envelopes"), "gzip", "extractedJson")
+    return nesting.extract_nested(read_table(spark, folder, "envelopes"), "gzip", "extractedJson", on_error="null")
 
 
 def _json_round_trip(spark: SparkSession, folder: str, single_file: bool):
