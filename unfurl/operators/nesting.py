@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unfurl.functions import udfs
-from unfurl.operators.payload import DECODED, replace_in_place, with_decoded
+from unfurl.operators.payload import DECODED, check_payload_column, replace_in_place, with_decoded
 
 CORRUPT = "__corrupt"
 ARRAY_ELEMENT = "[]"
@@ -180,6 +180,7 @@ def extract_nested(
     """
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
+    check_payload_column(df, column)
     dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column, merge_case, max_bytes)
     if dtype is None:
         dtype = T.StringType()

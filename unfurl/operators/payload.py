@@ -15,7 +15,8 @@ from unfurl.functions.payload import compressed, decoded, state_of, status_of
 DECODED = "__decoded"
 
 
-def _check_payload(df: DataFrame, column: str) -> None:
+def check_payload_column(df: DataFrame, column: str) -> None:
+    """Reject a payload column that is missing or not a string, before any Spark work."""
     if column not in df.columns:
         raise ValueError(f"payload column {column!r} not found; columns are {df.columns}")
     dtype = df.schema[column].dataType.simpleString()
@@ -54,7 +55,7 @@ def with_decoded(
     The payload's JVM-side state (null, empty, bad base64, valid base64) is
     computed once in its own projection and reused by ``status_of``.
     """
-    _check_payload(df, column)
+    check_payload_column(df, column)
     col = F.col(f"`{column}`")
     staged = spread(df).withColumn("__state", state_of(col))
     return staged.withColumn(
