@@ -111,9 +111,15 @@ def _decoder(want_text: bool, want_kind: bool, max_bytes: int | None, want_leave
 STATE_NULL, STATE_EMPTY, STATE_BAD_BASE64, STATE_BASE64 = 0, 1, 2, 3
 
 
-def state_of(payload: Column) -> Column:
-    """0 null, 1 empty (white space only), 2 not valid base64, 3 valid base64 to decode."""
-    clean = cleaned(payload)
+def state_of(payload: Column, clean: Column | None = None) -> Column:
+    """0 null, 1 empty (white space only), 2 not valid base64, 3 valid base64 to decode.
+
+    Pass ``clean`` as a column already holding ``cleaned(payload)``: Spark
+    does not share a sub-expression between the branches of a CASE WHEN, so
+    an inline ``cleaned`` would be recomputed for every check.
+    """
+    if clean is None:
+        clean = cleaned(payload)
     return (
         F.when(payload.isNull(), F.lit(STATE_NULL))
         .when(clean == "", F.lit(STATE_EMPTY))
@@ -130,6 +136,7 @@ def decoded(
     max_bytes: int | None = None,
     state: Column | None = None,
     leaves: bool = False,
+    clean: Column | None = None,
 ) -> Column:
     """Struct ``state, gz_bytes, out_bytes, utf8, text, kind`` for a payload column.
 
@@ -140,10 +147,11 @@ def decoded(
     the decoded text (with ``text=True``) and kind the JSON kind when the
     text is exactly one JSON value (with ``kind=True``).
     """
+    if clean is None:
+        clean = cleaned(payload)
     if state is None:
-        state = state_of(payload)
-    clean = F.when(state == STATE_BASE64, cleaned(payload))
-    return _decoder(text, kind or leaves, max_bytes, leaves)(clean, state)
+        state = state_of(payload, clean)
+    return _decoder(text, kind or leaves, max_bytes, leaves)(F.when(state == STATE_BASE64, clean), state)
 
 
 def status_of(d: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.functions.payload import compressed, decoded, state_of, status_of
+from unfurl.functions.payload import cleaned, compressed, decoded, state_of, status_of
 
 DECODED = "__decoded"
 
@@ -57,10 +57,15 @@ def with_decoded(
     """
     check_payload_column(df, column)
     col = F.col(f"`{column}`")
-    staged = spread(df).withColumn("__state", state_of(col))
+    # White space is removed once, into its own column, and the state is
+    # computed from it once; both are reused by the decode step.
+    staged = spread(df).withColumn("__clean", cleaned(col))
+    staged = staged.withColumn("__state", state_of(col, F.col("__clean")))
     return staged.withColumn(
-        into, decoded(col, text=text, kind=kind, max_bytes=max_bytes, state=F.col("__state"), leaves=leaves)
-    ).drop("__state")
+        into,
+        decoded(col, text=text, kind=kind, max_bytes=max_bytes, state=F.col("__state"), leaves=leaves,
+                clean=F.col("__clean")),
+    ).drop("__state", "__clean")
 
 
 def replace_in_place(df: DataFrame, column: str, value: Column, output: str) -> DataFrame:
