@@ -24,3 +24,19 @@ def string_fields(doc: Column, names) -> dict:
     """name -> column holding that key's value when it is a JSON string, else null."""
     parsed = variant_fields(doc, names)
     return {n: string_value(parsed[n]) for n in names}
+
+
+def integer_value(v: Column) -> Column:
+    """The value as bigint when it is a JSON integer that fits in 64 bits, else null."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", v.cast("bigint"))
+
+
+def array_length(v: Column) -> Column:
+    """Element count when the value is a JSON array, else null."""
+    return F.when(F.schema_of_variant(v).startswith("ARRAY"), F.json_array_length(F.to_json(v))).cast("bigint")
+
+
+def value_text(v: Column) -> Column:
+    """A JSON string as is, JSON null or absent as null, any other value as compact JSON text."""
+    kind = F.schema_of_variant(v)
+    return F.when(kind == "STRING", v.cast("string")).when(kind != "VOID", F.to_json(v))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unfurl.functions import udfs
+from unfurl.functions.fields import array_length, integer_value, string_value, value_text, variant_fields
 from unfurl.functions.payload import status_of
 from unfurl.functions.times import utc_date
 from unfurl.operators import nesting
@@ -129,23 +130,21 @@ def assemble_nested_json(spark: SparkSession, folder: str) -> DataFrame:
 def payload_field_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored realm: envelopes, usable object documents, titles held and range of integer birth years."""
     df = with_documents(envelopes(spark, folder).select("cty", "gzip"))
-    # Parse once per row in a projection; the aggregate then reads plain columns.
+    # One JVM parse per document (VARIANT fields keep JSON kinds exact); the
+    # parsed struct is its own column so later expressions do not re-parse.
     parsed = df.select(
-        "cty",
-        object_doc(df).alias("obj"),
-        F.from_json(object_doc(df), "titles array<string>, __c string", {"columnNameOfCorruptRecord": "__c"}).alias("t"),
-        F.from_json(object_doc(df), "born bigint, __c string", {"columnNameOfCorruptRecord": "__c"}).alias("b"),
+        "cty", object_doc(df).isNotNull().alias("has_doc"),
+        variant_fields(object_doc(df), ["titles", "born"]).alias("p"),
     )
     values = parsed.select(
-        "cty",
-        F.col("obj").isNotNull().alias("has_doc"),
-        F.when(F.col("t.__c").isNull(), F.size("t.titles")).alias("n_titles"),
-        F.when(F.col("b.__c").isNull(), F.col("b.born")).alias("born"),
+        "cty", "has_doc",
+        array_length(F.col("p.titles")).alias("n_titles"),
+        integer_value(F.col("p.born")).alias("born"),
     )
     return values.groupBy("cty").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("has_doc").alias("n_doc"),
-        F.coalesce(F.sum(F.when(F.col("n_titles") > 0, F.col("n_titles"))), F.lit(0)).cast("bigint").alias("sum_titles"),
+        F.coalesce(F.sum("n_titles"), F.lit(0)).cast("bigint").alias("sum_titles"),
         F.min("born").alias("min_born"),
         F.max("born").alias("max_born"),
     )
@@ -157,32 +156,32 @@ def _entry_map(entries: Column) -> Column:
     )
 
 
+FLAT_FIELDS = ["nm", "cty", "hse", "yrs", "born", "v", "titles", "spouses", "notes"]
+
+
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Each envelope's object document flattened into plain top-level columns."""
     df = with_documents(envelopes(spark, folder).select("env_id", "received_at", "cty", "nm", "gzip"))
-    m = _entry_map(udfs.object_entries(object_doc(df)))
-    df = df.withColumn("m", m)
-
-    def text(key: str) -> Column:
-        return F.col("m")[key]["text"]
+    parsed = df.select(
+        "env_id", "received_at", "cty", "nm", object_doc(df).isNotNull().alias("has_doc"),
+        variant_fields(object_doc(df), FLAT_FIELDS).alias("p"),
+    )
 
-    def kind(key: str) -> Column:
-        return F.col("m")[key]["kind"]
+    def f(name: str) -> Column:
+        return F.col(f"p.{name}")
 
-    v = F.col("m")["v"]
     doc_v = (
-        F.when(F.col("m").isNull(), F.lit(None).cast("bigint"))
-        .when(v.isNull(), F.lit(1).cast("bigint"))
-        .when(v["fine"] == "integer", F.expr("try_cast(m['v'].text as bigint)"))
+        F.when(~F.col("has_doc"), F.lit(None).cast("bigint"))
+        .when(f("v").isNull(), F.lit(1).cast("bigint"))
+        .otherwise(integer_value(f("v")))
     )
-    return df.select(
+    return parsed.select(
         "env_id", "received_at", "cty", "nm",
-        text("nm").alias("doc_nm"), text("cty").alias("doc_cty"), text("hse").alias("doc_hse"),
-        text("yrs").alias("doc_yrs"), text("born").alias("doc_born"),
+        *[value_text(f(c)).alias(f"doc_{c}") for c in ("nm", "cty", "hse", "yrs", "born")],
         doc_v.alias("doc_v"),
-        F.when(kind("titles") == "array", F.json_array_length(text("titles"))).cast("bigint").alias("n_titles"),
-        F.when(kind("spouses") == "array", F.json_array_length(text("spouses"))).cast("bigint").alias("n_spouses"),
-        F.when(kind("notes") == "string", F.length(text("notes"))).cast("bigint").alias("notes_chars"),
+        array_length(f("titles")).alias("n_titles"),
+        array_length(f("spouses")).alias("n_spouses"),
+        F.length(string_value(f("notes"))).cast("bigint").alias("notes_chars"),
     )
 
 
