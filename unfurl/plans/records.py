@@ -117,3 +117,21 @@ SELECT env_id, cty, sent_at, received_at,
 FROM envelopes
 WHERE epoch_us(received_at) - epoch_us(sent_at) > 86400000000
 """
+
+
+def resend_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC receive day of the newer version: re-sends with a changed payload and the document keys they change.
+
+    n_resends counts consecutive version pairs whose payloads differ;
+    n_compared those where both documents are usable objects; n_keys_changed
+    sums their changed top-level keys; n_unchanged_docs counts compared pairs
+    whose documents are equal as JSON values although the payload text changed.
+    """
+    pairs = versions.changed_keys(envelopes(spark, folder))
+    n_changed = F.size("changed_keys")
+    return pairs.groupBy(utc_date(F.col("received_at")).alias("received_date")).agg(
+        F.count(F.lit(1)).alias("n_resends"),
+        F.count("changed_keys").alias("n_compared"),
+        F.coalesce(F.sum(F.when(F.col("changed_keys").isNotNull(), n_changed)), F.lit(0)).cast("bigint").alias("n_keys_changed"),
+        F.count_if(F.col("changed_keys").isNotNull() & (n_changed == 0)).alias("n_unchanged_docs"),
+    )
