@@ -40,3 +40,13 @@ def value_text(v: Column) -> Column:
     """A JSON string as is, JSON null or absent as null, any other value as compact JSON text."""
     kind = F.schema_of_variant(v)
     return F.when(kind == "STRING", v.cast("string")).when(kind != "VOID", F.to_json(v))
+
+
+def array_items(v: Column) -> Column:
+    """The elements of a JSON array as ``array<variant>``, else null (so exploding it gives no rows)."""
+    return F.when(F.schema_of_variant(v).startswith("ARRAY"), v.cast("array<variant>"))
+
+
+def object_field(v: Column, name: str) -> Column:
+    """The value under ``name`` when ``v`` is a JSON object, as a VARIANT; null otherwise or when absent."""
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.variant_get(v, f"$['{name}']", "variant"))

@@ -206,64 +206,6 @@ def count_folded(text: Column, term: str) -> Column:
     return _count_folded(term)(text)
 
 
-ITEM_TYPE = "array<struct<kind:string,text:string,fields:map<string,struct<kind:string,text:string>>>>"
-
-
-@functools.cache
-def _array_items(key: str):
-    ship_by_value()
-    from unfurl.functions import codec
-
-    item = pa.struct(
-        [
-            ("kind", pa.string()),
-            ("text", pa.string()),
-            ("fields", pa.map_(pa.string(), pa.struct([("kind", pa.string()), ("text", pa.string())]))),
-        ]
-    )
-
-    def apply(values: pa.Array) -> pa.Array:
-        out = []
-        for text in values.to_pylist():
-            doc = None
-            if text is not None:
-                try:
-                    doc = codec.loads_strict(text)
-                except (ValueError, RecursionError):
-                    doc = None
-            arr = doc.get(key) if isinstance(doc, dict) else None
-            if not isinstance(arr, list):
-                out.append(None)
-                continue
-            out.append(
-                [
-                    {
-                        "kind": codec.kind_of(v),
-                        "text": codec.value_as_text(v),
-                        "fields": [
-                            (k, {"kind": codec.kind_of(x), "text": codec.value_as_text(x)}) for k, x in v.items()
-                        ]
-                        if isinstance(v, dict)
-                        else None,
-                    }
-                    for v in arr
-                ]
-            )
-        return pa.array(out, pa.list_(item))
-
-    return arrow_udf(apply, ITEM_TYPE)
-
-
-def array_items(text: Column, key: str) -> Column:
-    """Elements of the array under ``key`` of a JSON object text, in order.
-
-    Each element has kind, text (a string as is, other values as compact
-    JSON) and, for objects, fields: key to (kind, text). Null when the text
-    is not an object or ``key`` does not hold an array.
-    """
-    return _array_items(key)(text)
-
-
 def conforms_to_version(doc: Column, version: Column, specs: dict) -> Column:
     """Whether an object document conforms to the type registered for its version.
 

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unfurl.functions import udfs
-from unfurl.functions.fields import array_length, integer_value, string_value, value_text, variant_fields
+from unfurl.functions.fields import (
+    array_items,
+    array_length,
+    integer_value,
+    object_field,
+    string_value,
+    value_text,
+    variant_fields,
+)
 from unfurl.functions.payload import status_of
 from unfurl.functions.times import utc_date
 from unfurl.operators import nesting
@@ -188,25 +196,22 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
 def explode_titles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of each usable document's titles array, with its position."""
     df = with_documents(envelopes(spark, folder).select("env_id", "received_at", "gzip"))
-    items = udfs.array_items(object_doc(df), "titles")
-    return df.select("env_id", "received_at", F.posexplode(items).alias("pos", "t")).select(
-        "env_id", "received_at", F.col("pos").cast("int").alias("pos"),
-        F.when(F.col("t.kind") == "string", F.col("t.text")).alias("title"),
+    parsed = df.select("env_id", "received_at", variant_fields(object_doc(df), ["titles"]).alias("p"))
+    items = parsed.select("env_id", "received_at", F.posexplode(array_items(F.col("p.titles"))).alias("pos", "t"))
+    return items.select(
+        "env_id", "received_at", F.col("pos").cast("int").alias("pos"), string_value(F.col("t")).alias("title")
     )
 
 
 def explode_spouses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of each usable document's spouses array, with its nm and yrs."""
     df = with_documents(envelopes(spark, folder).select("env_id", "received_at", "gzip"))
-    items = udfs.array_items(object_doc(df), "spouses")
-
-    def field(name: str) -> Column:
-        f = F.col("s.fields")[name]
-        return F.when((F.col("s.kind") == "object") & (f["kind"] == "string"), f["text"])
-
-    return df.select("env_id", "received_at", F.posexplode(items).alias("pos", "s")).select(
+    parsed = df.select("env_id", "received_at", variant_fields(object_doc(df), ["spouses"]).alias("p"))
+    items = parsed.select("env_id", "received_at", F.posexplode(array_items(F.col("p.spouses"))).alias("pos", "s"))
+    return items.select(
         "env_id", "received_at", F.col("pos").cast("int").alias("pos"),
-        field("nm").alias("spouse_nm"), field("yrs").alias("spouse_yrs"),
+        string_value(object_field(F.col("s"), "nm")).alias("spouse_nm"),
+        string_value(object_field(F.col("s"), "yrs")).alias("spouse_yrs"),
     )
 
 
