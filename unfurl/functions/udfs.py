@@ -77,7 +77,7 @@ ENTRY_TYPE = "array<struct<key:string,kind:string,fine:string,text:string,canon:
 
 
 @functools.cache
-def _entries(with_canon: bool):
+def _entries(with_canon: bool, with_text: bool = True):
     ship_by_value()
     from unfurl.functions import codec
 
@@ -101,7 +101,7 @@ def _entries(with_canon: bool):
                         "key": k,
                         "kind": codec.kind_of(v),
                         "fine": codec.fine_kind(v),
-                        "text": codec.value_as_text(v),
+                        "text": codec.value_as_text(v) if with_text else None,
                         "canon": codec.canonical(v) if with_canon else None,
                     }
                     for k, v in doc.items()
@@ -120,15 +120,17 @@ def _entries(with_canon: bool):
     return arrow_udf(apply, ENTRY_TYPE)
 
 
-def object_entries(text: Column, canon: bool = False) -> Column:
+def object_entries(text: Column, canon: bool = False, values: bool = True) -> Column:
     """Top-level entries of a JSON object text, in document order.
 
     Each entry has key, kind (object, array, string, number, boolean, null),
     fine (numbers split into integer and fraction by spelling), text (a
     string as is, other values as compact JSON) and, with ``canon=True``, the
-    value's RFC 8785 canonical text. Null when the text is not one JSON object.
+    value's RFC 8785 canonical text. With ``values=False`` only keys and
+    kinds are returned, which keeps large values in the JVM. Null when the
+    text is not one JSON object.
     """
-    return _entries(canon)(text)
+    return _entries(canon, values)(text)
 
 
 LEAF_TYPE = "array<struct<path:array<string>,kind:string>>"

@@ -158,12 +158,6 @@ def payload_field_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _entry_map(entries: Column) -> Column:
-    return F.map_from_entries(
-        F.transform(entries, lambda e: F.struct(e["key"], F.struct(e["kind"].alias("kind"), e["fine"].alias("fine"), e["text"].alias("text"))))
-    )
-
-
 FLAT_FIELDS = ["nm", "cty", "hse", "yrs", "born", "v", "titles", "spouses", "notes"]
 
 
@@ -215,14 +209,30 @@ def explode_spouses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _doc_entries(spark: SparkSession, folder: str, *cols: str, canon: bool = False) -> DataFrame:
+def _doc_entries(spark: SparkSession, folder: str, *cols: str, canon: bool = False, values: bool = True) -> DataFrame:
+    df = with_documents(envelopes(spark, folder).select(*cols, "gzip"))
+    return df.withColumn("entries", udfs.object_entries(object_doc(df), canon=canon, values=values))
+
+
+def _doc_keys(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    """Usable object documents with ``keys`` (distinct top-level keys) and ``v`` (declared version), in the JVM."""
     df = with_documents(envelopes(spark, folder).select(*cols, "gzip"))
-    return df.withColumn("entries", udfs.object_entries(object_doc(df), canon=canon))
+    obj = object_doc(df)
+    parsed = df.where(obj.isNotNull()).select(
+        *cols, "doc", F.array_distinct(F.json_object_keys("doc")).alias("keys"),
+        variant_fields(F.col("doc"), ["v"]).alias("p"),
+    )
+    return parsed.select(*cols, "doc", "keys", declared_version(F.col("p.v")).alias("v"))
+
+
+def declared_version(v: Column) -> Column:
+    """A document's version: its integer v, 1 when v is absent, null when v is not an integer."""
+    return F.when(v.isNull(), F.lit(1).cast("bigint")).otherwise(integer_value(v))
 
 
 def field_presence_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per top-level key of usable object documents: how many hold it, by JSON kind, and its share."""
-    df = _doc_entries(spark, folder)
+    df = _doc_entries(spark, folder, values=False)
     # One pass: every document also contributes a marker entry (null key) that counts the documents.
     marker = F.array(F.struct(
         F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("kind"),
@@ -247,21 +257,21 @@ def field_presence_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC receive day and top-level key: documents holding it, and whether the key is new that day."""
-    df = _doc_entries(spark, folder, "received_at").where(F.col("entries").isNotNull())
+    df = _doc_keys(spark, folder, "received_at")
     per_day = df.select(
-        utc_date(F.col("received_at")).alias("received_date"), F.explode("entries.key").alias("key")
+        utc_date(F.col("received_at")).alias("received_date"), F.explode("keys").alias("key")
     ).groupBy("received_date", "key").agg(F.count(F.lit(1)).alias("n_docs"))
+    # One row per (day, key) here, so the window per key is small.
     first = F.min("received_date").over(Window.partitionBy("key"))
     return per_day.withColumn("first_seen", F.col("received_date") == first)
 
 
 def payload_key_case_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Usable object documents with a top-level key holding a letter that changes under lower-casing."""
-    df = _doc_entries(spark, folder, "env_id", "received_at").where(F.col("entries").isNotNull())
-    keys = F.col("entries.key")
-    upper = F.array_sort(F.array_distinct(F.filter(keys, lambda k: udf_lower_differs(k))))
+    df = _doc_keys(spark, folder, "env_id", "received_at")
+    upper = F.array_sort(F.filter(F.col("keys"), lambda k: udf_lower_differs(k)))
     return df.select(
-        "env_id", "received_at", upper.alias("keys"), F.size(F.array_distinct(keys)).cast("bigint").alias("n_keys")
+        "env_id", "received_at", upper.alias("keys"), F.size("keys").cast("bigint").alias("n_keys")
     ).where(F.size("keys") > 0)
 
 
@@ -272,12 +282,7 @@ def udf_lower_differs(k: Column) -> Column:
 
 def schema_conformance_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Check each usable object document against the registered schema of its declared version."""
-    df = _doc_entries(spark, folder, "env_id", "received_at").where(F.col("entries").isNotNull())
-    v = _entry_map(F.col("entries"))["v"]
-    version = F.when(v.isNull(), F.lit(1).cast("bigint")).when(
-        v["fine"] == "integer", F.expr("try_cast(v_entry.text as bigint)")
-    )
-    docs = df.withColumn("v_entry", v).withColumn("v", version)
+    docs = _doc_keys(spark, folder, "env_id", "received_at")
     registry = ruler_schemas(spark, folder)
     specs = {version: dtype.jsonValue() for version, (_, dtype) in registry.items()}
     table = spark.createDataFrame(
@@ -288,7 +293,7 @@ def schema_conformance_registry(spark: SparkSession, folder: str) -> DataFrame:
     joined = docs.join(F.broadcast(table), docs["v"] == table["version"], "left")
     extra = F.when(
         F.col("schema_id").isNotNull(),
-        F.array_sort(F.array_distinct(F.filter(F.col("entries.key"), lambda k: ~F.array_contains(F.col("field_names"), k)))),
+        F.array_sort(F.filter(F.col("keys"), lambda k: ~F.array_contains(F.col("field_names"), k))),
     )
     ok = udfs.conforms_to_version(F.col("doc"), F.col("v"), specs)
     return joined.select(
@@ -319,19 +324,16 @@ def ruler_schemas(spark: SparkSession, folder: str) -> dict:
 
 def parse_with_registered_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Parse each document with the schema registered for its own version; expose the common fields."""
-    df = _doc_entries(spark, folder, "env_id", "received_at")
-    m = _entry_map(F.col("entries"))
-    v = m["v"]
-    version = F.when(F.col("entries").isNull(), F.lit(None).cast("bigint")).when(
-        v.isNull(), F.lit(1).cast("bigint")
-    ).when(v["fine"] == "integer", F.expr("try_cast(v_entry.text as bigint)"))
-    docs = df.withColumn("v_entry", v).withColumn("v", version)
+    df = with_documents(envelopes(spark, folder).select("env_id", "received_at", "gzip"))
+    docs = df.select(
+        "env_id", "received_at", object_doc(df).alias("obj"), variant_fields(object_doc(df), ["v"]).alias("p")
+    ).select("env_id", "received_at", "obj", F.when(F.col("obj").isNotNull(), declared_version(F.col("p.v"))).alias("v"))
     versions = [(version, dtype) for version, (_, dtype) in ruler_schemas(spark, folder).items()]
     wanted = ("nm", "hse", "yrs", "born")
     cols = {c: F.lit(None).cast("string") for c in wanted}
     n_titles = F.lit(None).cast("int")
     for version, dtype in versions:
-        parsed = nesting.parse_json(F.when(F.col("v") == version, object_doc(docs)), dtype)["value"]
+        parsed = nesting.parse_json(F.when(F.col("v") == version, F.col("obj")), dtype)["value"]
         names = {f.name: f for f in dtype.fields}
         for c in wanted:
             if c in names:
@@ -370,12 +372,7 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_schema_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Per declared document version (v, 1 when absent, null when not an integer): usable documents and receive range."""
-    df = _doc_entries(spark, folder, "env_id", "received_at").where(F.col("entries").isNotNull())
-    v = _entry_map(F.col("entries"))["v"]
-    version = F.when(v.isNull(), F.lit(1).cast("bigint")).when(
-        v["fine"] == "integer", F.expr("try_cast(v_entry.text as bigint)")
-    )
-    docs = df.withColumn("v_entry", v).select(version.alias("v"), "env_id", "received_at")
+    docs = _doc_keys(spark, folder, "env_id", "received_at")
     return docs.groupBy("v").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_distinct("env_id").alias("n_ids"),
