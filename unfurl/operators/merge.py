@@ -45,7 +45,7 @@ def upsert(spark: SparkSession, store: str, batch: DataFrame, key: str, order, b
         base = versions[-1] if versions else 0
     now = spark.read.parquet(f"{store}/version={base:06d}") if base else None
     combined = batch if now is None else now.unionByName(batch)
-    merged = latest_per_key(combined, key, order).drop("n_versions")
+    merged = latest_per_key(combined, key, order, versions_col=None)
     nxt = base + 1
     merged.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
         f"{store}/version={nxt:06d}"

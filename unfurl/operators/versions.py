@@ -16,21 +16,24 @@ def exact_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-def latest_per_key(df: DataFrame, key: str = "env_id", order=ORDER, versions_col: str = "n_versions") -> DataFrame:
+def latest_per_key(
+    df: DataFrame, key: str = "env_id", order=ORDER, versions_col: str | None = "n_versions"
+) -> DataFrame:
     """One row per key: the greatest by ``order`` then the remaining columns (nulls lowest).
 
     ``max(struct(...))`` is an ordinary partial aggregate, so a key with many
     rows is reduced inside each task before the shuffle; no sort or window
-    is needed. ``n_versions`` counts distinct rows per key.
+    is needed. ``versions_col`` (omit with None) counts distinct rows per key.
     """
     rest = [c for c in df.columns if c != key and c not in order]
     ranked = F.struct(*[F.col(c) for c in (*order, *rest)])
-    agg = df.groupBy(key).agg(
-        F.max(ranked).alias("__w"),
-        F.count_distinct(F.struct(*[F.col(c) for c in df.columns if c != key])).alias(versions_col),
-    )
-    return agg.select(key, *[F.col(f"__w.{c}").alias(c) for c in df.columns if c != key], versions_col).select(
-        *df.columns, versions_col
+    aggs = [F.max(ranked).alias("__w")]
+    if versions_col:
+        aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in df.columns if c != key])).alias(versions_col))
+    agg = df.groupBy(key).agg(*aggs)
+    extra = [versions_col] if versions_col else []
+    return agg.select(key, *[F.col(f"__w.{c}").alias(c) for c in df.columns if c != key], *extra).select(
+        *df.columns, *extra
     )
 
 
