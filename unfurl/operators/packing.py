@@ -18,15 +18,11 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.payload import compressed
 from unfurl.functions.udfs import ship_by_value
+from unfurl.sources.files import JSON_TIME_OPTIONS
 
 # to_json options that make packing lossless: nulls written as null,
 # timestamps as ISO-8601 UTC with six fraction digits.
-PACK_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
+PACK_JSON_OPTIONS = {"ignoreNullFields": "false", **JSON_TIME_OPTIONS}
 
 
 def record_json(columns) -> Column:
