@@ -20,8 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        # Core settings cannot change at run time; registering the folder on
+        # the SparkContext is what checkpoint() uses.
         root = tempfile.mkdtemp(prefix="unfurl-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
