@@ -300,3 +300,20 @@ def test_max_bytes_guard_in_extraction(spark):
     assert out[1] is None and out[2]["notes"] == "y"
     with pytest.raises(Exception, match="undecodable payload"):
         nesting.extract_nested(df, max_bytes=1000, on_error="fail").collect()
+
+
+def test_pack_groups_splits_a_hot_group_into_ordered_members(spark):
+    from unfurl.functions import codec
+    from unfurl.operators.packing import pack_groups
+
+    rows = [(i, "hot" if i % 10 else f"cold{i}", f"n{i}") for i in range(1, 501)]
+    df = spark.createDataFrame(rows, "entry_id bigint, grp string, nm string").repartition(8)
+    out = {r["group_key"]: r["gzip"] for r in pack_groups(df, F.col("grp"), "entry_id", ["entry_id", "nm"], chunk_rows=7).collect()}
+    hot = base64.b64decode(out["hot"])
+    # Several gzip members were joined: more than one header in the stream.
+    assert hot.count(b"\x1f\x8b\x08") > 1
+    text = codec.gunzip_payload(out["hot"])
+    items = json.loads(text)
+    assert [x["entry_id"] for x in items] == [i for i in range(1, 501) if i % 10]
+    assert items[0] == {"entry_id": 1, "nm": "n1"}
+    assert json.loads(codec.gunzip_payload(out["cold10"])) == [{"entry_id": 10, "nm": "n10"}]
