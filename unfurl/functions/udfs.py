@@ -53,19 +53,40 @@ def _string_udf(name: str):
     return arrow_udf(apply, "string")
 
 
+# For pure-ASCII text the Unicode rules reduce to built-ins: NFKC changes
+# nothing, case folding is lower-casing, and Python's white space is
+# space, tab, line feed, carriage return, vertical tab, form feed and the
+# separators 0x1c-0x1f. Only other text is sent to Python.
+_ASCII = r"^[\x00-\x7F]*$"
+_WS = r"[\s\x1c-\x1f]"
+
+
+def _ascii_or_python(c: Column, jvm: Column, helper: str) -> Column:
+    ascii_text = c.rlike(_ASCII)
+    return F.when(ascii_text, jvm).otherwise(_string_udf(helper)(F.when(~ascii_text, c)))
+
+
+def _strip(c: Column) -> Column:
+    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+
+
+def _squash(c: Column) -> Column:
+    return F.regexp_replace(_strip(c), f"{_WS}+", " ")
+
+
 def casefold(c: Column) -> Column:
     """Unicode case folding (not only lower-casing: 'ß' folds to 'ss')."""
-    return _string_udf("fold")(c)
+    return _ascii_or_python(c, F.lower(c), "fold")
 
 
 def house_key(c: Column) -> Column:
     """Trim, collapse white-space runs to one space, case-fold."""
-    return _string_udf("house_key")(c)
+    return _ascii_or_python(c, F.lower(_squash(c)), "house_key")
 
 
 def name_key(c: Column) -> Column:
     """NFKC, case-fold, trim, collapse white-space runs to one space."""
-    return _string_udf("name_key")(c)
+    return _ascii_or_python(c, F.lower(_squash(c)), "name_key")
 
 
 def canonical_json(c: Column) -> Column:
@@ -238,7 +259,7 @@ def conforms_to_version(doc: Column, version: Column, specs: dict) -> Column:
 
 def realm_key(c: Column) -> Column:
     """Trim and Unicode case-fold a realm name."""
-    return _string_udf("realm_key")(c)
+    return _ascii_or_python(c, F.lower(_strip(c)), "realm_key")
 
 
 def json_kind(text: Column) -> Column:
