@@ -225,8 +225,20 @@ def _count_folded(term: str):
 
 
 def count_folded(text: Column, term: str) -> Column:
-    """Non-overlapping occurrences of term in text, both case-folded, counted from the left."""
-    return _count_folded(term)(text)
+    """Non-overlapping occurrences of term in text, both case-folded, counted from the left.
+
+    For ASCII text and term this is lower-casing and a count by ``replace``
+    in the JVM; other text is folded in Python.
+    """
+    from unfurl.functions import codec
+
+    needle = codec.fold(term)
+    ascii_text = text.rlike(_ASCII)
+    if not needle or not needle.isascii():
+        return _count_folded(term)(text)
+    lowered = F.lower(text)
+    jvm = ((F.length(lowered) - F.length(F.replace(lowered, F.lit(needle), F.lit("")))) / len(needle)).cast("bigint")
+    return F.when(ascii_text, jvm).otherwise(_count_folded(term)(F.when(~ascii_text, text)))
 
 
 def conforms_to_version(doc: Column, version: Column, specs: dict) -> Column:
