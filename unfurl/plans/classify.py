@@ -64,10 +64,12 @@ def review_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_match_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """p_match and predicted for the current version of every record."""
-    current = versions.latest_per_key(read_table(spark, folder, "envelopes"))
+    current = versions.latest_per_key(read_table(spark, folder, "envelopes"), versions_col=None)
+    labels = review_labels(spark, folder).where(F.col("env_id") % 5 != 0)
+    # Training decodes only the reviewed records: the semi join runs before the features.
+    reviewed = current.join(labels.select("env_id"), "env_id", "left_semi")
+    train = features(reviewed).join(labels, "env_id")
     feats = features(current)
-    labels = review_labels(spark, folder)
-    train = feats.join(labels, "env_id").where(F.col("env_id") % 5 != 0)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
