@@ -317,3 +317,14 @@ def test_pack_groups_splits_a_hot_group_into_ordered_members(spark):
     assert [x["entry_id"] for x in items] == [i for i in range(1, 501) if i % 10]
     assert items[0] == {"entry_id": 1, "nm": "n1"}
     assert json.loads(codec.gunzip_payload(out["cold10"])) == [{"entry_id": 10, "nm": "n10"}]
+
+
+def test_decompress_cap_and_strict_assembly(spark):
+    df = spark.createDataFrame([(1, pack('"' + "z" * 3000 + '"')), (2, pack('{"a":1}')), (3, "YWJj")],
+                               "id int, gzip string")
+    capped = {r["id"]: r["t"] for r in decompress_column(df, "gzip", "t", on_error="null", max_bytes=100).collect()}
+    assert capped == {1: None, 2: '{"a":1}', 3: None}
+    docs = {r["id"]: json.loads(r["doc"]) for r in nesting.assemble_nested_json(df, "gzip", keep=("id",)).collect()}
+    assert docs[2] == {"id": 2, "extractedJson": {"a": 1}} and docs[3] == {"id": 3, "extractedJson": None}
+    with pytest.raises(Exception, match="undecodable payload in column gzip"):
+        nesting.assemble_nested_json(df, "gzip", keep=("id",), on_error="fail").collect()

@@ -195,18 +195,26 @@ def extract_nested(
     return replace_in_place(d, column, value, output).drop(DECODED)
 
 
-def assemble_nested_json(df: DataFrame, column: str = "gzip", keep=(), output: str = "extractedJson") -> Column:
+def assemble_nested_json(
+    df: DataFrame, column: str = "gzip", keep=(), output: str = "extractedJson", on_error: str = "null"
+) -> DataFrame:
     """One JSON document per row: the kept columns plus the payload's document as a JSON value.
 
     The kept columns are serialised by ``to_json`` (nulls written, strings
     escaped); the document is spliced in as its own text, so it stays exactly
     the JSON value that was sent. Payloads that do not decode to exactly one
-    JSON value give ``null``.
+    JSON value give ``null`` (``on_error="null"``) or fail the query
+    (``on_error="fail"``).
     """
+    if on_error not in ("null", "fail"):
+        raise ValueError("on_error must be 'null' or 'fail'")
     outer = F.to_json(F.struct(*[F.col(c) for c in keep]), {"ignoreNullFields": "false"})
     d = with_decoded(df, column, text=True, kind=True)
     dec = F.col(DECODED)
     doc_text = F.coalesce(F.when(dec["kind"].isNotNull(), dec["text"]), F.lit("null"))
+    if on_error == "fail":
+        bad = F.col(f"`{column}`").isNotNull() & dec["kind"].isNull()
+        doc_text = F.when(bad, F.raise_error(F.lit(f"undecodable payload in column {column}"))).otherwise(doc_text)
     head = F.expr("substring(__outer, 1, length(__outer) - 1)")
     sep = F.when(F.length("__outer") > 2, F.lit(",")).otherwise(F.lit(""))
     return d.withColumn("__outer", outer).select(

@@ -74,7 +74,11 @@ def replace_in_place(df: DataFrame, column: str, value: Column, output: str) ->
 
 
 def decompress_column(
-    df: DataFrame, column: str = "gzip", output: str | None = None, on_error: str = "fail"
+    df: DataFrame,
+    column: str = "gzip",
+    output: str | None = None,
+    on_error: str = "fail",
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Replace a payload column by its decoded text, in the same position.
 
@@ -83,11 +87,12 @@ def decompress_column(
     form valid UTF-8. ``on_error="fail"`` (the default, the job's policy)
     raises an error naming the column as soon as such a value is read;
     ``on_error="null"`` turns such payloads into null and keeps the row. Null
-    payloads give null under both policies.
+    payloads give null under both policies. With ``max_bytes``, a payload
+    that inflates beyond it counts as undecodable.
     """
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
-    d = with_decoded(df, column, kind=False)
+    d = with_decoded(df, column, kind=False, max_bytes=max_bytes)
     text = F.col(DECODED)["text"]
     if on_error == "fail":
         text = F.when(
