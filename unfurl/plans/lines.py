@@ -39,7 +39,7 @@ def envelope_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _documents(df: DataFrame, ddl: str) -> DataFrame:
+def _documents(df: DataFrame) -> DataFrame:
     """Add ``payload_doc`` (the gzip string's document when it is one JSON object) and ``hse_doc``."""
     fields = envelope_fields(F.col("line"))
     base = df.withColumn("__f", fields).withColumn("__payload", payload_of(F.col("__f")))
@@ -56,7 +56,7 @@ def unify_nested_and_compressed(spark: SparkSession, folder: str) -> DataFrame:
     ddl = registered_ddl(spark, folder, 3)
     dtype = nesting.as_type(ddl)
     df = lines(spark, folder).where(line_class(F.col("line")) == "record").select("file_name", "line_no", "line")
-    d = _documents(df, ddl)
+    d = _documents(df)
     origin = F.when(F.col("payload_doc").isNotNull(), F.lit("payload")).when(
         F.col("hse_doc").isNotNull(), F.lit("nested")
     ).otherwise(F.lit("none"))
