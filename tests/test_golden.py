@@ -128,3 +128,11 @@ def test_plan_decodes_once_prunes_and_pushes_filters(spark, tmp_path):
     assert out.count() == len([i for i in range(64) if i % 3 == 1])
     status = payload_status(df).where(F.col("status") == "ok")
     assert status._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_skewed_realm_count_shuffles_on_realm_and_id_first(spark, data_root):
+    from unfurl.plans import records
+
+    plan = records.top_realms(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    first = plan.rfind("hashpartitioning(")
+    assert "env_id" in plan[first:first + 80] and "realm" in plan[first:first + 80]
