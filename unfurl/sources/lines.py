@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unfurl.functions import udfs
+from unfurl.session import checkpoint_root
 
 BLANK = r"^[ \t\r\n]*$"
 
+# Largest per-split table that is broadcast (about 100 bytes per split).
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def line_class(line: Column) -> Column:
     """'blank', 'record' (exactly one JSON object) or 'malformed'."""
@@ -34,10 +38,13 @@ def text_of(v: Column) -> Column:
 def numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Every line of every file under ``path`` with (file_name, line_no, line).
 
-    Line numbers are 1-based within a file. A large file read as several
-    splits is numbered by counting the lines of earlier splits (one small
-    row per split), so no file is ever gathered into one task.
-    ``file_name`` is the path relative to ``root`` (default: ``path``).
+    Line numbers are 1-based within a file. Rows of one file split are read
+    consecutively by one task, so a line's index in its split is its
+    ``monotonically_increasing_id`` minus the split's first id; the lines of
+    earlier splits of the same file come from a small aggregate with one row
+    per split. The lines themselves are never shuffled, and no file is ever
+    gathered into one task. ``file_name`` is the path relative to ``root``
+    (default: ``path``).
     """
     root = (root or path).rstrip("/")
     raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
@@ -46,20 +53,23 @@ def numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> D
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
     )
-    in_split = Window.partitionBy("file_path", "block").orderBy("seq")
-    numbered = raw.withColumn("idx", F.row_number().over(in_split))
-    per_split = numbered.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"))
-    before = per_split.withColumn(
-        "offset",
-        F.coalesce(
-            F.sum("n").over(Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("file_path", "block", "offset")
+    per_split = raw.groupBy("file_path", "block").agg(
+        F.min("seq").alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = per_split.select(
+        "file_path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
+    # One row per split: checkpointed to the shared checkpoint folder, counted,
+    # and broadcast when that count is bounded; beyond it the join shuffles.
+    checkpoint_root(spark)
+    splits = splits.checkpoint()
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     qualified_root = _qualified_prefix(spark, root)
-    return numbered.join(before, ["file_path", "block"]).select(
+    return raw.join(splits, ["file_path", "block"]).select(
         _relative(F.col("file_path"), qualified_root).alias("file_name"),
-        (F.col("offset") + F.col("idx")).cast("bigint").alias("line_no"),
+        (F.col("offset") + F.col("seq") - F.col("first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
 
