@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 from unfurl.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(name, component): the least node name reachable from each node.
 
-    ``nodes`` has one column ``name``; ``edges`` has ``src`` and ``dst``.
-    Raises if the labels have not settled after ``max_rounds``.
+    ``nodes`` has one column ``name``; ``edges`` has ``src`` and ``dst``. Labels
+    only ever fall and are finitely many, so the rounds end when none changes.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adj = both.distinct().checkpoint()
     labels = nodes.select("name", F.col("name").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = adj.join(labels.withColumnRenamed("name", "src"), "src").groupBy(
             F.col("dst").alias("name")
         ).agg(F.min("component").alias("m"))
@@ -47,4 +47,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

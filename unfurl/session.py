@@ -61,3 +61,13 @@ def is_within(spark: SparkSession, inner: str, outer: str) -> bool:
     """True when ``inner`` equals ``outer`` or lies inside it."""
     a, b = qualified(spark, inner), qualified(spark, outer)
     return a == b or a.startswith(b + "/")
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one new file through the Hadoop file system that owns ``path``."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
