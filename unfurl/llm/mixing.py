@@ -90,7 +90,7 @@ def plan_mix(df: DataFrame, text: str = "text", source: str = "source", id: str
     ``size`` is the text's number of words, ``source_size`` and ``target`` are
     its source's, ``taken`` the words taken with repeats, and ``shards`` the
     output shard of each copy. These replace columns of the same names. A null
-    text has no words; a null source is a source of its own. Rows that share an
+    text has no words, and a text without words is not taken; a null source is a source of its own. Rows that share an
     id share their fate. An empty table stays empty. Reruns on equal rows agree.
     """
     added = ["size", "source_size", "target", "taken", "shards"]
@@ -141,7 +141,8 @@ def plan_mix(df: DataFrame, text: str = "text", source: str = "source", id: str
         docs.join(targets.withColumnRenamed("source", "__s"), F.col("__source").eqNullSafe(F.col("__s")))
         .withColumn("__block", F.pmod("__key", "n_blocks"))
         .join(plan.withColumnsRenamed({"rank": "__rank", "block": "__at"}), (F.col("rank") == F.col("__rank")) & (F.col("__block") == F.col("__at")))
-        .select(*[F.col(f"`{c}`") for c in kept], F.col("__size").alias("size"), "source_size", "target", shards.alias("shards"))
+        .select(*[F.col(f"`{c}`") for c in kept], F.col("__size").alias("size"), "source_size", "target",
+                F.when(F.col("__size") > 0, shards).otherwise(F.array().cast("array<int>")).alias("shards"))
         .withColumn("taken", F.col("size") * F.size("shards"))
     )
 
