@@ -30,23 +30,28 @@ SIGNATURES = 64
 #: Similarity from which two sets link, as a fraction of whole numbers: 75 / 100.
 LINK = (75, 100)
 
+#: 64-bit words of a set's sketch, and the largest band whose sets are sketched whole.
+SKETCH_WORDS = 8
+WHOLE_BANDS = 7
+
+_WORDS = [f"b{k}" for k in range(SKETCH_WORDS)]
 _PREPARED = (
-    "struct<n:long,same:binary,bands:array<struct<band:int,sampled:int,"
-    "b0:long,b1:long,b2:long,b3:long,keys:array<long>>>>"
+    f"struct<n:long,same:binary,bands:array<struct<band:int,sampled:int,{','.join(w + ':long' for w in _WORDS)},"
+    "keys:array<long>>>>"
 )
 
 
 def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of a sorted set for one size band, and the shingles its sketch is made from.
+    """Signatures of a sorted set for one size band, and the shingles they are made from.
 
-    A band holds sizes from 2**band to below 2**(band + 1).
+    A band holds sizes from 2**band to below 2**(band + 1). The lowest five bits
+    of a signature name its band.
     """
     parts = max(4, 1 << max(0, band - 1))
     rounds = max(1, SIGNATURES // parts)
     used = shingles
     if parts > SIGNATURES:
         used = shingles[: np.searchsorted(shingles, np.uint64(2**64 // parts * SIGNATURES))]
-    sample = used if parts <= 32 else used[: np.searchsorted(used, np.uint64(2**64 // parts * 32))]
     turns = np.arange(rounds, dtype=np.uint64)[:, None]
     hashed = used[None, :] if rounds == 1 else np.where(turns == 0, used, mix(used + turns * np.uint64(0x9E3779B97F4A7C15)))
     place = (hashed >> np.uint64(65 - parts.bit_length())).astype(np.int64) + turns.astype(np.int64) * parts
@@ -56,16 +61,17 @@ def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]
     high = np.bincount(place, np.tile((used >> np.uint64(32)).astype(float), rounds), SIGNATURES)
     filled = np.flatnonzero(np.bincount(place, minlength=SIGNATURES))
     content = low[filled].astype(np.uint64) + (high[filled].astype(np.uint64) << np.uint64(32))
-    return mix(mix(content) + (filled + 1 + band * SIGNATURES).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), sample
+    keys = mix(mix(content) + (filled + 1 + band * SIGNATURES).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return keys & np.uint64(2**64 - 32) | np.uint64(band), used
 
 
 def sketch(sample: np.ndarray) -> list[int]:
-    """256 bits, each the parity of how many shingles hash to it.
+    """512 bits, each the parity of how many shingles hash to it.
 
     The bits in which two sketches differ are at most the shingles in which the
     samples differ.
     """
-    parity = np.bincount((sample & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    parity = np.bincount((sample & np.uint64(511)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(parity.astype(bool)).view(np.int64).tolist()
 
 
@@ -81,34 +87,37 @@ def prepare(texts: list[str | None], tables: dict) -> list[dict | None]:
         # A linked set has at least 0.75 times this size, so it can lie one band lower.
         for band in sorted({n.bit_length() - 1, (-(-n * LINK[0] // LINK[1])).bit_length() - 1}):
             keys, sample = signatures(s, band)
-            b = sketch(sample)
-            bands.append({"band": band, "sampled": len(sample), "b0": b[0], "b1": b[1], "b2": b[2], "b3": b[3],
-                          "keys": keys.view(np.int64)})
+            bands.append({"band": band, "sampled": len(sample), "keys": keys.view(np.int64), **dict(zip(_WORDS, sketch(sample)))})
         same = np.array([s.sum(dtype=np.uint64), mix(s + np.uint64(n)).sum(dtype=np.uint64)])
         out.append({"n": n, "same": same.tobytes(), "bands": bands})
     return out
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(f"{a}.b{k}").bitwiseXOR(F.col(f"{b}.b{k}"))) for k in range(1, 4)),
+def _difference(a: str, b: str) -> tuple[Column, Column]:
+    """The least number of shingles in which two samples differ, and the likely number."""
+    bits = sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _WORDS[1:]),
                F.bit_count(F.col(f"{a}.b0").bitwiseXOR(F.col(f"{b}.b0"))))
+    half = 32.0 * SKETCH_WORDS
+    return bits, -half * F.log(1 - F.least(bits, F.lit(half - 1)) / half)
 
 
 def _linkable(a: str, b: str) -> Column:
     """Whether two sketches allow a link.
 
-    Linked sets differ in at most a seventh of their joint size; six standard
-    deviations are added for what the sample adds by chance.
+    Linked sets differ in at most a seventh of their joint size. For sets that
+    are sketched whole this rules out no link; for samples of longer sets, seven
+    standard deviations are added for what differs by chance.
     """
+    least, likely = _difference(a, b)
     most = (F.col(f"{a}.sampled") + F.col(f"{b}.sampled")) / 7.0
-    return _differing_bits(a, b) <= most + 6 * F.sqrt(most)
+    return F.when(F.col(f"{a}.band") <= WHOLE_BANDS, least <= most).otherwise(likely <= most + 7 * F.sqrt(most))
 
 
 def _surely_linked(a: str, b: str) -> Column:
     """Whether two sketches are so alike that the sets almost surely link."""
+    _, likely = _difference(a, b)
     most = (F.col(f"{a}.sampled") + F.col(f"{b}.sampled")) / 7.0
-    differing = -128 * F.log(1 - F.least(_differing_bits(a, b), F.lit(127)) / 128.0)
-    return differing + 4 * F.sqrt(differing) <= most
+    return F.when(F.col(f"{a}.band") <= WHOLE_BANDS, 1.25 * likely <= most).otherwise(likely + 4 * F.sqrt(likely) <= most)
 
 
 def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -130,7 +139,7 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
         return pa.array(rows, pa.struct([
             ("n", pa.int64()), ("same", pa.binary()),
             ("bands", pa.list_(pa.struct([("band", pa.int32()), ("sampled", pa.int32()),
-                                          *[(f"b{k}", pa.int64()) for k in range(4)], ("keys", pa.list_(pa.int64()))]))),
+                                          *[(w, pa.int64()) for w in _WORDS], ("keys", pa.list_(pa.int64()))]))),
         ]))
 
     rows = df.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
@@ -140,10 +149,11 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     copies = sets.where("n > 0").groupBy("same").agg(F.min("id").alias("rep"))
     distinct = sets.join(copies.select(F.col("rep").alias("id")), "id", "left_semi")
     sketches = distinct.select("id", F.explode("bands").alias("x")).select("id", "x.*")
-    keys = sketches.select("id", "band", F.explode("keys").alias("key"))
+    keys = sketches.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     sketches = sketches.drop("keys")
-    holders = keys.join(shared.select("key", "lead"), "key").join(sketches, ["id", "band"]).checkpoint()
+    found = keys.join(shared.select("key", "lead"), "key").withColumn("band", F.col("key").bitwiseAND(31).cast("int"))
+    holders = found.join(sketches, ["id", "band"]).checkpoint()
 
     # First each set is compared with the leading one of each signature it shares.
     near_lead = (
