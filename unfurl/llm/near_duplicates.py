@@ -36,7 +36,7 @@ WHOLE_BANDS = 7
 
 _WORDS = [f"b{k}" for k in range(SKETCH_WORDS)]
 _PREPARED = (
-    f"struct<n:long,same:binary,bands:array<struct<band:int,sampled:int,{','.join(w + ':long' for w in _WORDS)},"
+    f"struct<n:long,same:binary,bands:array<struct<band:int,lower:boolean,sampled:int,{','.join(w + ':long' for w in _WORDS)},"
     "keys:array<long>>>>"
 )
 
@@ -87,7 +87,8 @@ def prepare(texts: list[str | None], tables: dict) -> list[dict | None]:
         # A linked set has at least 0.75 times this size, so it can lie one band lower.
         for band in sorted({n.bit_length() - 1, (-(-n * LINK[0] // LINK[1])).bit_length() - 1}):
             keys, sample = signatures(s, band)
-            bands.append({"band": band, "sampled": len(sample), "keys": keys.view(np.int64), **dict(zip(_WORDS, sketch(sample)))})
+            bands.append({"band": band, "lower": band < n.bit_length() - 1, "sampled": len(sample),
+                          "keys": keys.view(np.int64), **dict(zip(_WORDS, sketch(sample)))})
         same = np.array([s.sum(dtype=np.uint64), mix(s + np.uint64(n)).sum(dtype=np.uint64)])
         out.append({"n": n, "same": same.tobytes(), "bands": bands})
     return out
@@ -113,11 +114,27 @@ def _linkable(a: str, b: str) -> Column:
     return F.when(F.col(f"{a}.band") <= WHOLE_BANDS, least <= most).otherwise(likely <= most + 7 * F.sqrt(most))
 
 
-def _surely_linked(a: str, b: str) -> Column:
-    """Whether two sketches are so alike that the sets almost surely link."""
-    _, likely = _difference(a, b)
-    most = (F.col(f"{a}.sampled") + F.col(f"{b}.sampled")) / 7.0
-    return F.when(F.col(f"{a}.band") <= WHOLE_BANDS, 1.25 * likely <= most).otherwise(likely + 4 * F.sqrt(likely) <= most)
+def _likely_linked(a: str, b: str) -> Column:
+    """Whether two sketches suggest a link."""
+    return _difference(a, b)[1] <= (F.col(f"{a}.sampled") + F.col(f"{b}.sampled")) / 7.0
+
+
+def _components(links: DataFrame, name: str) -> DataFrame:
+    """(id, ``name``): the smallest id that links reach, for ids that have a link."""
+    nodes = links.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
+    return connected_components(nodes, links).withColumnsRenamed({"name": "id", "component": name})
+
+
+def _pairs_across(holders: DataFrame, groups: str, within: str | None = None) -> DataFrame:
+    """Pairs that share a signature, may link, and lie in different groups (of one larger group)."""
+    same = ["key"] if within is None else ["key", within]
+    mixed = holders.groupBy(*same).agg(F.min(groups).alias("g0"), F.max(groups).alias("g1")).where("g0 < g1")
+    apart = holders.join(mixed.select(*same), same, "left_semi")
+    a, b = apart.alias("a"), apart.alias("b")
+    on = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in same]
+    # Two sets for which this is the lower band also meet in the band above.
+    on += [F.col(f"a.{groups}") < F.col(f"b.{groups}"), ~(F.col("a.lower") & F.col("b.lower")), _linkable("a", "b")]
+    return a.join(b, on).select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst")).distinct()
 
 
 def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -138,7 +155,7 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
         rows = prepare(texts.to_pylist(), worker_state().setdefault("powers", {}))
         return pa.array(rows, pa.struct([
             ("n", pa.int64()), ("same", pa.binary()),
-            ("bands", pa.list_(pa.struct([("band", pa.int32()), ("sampled", pa.int32()),
+            ("bands", pa.list_(pa.struct([("band", pa.int32()), ("lower", pa.bool_()), ("sampled", pa.int32()),
                                           *[(w, pa.int64()) for w in _WORDS], ("keys", pa.list_(pa.int64()))]))),
         ]))
 
@@ -160,25 +177,19 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
         holders.where("id <> lead").dropDuplicates(["id", "lead", "band"]).alias("a")
         .join(sketches.alias("b"), (F.col("a.lead") == F.col("b.id")) & (F.col("a.band") == F.col("b.band")))
         .where(_linkable("a", "b"))
-        .select(F.col("a.lead").alias("src"), F.col("a.id").alias("dst"), _surely_linked("a", "b").alias("sure"))
-        .groupBy("src", "dst").agg(F.max("sure").alias("sure")).checkpoint()
+        .select(F.col("a.lead").alias("src"), F.col("a.id").alias("dst"), _likely_linked("a", "b").alias("likely"))
+        .groupBy("src", "dst").agg(F.max("likely").alias("likely")).checkpoint()
     )
-    # Then only sets that no chain of such pairs already joins are compared with each other.
-    sure = near_lead.where("sure").select("src", "dst")
-    nodes = sure.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
-    joined = connected_components(nodes, sure).withColumnRenamed("name", "id")
-    grouped = holders.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1")
-    apart = grouped.join(mixed.select("key"), "key", "left_semi")
-    across = apart.alias("a").join(
-        apart.alias("b"),
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _linkable("a", "b"),
-    ).select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst"))
-    pairs = near_lead.select("src", "dst").union(across).distinct().checkpoint()
-
-    links = exact_links(rows, pairs)
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
-    found = connected_components(nodes, links).withColumnRenamed("name", "rep")
+    # Then sets are compared with each other only across the groups that these pairs suggest.
+    suggested = _components(near_lead.where("likely").select("src", "dst"), "suggested")
+    holders = holders.join(suggested, "id", "left").withColumn("suggested", F.coalesce("suggested", "id"))
+    pairs = near_lead.select("src", "dst").union(_pairs_across(holders, "suggested")).distinct().checkpoint()
+    members = shingle_sets_of(rows, pairs)
+    links = exact_links(pairs, members).checkpoint()
+    # A suggested group that exact links do not hold together is compared across its parts.
+    holders = holders.join(_components(links, "linked"), "id", "left").withColumn("linked", F.coalesce("linked", "id"))
+    missed = _pairs_across(holders, "linked", within="suggested").join(pairs, ["src", "dst"], "left_anti")
+    found = _components(links.union(exact_links(missed, members)), "component").withColumnRenamed("id", "rep")
     return (
         sets.select("id", "n", "same").join(copies, "same", "left").join(found, "rep", "left")
         .select(F.col("id").alias(id), F.col("n").alias("n_shingles"),
@@ -186,23 +197,26 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     )
 
 
-def exact_links(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of documents whose whole shingle sets are similar enough."""
+def shingle_sets_of(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(id, set): the whole shingle sets of the documents in ``pairs``."""
 
     def hashes(texts: pa.Array) -> pa.Array:
         found = shingle_sets(texts.to_pylist(), WORDS, worker_state().setdefault("powers", {}))
         return pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
 
     members = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    sets = rows.join(members, "id", "left_semi").dropDuplicates(["id"]).select(
+    return rows.join(members, "id", "left_semi").dropDuplicates(["id"]).select(
         "id", arrow_udf(hashes, "array<long>")("text").alias("set")
     ).checkpoint()
-    both = F.size(F.array_intersect("a", "b"))
+
+
+def exact_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of documents whose whole shingle sets are similar enough."""
     least, whole = LINK
     return (
         pairs.join(sets.select(F.col("id").alias("src"), F.col("set").alias("a")), "src")
         .join(sets.select(F.col("id").alias("dst"), F.col("set").alias("b")), "dst")
-        .select("src", "dst", F.size("a").alias("na"), F.size("b").alias("nb"), both.alias("both"))
+        .select("src", "dst", F.size("a").alias("na"), F.size("b").alias("nb"), F.size(F.array_intersect("a", "b")).alias("both"))
         .where(whole * F.col("both") >= least * (F.col("na") + F.col("nb") - F.col("both")))
         .select("src", "dst")
     )
