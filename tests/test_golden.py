@@ -61,7 +61,7 @@ def test_parquet_and_test_modes(spark, sample_dir, tmp_path, capsys):
     before = sorted(os.listdir(tmp_path / "out"))
     report = job.extract_job(spark, sample_dir, dest, "Test").report
     out = capsys.readouterr().out
-    assert "**** SOURCE schema ****" in out and "**** DEST schema ****" in out
+    assert "Columns read" in out and "Columns written" in out
     assert sorted(os.listdir(tmp_path / "out")) == before
     dest_paths = {r["path"]: r["data_type"] for r in report.where(F.col("side") == "dest").collect()}
     assert dest_paths == {"cty": "string", "extractedJson": "struct", "extractedJson.cty": "string",

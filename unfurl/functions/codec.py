@@ -74,9 +74,22 @@ def loads_strict(text: str):
     """Parse text that must hold exactly one JSON value (RFC 8259).
 
     NaN and Infinity are rejected; white space around the value is allowed.
-    Raises ValueError (or RecursionError for absurd nesting) otherwise.
+    An escaped surrogate without its partner, as cut-off emoji leave behind,
+    becomes U+FFFD, because no UTF-8 text can hold it. Raises ValueError (or
+    RecursionError for absurd nesting) otherwise.
     """
-    return json.loads(text, parse_constant=_reject_constant)
+    value = json.loads(text, parse_constant=_reject_constant)
+    return _without_lone_surrogates(value) if "\\ud" in text or "\\uD" in text else value
+
+
+def _without_lone_surrogates(value):
+    if isinstance(value, str):
+        return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    if isinstance(value, list):
+        return [_without_lone_surrogates(v) for v in value]
+    if isinstance(value, dict):
+        return {_without_lone_surrogates(k): _without_lone_surrogates(v) for k, v in value.items()}
+    return value
 
 
 def kind_of(value) -> str:
@@ -262,11 +275,14 @@ def type_leaves(value, prefix: tuple = (), acc: set | None = None) -> set:
 
     Object fields add their name to the path and array elements add the
     marker ``[]``. Kinds: null, boolean, integer, fraction, string, object,
-    array.
+    array; an integer outside 64 bits is ``wide`` up to 38 digits, and ``huge``
+    beyond.
     """
     if acc is None:
         acc = set()
     k = fine_kind(value)
+    if k == "integer" and not -(2**63) <= value < 2**63:
+        k = "wide" if abs(value) < 10**38 else "huge"
     acc.add((prefix, k))
     if k == "object":
         for key, item in value.items():

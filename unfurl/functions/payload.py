@@ -27,7 +27,7 @@ BAD_STATUSES = ("empty", "bad_base64", "not_gzip", "bad_utf8", "not_json")
 DECODED_TYPE = "state int, gz_bytes bigint, out_bytes bigint, utf8 boolean, text string, kind string"
 LEAVES_TYPE = "array<struct<path:array<string>,kind:string>>"
 
-_B64_PATTERN = "^[A-Za-z0-9+/]*={0,2}$"
+_B64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def cleaned(payload: Column) -> Column:

@@ -57,7 +57,7 @@ def _string_udf(name: str):
 # nothing, case folding is lower-casing, and Python's white space is
 # space, tab, line feed, carriage return, vertical tab, form feed and the
 # separators 0x1c-0x1f. Only other text is sent to Python.
-_ASCII = r"^[\x00-\x7F]*$"
+_ASCII = r"^[\x00-\x7F]*\z"
 _WS = r"[\s\x1c-\x1f]"
 
 

@@ -38,6 +38,8 @@ def _resolve(kinds_by_path: dict, children: dict, path: tuple, merge_case: bool
         return T.StringType()
     if kinds <= {"integer"}:
         return T.LongType()
+    if kinds <= {"integer", "wide"}:
+        return T.DecimalType(38, 0)
     if kinds <= {"integer", "fraction"}:
         return T.DoubleType()
     if kinds == {"boolean"}:
@@ -46,6 +48,9 @@ def _resolve(kinds_by_path: dict, children: dict, path: tuple, merge_case: bool
         return T.StringType()
     if kinds == {"object"}:
         names = sorted(n for n in children.get(path, ()) if n != ARRAY_ELEMENT)
+        if path and not names:
+            # Parquet has no empty structs; the text keeps the value.
+            return T.StringType()
         if merge_case:
             names = _case_merged(names)
         return T.StructType(
@@ -60,9 +65,10 @@ def merge_type_leaves(pairs, merge_case: bool = True) -> T.DataType | None:
     """Merge (path, kind) pairs into one Spark type.
 
     Rules: objects merge by field name into structs with fields sorted by
-    name; arrays merge their elements; integers are bigint; integers mixed
-    with fractions are double; any other conflict, and a value that is only
-    ever null, is string. Returns None when there are no documents.
+    name; arrays merge their elements; integers are bigint, or
+    decimal(38,0) when one exceeds 64 bits; integers mixed with fractions are
+    double; any other conflict, an object that is always empty, and a value
+    that is only ever null, is string. Returns None when there are no documents.
 
     With ``merge_case`` (the default), fields whose names differ only in case
     (``Nm`` and ``nm``) become one field under the lower-case name, so the

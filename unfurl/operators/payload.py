@@ -24,22 +24,6 @@ def check_payload_column(df: DataFrame, column: str) -> None:
         raise ValueError(f"payload column {column!r} must be a string, not {dtype}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a plan that has fewer partitions than the cluster has task slots.
-
-    The decode UDF is the costly step, so it should run on every core. Large
-    inputs already have many splits and are left alone (no extra shuffle);
-    a small table stored as one Parquet row group would otherwise decode in
-    a single task.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def with_decoded(
     df: DataFrame,
     column: str = "gzip",
@@ -59,7 +43,7 @@ def with_decoded(
     col = F.col(f"`{column}`")
     # White space is removed once, into its own column, and the state is
     # computed from it once; both are reused by the decode step.
-    staged = spread(df).withColumn("__clean", cleaned(col))
+    staged = df.withColumn("__clean", cleaned(col))
     staged = staged.withColumn("__state", state_of(col, F.col("__clean")))
     return staged.withColumn(
         into,

@@ -28,8 +28,8 @@ def merge_into_current(spark: SparkSession, folder: str) -> DataFrame:
     env = read_table(spark, folder, "envelopes")
     staged_path = scratch_path(spark, "batches")
     staged = _batch(env, ddl).withColumn("received_date", utc_date(F.col("received_at")))
-    # One shuffle by date so each date folder is written by one task, not by every task.
-    files.write_parquet(staged.repartition("received_date"), staged_path, partition_by="received_date")
+    # Dates are brought together for few files per folder, and a large date is split over tasks.
+    files.write_parquet(staged.hint("rebalance", "received_date"), staged_path, partition_by="received_date")
     batches = spark.read.parquet(staged_path)
     days = [r["received_date"] for r in batches.select("received_date").distinct().orderBy("received_date").collect()]
     store = scratch_path(spark, "current")

@@ -15,22 +15,15 @@ from unfurl.operators import versions
 from unfurl.plans.documents import doc_strings
 from unfurl.sources.tables import read_table
 
-MAX_HOUSES = 1_000_000
 REIGN_PATTERN = r"^\s*(\d{1,4})\s*-\s*(\d{1,4})\s*$"
 
 
 def houses(spark: SparkSession, folder: str) -> DataFrame:
-    """The houses table with its match key, checked to be small enough to broadcast."""
-    h = read_table(spark, folder, "houses")
-    n = h.count()
-    if n > MAX_HOUSES:
-        raise ValueError(f"houses holds {n} rows; too many to broadcast")
-    return F.broadcast(
-        h.select(
-            "house_id", "house_name", "realm",
-            udfs.house_key(F.col("house_name")).alias("house_key"),
-            udfs.casefold(F.col("realm")).alias("realm_fold"),
-        )
+    """The houses table with its match key; Spark picks the join by the table's size."""
+    return read_table(spark, folder, "houses").select(
+        "house_id", "house_name", "realm",
+        udfs.house_key(F.col("house_name")).alias("house_key"),
+        udfs.casefold(F.col("realm")).alias("realm_fold"),
     )
 
 

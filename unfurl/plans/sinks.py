@@ -60,7 +60,7 @@ def sink_parquet_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Write the extracted table as Parquet in received_date=YYYY-MM-DD folders; count rows per folder."""
     df = extracted(spark, folder).withColumn("received_date", utc_date(F.col("received_at")))
     path = scratch_path(spark, "by_day")
-    files.write_parquet(df, path, partition_by="received_date")
+    files.write_parquet(df.hint("rebalance", "received_date"), path, partition_by="received_date")
     back = spark.read.parquet(path)
     return back.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("n"), F.count("extractedJson").alias("n_doc")

@@ -12,18 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unfurl.functions import udfs
-from unfurl.session import checkpoint_root
 
 BLANK = r"^[ \t\r\n]*$"
 
-# Largest per-split table that is broadcast (about 100 bytes per split).
-MAX_BROADCAST_SPLITS = 1_000_000
-
 
 def line_class(line: Column) -> Column:
     """'blank', 'record' (exactly one JSON object) or 'malformed'."""
+    valid = F.is_valid_utf8(line)
     return F.when(line.rlike(BLANK), F.lit("blank")).when(
-        udfs.json_kind(line) == "object", F.lit("record")
+        udfs.json_kind(F.when(valid, line)) == "object", F.lit("record")
     ).otherwise(F.lit("malformed"))
 
 
@@ -35,42 +32,38 @@ def text_of(v: Column) -> Column:
     )
 
 
-def numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Every line of every file under ``path`` with (file_name, line_no, line).
+def numbered_lines(spark: SparkSession, path: str, chosen=None, root: str | None = None) -> DataFrame:
+    """The chosen lines of every file under ``path`` with (file_name, line_no, line).
 
+    ``chosen`` maps the column of lines to a condition; the default takes all.
     Line numbers are 1-based within a file. Rows of one file split are read
     consecutively by one task, so a line's index in its split is its
-    ``monotonically_increasing_id`` minus the split's first id; the lines of
-    earlier splits of the same file come from a small aggregate with one row
-    per split. The lines themselves are never shuffled, and no file is ever
-    gathered into one task. ``file_name`` is the path relative to ``root``
-    (default: ``path``).
+    ``monotonically_increasing_id`` less the split's first id. One aggregate per
+    split counts its lines and gathers the chosen ones, and a running sum over
+    a file's splits gives the numbers; the files are read once. ``file_name``
+    is the path relative to ``root`` (default: ``path``).
     """
     root = (root or path).rstrip("/")
     raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
+        # Paths in the metadata are URL-encoded, but a plus sign stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
     )
+    if chosen is not None:
+        raw = raw.withColumn("chosen", chosen(F.col("line")))
+    wanted = F.lit(True) if chosen is None else F.col("chosen")
     per_split = raw.groupBy("file_path", "block").agg(
-        F.min("seq").alias("first"), F.count(F.lit(1)).alias("n")
+        F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"),
+        F.collect_list(F.when(wanted, F.struct("seq", "line"))).alias("found"),
     )
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = per_split.select(
-        "file_path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
-    )
-    # One row per split: checkpointed to the shared checkpoint folder, counted,
-    # and broadcast when that count is bounded; beyond it the join shuffles.
-    checkpoint_root(spark)
-    splits = splits.checkpoint()
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    qualified_root = _qualified_prefix(spark, root)
-    return raw.join(splits, ["file_path", "block"]).select(
-        _relative(F.col("file_path"), qualified_root).alias("file_name"),
-        (F.col("offset") + F.col("seq") - F.col("first") + 1).cast("bigint").alias("line_no"),
-        "line",
+    numbered = per_split.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return numbered.select("file_path", "offset", "first", F.explode("found").alias("x")).select(
+        _relative(F.col("file_path"), _qualified_prefix(spark, root)).alias("file_name"),
+        (F.col("offset") + F.col("x.seq") - F.col("first") + 1).cast("bigint").alias("line_no"),
+        F.col("x.line").alias("line"),
     )
 
 

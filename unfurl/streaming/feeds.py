@@ -115,8 +115,8 @@ def realm_hourly_counts(lines: DataFrame) -> DataFrame:
     good = rec.where(sent_text.rlike(SENT_PATTERN))
     cty = F.col("__f")["cty"]
     realm = F.when(F.schema_of_variant(cty) == "STRING", udfs.realm_key(cty.cast("string")))
-    ts = F.to_timestamp(sent_text, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
-    return good.groupBy(F.window(ts, "1 hour").start.alias("window_start"), realm.alias("realm")).agg(
+    ts = F.try_to_timestamp(sent_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
+    return good.where(ts.isNotNull()).groupBy(F.window(ts, "1 hour").start.alias("window_start"), realm.alias("realm")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
