@@ -42,7 +42,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 7:
         bits = np.arange(1, 1 << max(0, languages - 1))
-        return np.array([(bits >> k & 1) * 2 - 1 for k in range(languages)]).reshape(languages, -1)
+        return np.array([(bits >> k & 1) * 2 - 1 for k in range(languages)]).reshape(languages, len(bits))
     rng = np.random.default_rng(7)
     half = np.where(np.arange(languages) % 2, 1, -1)
     return np.stack([rng.permutation(half) for _ in range(15 * languages.bit_length())], axis=1)
