@@ -8,7 +8,7 @@ only saves time: with any word list the ids are the same.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -72,13 +72,13 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
         state, key = worker_state(), ("encode", vocabulary_path)
         if key not in state:
             state[key] = piece_splitter(vocab.value), PieceMemo(
-                piece_encoder(vocab.value, Lexicon(SparkFiles.get(name))), 500_000
+                piece_encoder(vocab.value, Lexicon(SparkFiles.get(name))), 600_000
             )
         split, memo = state[key]
         lookup = memo.__getitem__
         rows, ends = [], [0]
         for t in texts:
-            row = np.fromiter(chain.from_iterable(map(lookup, split(t.as_py() or ""))), np.int32)
+            row = np.frombuffer(b"".join(map(lookup, split(t.as_py() or ""))), np.int32)
             rows.append(row)
             ends.append(ends[-1] + len(row))
         flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
@@ -88,17 +88,17 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
 
 
 def piece_encoder(vocab: Vocabulary, lexicon: Lexicon):
-    """A function giving the token ids of one piece."""
+    """A function giving the token ids of one piece, packed as 32-bit integers."""
     words = regex.compile(WORD_PATTERN).findall
 
-    def encode_piece(piece: str) -> tuple[int, ...]:
+    def encode_piece(piece: str) -> bytes:
         if piece in vocab.added:
-            return (vocab.added[piece],)
+            return array("i", [vocab.added[piece]]).tobytes()
         out: list[int] = []
         for word in map(str.encode, words(piece)):
             known = lexicon.get(word)
             out += merged_ids(word, vocab) if known is None else known
-        return tuple(out)
+        return array("i", out).tobytes()
 
     return encode_piece
 
