@@ -6,7 +6,8 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
-from unfurl.llm.encoding import decode, encode
+from unfurl.llm.bpe import load_vocabulary, merge_word
+from unfurl.llm.encoding import SHORT_WORD, decode, encode, merged_ids
 from unfurl.llm.language_id import document_languages, learn, with_language
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.llm.licences import KNOWN, scan_licences
@@ -27,6 +28,12 @@ def test_tokens_match_the_tokenizers_library(odd_documents, vocabulary):
     assert with_token_counts(odd_documents.limit(0), vocabulary).count() == 0
 
 
+def test_short_and_long_words_merge_alike(vocabulary):
+    vocab = load_vocabulary(vocabulary)
+    for word in [b"", b"a", b" the", b"aaaaaaaaaaaa", " straßenbahn".encode(), "日本語".encode(), b"x" * SHORT_WORD, b"=" * 47]:
+        assert merged_ids(word, vocab) == [s for s in merge_word(word, vocab)[0] if s >= 0]
+
+
 def test_lexicon_finds_exactly_its_words(tmp_path):
     words = {w.encode(): [i, i + 1] for i, w in enumerate(["tap", "taps", "top", "tops", "é", "stop"])}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(words))

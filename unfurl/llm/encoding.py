@@ -30,8 +30,26 @@ LEXICON_DOCUMENTS = 2_000
 LEXICON_WORDS = 50_000
 
 
+#: Up to this many bytes, looking through all pairs for the next merge beats keeping a heap.
+SHORT_WORD = 48
+
+
 def merged_ids(word: bytes, vocab: Vocabulary) -> list[int]:
-    return [s for s in merge_word(word, vocab)[0] if s >= 0]
+    """The token ids of one word, merged exactly."""
+    if len(word) > SHORT_WORD:
+        return [s for s in merge_word(word, vocab)[0] if s >= 0]
+    rank_of, merged, none = vocab.ranks.get, vocab.merged, len(vocab.merged)
+    ids = [vocab.byte_ids[b] for b in word]
+    ranks = [rank_of(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+    while ranks and (rank := min(ranks)) < none:
+        at = ranks.index(rank)
+        ids[at] = joined = merged[rank]
+        del ids[at + 1], ranks[at]
+        if at < len(ranks):
+            ranks[at] = rank_of(joined << 32 | ids[at + 1], none)
+        if at:
+            ranks[at - 1] = rank_of(ids[at - 1] << 32 | joined, none)
+    return ids
 
 
 def build_lexicon(df: DataFrame, vocab: Vocabulary, text: str = "text") -> str:
@@ -71,9 +89,7 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
     def ids(texts: pa.Array) -> pa.Array:
         state, key = worker_state(), ("encode", vocabulary_path)
         if key not in state:
-            state[key] = piece_splitter(vocab.value), PieceMemo(
-                piece_encoder(vocab.value, Lexicon(SparkFiles.get(name))), 600_000
-            )
+            state[key] = piece_splitter(vocab.value), piece_encoder(vocab.value, Lexicon(SparkFiles.get(name)))
         split, memo = state[key]
         lookup = memo.__getitem__
         rows, ends = [], [0]
@@ -87,20 +103,23 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
     return df.withColumn(output, arrow_udf(ids, "array<int>")(F.col(f"`{text}`")))
 
 
-def piece_encoder(vocab: Vocabulary, lexicon: Lexicon):
-    """A function giving the token ids of one piece, packed as 32-bit integers."""
+def piece_encoder(vocab: Vocabulary, lexicon: Lexicon) -> PieceMemo:
+    """Looks up the token ids of a piece, packed as 32-bit integers."""
     words = regex.compile(WORD_PATTERN).findall
 
     def encode_piece(piece: str) -> bytes:
         if piece in vocab.added:
             return array("i", [vocab.added[piece]]).tobytes()
-        out: list[int] = []
-        for word in map(str.encode, words(piece)):
-            known = lexicon.get(word)
-            out += merged_ids(word, vocab) if known is None else known
-        return array("i", out).tobytes()
-
-    return encode_piece
+        parts = words(piece)
+        if len(parts) > 1:
+            # A word is a piece of its own, so its ids may be remembered already.
+            return b"".join([memo[word] for word in parts])
+        word = piece.encode()
+        known = lexicon.get(word)
+        return array("i", merged_ids(word, vocab) if known is None else known).tobytes()
+
+    memo = PieceMemo(encode_piece, 400_000)
+    return memo
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
