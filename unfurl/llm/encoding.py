@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -25,11 +25,10 @@ from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.session import scratch_path, write_bytes
 from unfurl.sources.tables import read_table
 
-#: The word list comes from this many documents; it affects speed, never the ids.
-LEXICON_DOCUMENTS = 2_000
+#: The word list comes from this many words in running text; it affects speed, never the ids.
+LEXICON_SAMPLE = 200_000
 LEXICON_WORDS = 50_000
 
-
 #: Up to this many bytes, looking through all pairs for the next merge beats keeping a heap.
 SHORT_WORD = 48
 
@@ -53,20 +52,16 @@ def merged_ids(word: bytes, vocab: Vocabulary) -> list[int]:
 
 
 def build_lexicon(df: DataFrame, vocab: Vocabulary, text: str = "text") -> str:
-    """Compile the most frequent words of a few documents; returns the file's name for tasks.
+    """Compile the most frequent words of a bounded sample; returns the file's name for tasks.
 
-    The file is written to the session's shared folder and Spark copies it to
-    every executor.
+    Spark reads only as many partitions as the sample needs. The file is written
+    to the session's shared folder and Spark copies it to every executor.
     """
     spark = df.sparkSession
-    sample = df.select(F.col(f"`{text}`").alias("t")).limit(LEXICON_DOCUMENTS)
-    words = (
-        sample.select(F.explode(F.split("t", r"(?= \S)")).alias("w"))
-        .where(F.length("w").between(1, 32))
-        .groupBy("w").count().orderBy(F.desc("count"), "w").limit(LEXICON_WORDS)
-    )
+    pieces = df.select(F.explode(F.split(F.col(f"`{text}`"), r"(?= \S)")).alias("w")).where(F.length("w").between(1, 32))
+    counts = Counter(row["w"] for row in pieces.limit(LEXICON_SAMPLE).collect())
     find = regex.compile(WORD_PATTERN).findall
-    parts = {w.encode() for row in words.collect() for w in find(row["w"])}
+    parts = {w.encode() for piece, _ in counts.most_common(LEXICON_WORDS) for w in find(piece)}
     path = scratch_path(spark, "lexicon")
     write_bytes(spark, path, compile_lexicon({w: merged_ids(w, vocab) for w in parts}))
     spark.sparkContext.addFile(path)
@@ -92,13 +87,12 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
             state[key] = piece_splitter(vocab.value), piece_encoder(vocab.value, Lexicon(SparkFiles.get(name)))
         split, memo = state[key]
         lookup = memo.__getitem__
-        rows, ends = [], [0]
+        packed, ends = bytearray(), [0]
         for t in texts:
-            row = np.frombuffer(b"".join(map(lookup, split(t.as_py() or ""))), np.int32)
-            rows.append(row)
-            ends.append(ends[-1] + len(row))
-        flat = np.concatenate(rows) if rows else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+            packed += b"".join(map(lookup, split(t.as_py() or "")))
+            ends.append(len(packed) // 4)
+        flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return df.withColumn(output, arrow_udf(ids, "array<int>")(F.col(f"`{text}`")))
 
@@ -118,7 +112,7 @@ def piece_encoder(vocab: Vocabulary, lexicon: Lexicon) -> PieceMemo:
         known = lexicon.get(word)
         return array("i", merged_ids(word, vocab) if known is None else known).tobytes()
 
-    memo = PieceMemo(encode_piece, 400_000)
+    memo = PieceMemo(encode_piece, 300_000)
     return memo
 
 
