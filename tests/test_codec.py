@@ -142,3 +142,10 @@ def test_names():
     assert codec.house_key("  House   of\tArvel ") == "house of arvel"
     assert codec.name_key("\uff21LFRED  Strau\u00df") == "alfred strauss"
     assert codec.fold("STRASSE") == codec.fold("stra\u00dfe")
+
+
+def test_value_keys_compare_numbers_exactly():
+    key = codec.value_key_text
+    assert key("9007199254740993") != key("9007199254740992") != key("9007199254740993.0")
+    assert key('{"b":100,"a":[0,-0.0]}') == key('{"a":[0.0,0],"b":1e2}') == key('{"a":[0,0],"b":100.00}')
+    assert key("-1.5") != key("1.5") and key("true") != key("1") and key('"1"') != key("1") and key("{") is None

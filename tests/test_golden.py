@@ -112,6 +112,15 @@ def test_scan_fails_on_malformed_line_when_strict(spark, tmp_path):
     assert sorted(str(r["_corrupt_record"]) for r in rows) == ["None", "{bad"]
 
 
+def test_scan_takes_only_lines_that_are_one_object(spark, tmp_path):
+    lines = ['{"a":2} trailing', "{'a':5}", '[{"a":1},{"a":2}]', '{"a":7,"b":1102}', '{"b":"x"}', ""]
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    rows = files.scan_json_dir(spark, str(tmp_path)).collect()
+    assert {r["_corrupt_record"] for r in rows} == {*lines[:3], None}
+    assert sorted((r["a"] or 0, r["b"]) for r in rows if r["_corrupt_record"] is None) == [(0, "x"), (7, "1102")]
+    assert len(rows) == 5
+
+
 def test_plan_decodes_once_prunes_and_pushes_filters(spark, tmp_path):
     path = str(tmp_path / "env")
     spark.createDataFrame(

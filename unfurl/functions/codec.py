@@ -70,7 +70,7 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-def loads_strict(text: str):
+def loads_strict(text: str, parse_float=float):
     """Parse text that must hold exactly one JSON value (RFC 8259).
 
     NaN and Infinity are rejected; white space around the value is allowed.
@@ -78,7 +78,7 @@ def loads_strict(text: str):
     becomes U+FFFD, because no UTF-8 text can hold it. Raises ValueError (or
     RecursionError for absurd nesting) otherwise.
     """
-    value = json.loads(text, parse_constant=_reject_constant)
+    value = json.loads(text, parse_constant=_reject_constant, parse_float=parse_float)
     return _without_lone_surrogates(value) if "\\ud" in text or "\\uD" in text else value
 
 
@@ -206,7 +206,15 @@ def _es_number(x: float) -> str:
     return sign + body
 
 
-def _canon(value, out: list) -> None:
+def _exact_number(x) -> str:
+    """Digits and exponent of an int or Decimal; numbers of equal value give equal text."""
+    sign, digits, exponent = decimal.Decimal(x).as_tuple()
+    spelled = "".join(map(str, digits)).lstrip("0")
+    kept = spelled.rstrip("0")
+    return f"{'-' * sign}{kept}e{exponent + len(spelled) - len(kept)}" if kept else "0"
+
+
+def _canon(value, out: list, number=None) -> None:
     if value is None:
         out.append("null")
     elif value is True:
@@ -215,6 +223,8 @@ def _canon(value, out: list) -> None:
         out.append("false")
     elif isinstance(value, str):
         out.append(json.dumps(value, ensure_ascii=False))
+    elif number is not None and isinstance(value, (int, decimal.Decimal)):
+        out.append(number(value))
     elif isinstance(value, (int, float)):
         try:
             out.append(_es_number(float(value)))
@@ -225,7 +235,7 @@ def _canon(value, out: list) -> None:
         for i, item in enumerate(value):
             if i:
                 out.append(",")
-            _canon(item, out)
+            _canon(item, out, number)
         out.append("]")
     else:
         out.append("{")
@@ -234,7 +244,7 @@ def _canon(value, out: list) -> None:
                 out.append(",")
             out.append(json.dumps(key, ensure_ascii=False))
             out.append(":")
-            _canon(value[key], out)
+            _canon(value[key], out, number)
         out.append("}")
 
 
@@ -253,6 +263,21 @@ def canonical_text(text: str) -> str | None:
         return None
 
 
+def value_key(value) -> str:
+    """Text that two values parsed with Decimal fractions share exactly when they are equal."""
+    out: list = []
+    _canon(value, out, _exact_number)
+    return "".join(out)
+
+
+def value_key_text(text: str) -> str | None:
+    """Comparison text of the single JSON value in text, or None when it is not one value."""
+    try:
+        return value_key(loads_strict(text, decimal.Decimal))
+    except (ValueError, RecursionError):
+        return None
+
+
 def compact(value) -> str:
     """Compact JSON text of a parsed value, non-ASCII kept."""
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))

@@ -7,6 +7,7 @@ grouping, joining) happens in Spark afterwards.
 
 from __future__ import annotations
 
+import decimal
 import functools
 import sys
 
@@ -94,6 +95,11 @@ def canonical_json(c: Column) -> Column:
     return _string_udf("canonical_text")(c)
 
 
+def json_value_key(c: Column) -> Column:
+    """Text that equal JSON values share, numbers compared exactly; null when not exactly one value."""
+    return _string_udf("value_key_text")(c)
+
+
 ENTRY_TYPE = "array<struct<key:string,kind:string,fine:string,text:string,canon:string>>"
 
 
@@ -116,6 +122,7 @@ def _entries(with_canon: bool, with_text: bool = True):
             if not isinstance(doc, dict):
                 out.append(None)
                 continue
+            exact = codec.loads_strict(text, decimal.Decimal) if with_canon else doc
             out.append(
                 [
                     {
@@ -123,7 +130,7 @@ def _entries(with_canon: bool, with_text: bool = True):
                         "kind": codec.kind_of(v),
                         "fine": codec.fine_kind(v),
                         "text": codec.value_as_text(v) if with_text else None,
-                        "canon": codec.canonical(v) if with_canon else None,
+                        "canon": codec.value_key(exact[k]) if with_canon else None,
                     }
                     for k, v in doc.items()
                 ]
@@ -147,7 +154,7 @@ def object_entries(text: Column, canon: bool = False, values: bool = True) -> Co
     Each entry has key, kind (object, array, string, number, boolean, null),
     fine (numbers split into integer and fraction by spelling), text (a
     string as is, other values as compact JSON) and, with ``canon=True``, the
-    value's RFC 8785 canonical text. With ``values=False`` only keys and
+    value's comparison text, equal for equal values. With ``values=False`` only keys and
     kinds are returned, which keeps large values in the JVM. Null when the
     text is not one JSON object.
     """

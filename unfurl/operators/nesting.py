@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from unfurl.functions import udfs
 from unfurl.operators.payload import DECODED, check_payload_column, replace_in_place, with_decoded
+from unfurl.sources.lines import BLANK
 
 CORRUPT = "__corrupt"
 ARRAY_ELEMENT = "[]"
@@ -141,6 +142,22 @@ def case_unique(dtype: T.DataType) -> T.DataType:
     return T.StructType(fields)
 
 
+def record_type(lines: DataFrame, line: str = "line") -> tuple[T.StructType, bool]:
+    """Merged type of all lines that are exactly one JSON object, and whether other non-blank lines exist.
+
+    One pass and one parse per line: the schema leaves of a line also tell
+    whether it is one JSON object (its root leaf is an object).
+    """
+    text = F.col(line)
+    found = lines.where(~text.rlike(BLANK)).select(udfs.type_leaves(F.when(F.is_valid_utf8(text), text)).alias("ls"))
+    is_object = F.coalesce(F.exists("ls", lambda l: (F.size(l["path"]) == 0) & (l["kind"] == "object")), F.lit(False))
+    bad = F.array(F.struct(F.array().cast("array<string>").alias("path"), F.lit("bad").alias("kind")))
+    leaves = found.select(F.explode(F.when(is_object, F.col("ls")).otherwise(bad)).alias("l")).distinct().collect()
+    pairs = [(r["l"]["path"], r["l"]["kind"]) for r in leaves]
+    dtype = merge_type_leaves([(p, k) for p, k in pairs if k != "bad"], merge_case=False)
+    return dtype if isinstance(dtype, T.StructType) else T.StructType([]), any(k == "bad" for _, k in pairs)
+
+
 def parse_json(text: Column, dtype: T.DataType) -> Column:
     """Struct ``value, bad``: text parsed as ``dtype``, and whether it failed to fit.
 

@@ -42,8 +42,8 @@ def changed_keys(df: DataFrame, key: str = "env_id", payload: str = "gzip") -> D
 
     Versions are the distinct rows of a key, ordered by received_at, then
     src_file, then the payload (null lowest). changed_keys compares the
-    values of each top-level key as JSON values (canonical form, so key order,
-    spacing and number spelling do not matter); it is null unless both
+    values of each top-level key as JSON values (key order, spacing and
+    number spelling do not matter); it is null unless both
     documents are usable JSON objects.
     """
     # Copies are removed first, hashed on every column with a map-side partial

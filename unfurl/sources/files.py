@@ -9,8 +9,11 @@ that the plan does not read from the folder it is about to replace.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unfurl import session
+from unfurl.operators import nesting
+from unfurl.sources.lines import line_class
 
 # Per-write options: no _SUCCESS marker, no Parquet summary files.
 NO_MARKERS = {
@@ -33,17 +36,25 @@ class UnsafeOutputPath(ValueError):
 def scan_json_dir(spark: SparkSession, path: str, schema=None, mode: str = "PERMISSIVE", **options) -> DataFrame:
     """Read every JSON-lines file in a folder as one table.
 
-    Without a schema, Spark infers one from all lines (fields sorted by name,
-    integers bigint, fractions double, other conflicts string) and adds
-    ``_corrupt_record`` for lines that are not JSON objects. With a schema no
-    inference pass runs. ``mode="FAILFAST"`` fails on the first malformed line.
+    Without a schema, all lines together give one (fields sorted by name,
+    integers bigint, fractions double, other conflicts string). A line that is
+    not exactly one JSON object then has null fields and stands in
+    ``_corrupt_record``, a column that exists only when there is such a line.
+    With a schema no inference pass runs and Spark's own JSON reader decides
+    what it accepts. ``mode="FAILFAST"`` fails on the first malformed line.
     """
-    reader = spark.read.options(mode=mode, **JSON_TIME_OPTIONS, **options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("samplingRatio", 1.0)
-    return reader.json(path)
+    if schema is not None or mode.upper() != "PERMISSIVE":
+        reader = spark.read.options(mode=mode, **JSON_TIME_OPTIONS, **options)
+        return (reader.option("samplingRatio", 1.0) if schema is None else reader.schema(schema)).json(path)
+    lines = spark.read.options(**options).text(path).select(F.col("value").alias("line")).where("line <> ''")
+    dtype, any_bad = nesting.record_type(lines)
+    good = line_class(F.col("line")) == "record"
+    rows = lines.withColumn("good", good).select(
+        F.when(~F.col("good"), F.col("line")).alias("_corrupt_record"),
+        nesting.parse_json(F.when(F.col("good"), F.col("line")), dtype)["value"].alias("r"),
+    )
+    fields = [F.col(f"r.`{f.name}`").alias(f.name) for f in nesting.case_unique(dtype).fields]
+    return rows.select(*["_corrupt_record"] * any_bad, *fields)
 
 
 def check_output_path(df: DataFrame, path: str) -> None:
