@@ -20,30 +20,26 @@ from unfurl.session import checkpoint_root
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(name, component): the least node name reachable from each node.
 
-    ``nodes`` has one column ``name``; ``edges`` has ``src`` and ``dst``. Labels
-    only ever fall and are finitely many, so the rounds end when none changes.
+    ``nodes`` has one column ``name`` and holds both ends of every edge;
+    ``edges`` has ``src`` and ``dst``. Labels only ever fall and are finitely
+    many, so the rounds end when none changes.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = both.distinct().checkpoint()
-    labels = nodes.select("name", F.col("name").alias("component")).distinct().checkpoint()
+    checkpoint_root(nodes.sparkSession)
+    both = edges.select("src", "dst").union(edges.select("dst", "src"))
+    adjacent = both.where("src <> dst").distinct().checkpoint()
+    # Every node is its own label at first, so the least neighbour needs no join yet.
+    own = nodes.select("name", F.col("name").alias("component"))
+    labels = own.union(adjacent.select("dst", "src")).groupBy("name").agg(F.min("component").alias("component")).checkpoint()
     while True:
-        neighbour_min = adj.join(labels.withColumnRenamed("name", "src"), "src").groupBy(
-            F.col("dst").alias("name")
-        ).agg(F.min("component").alias("m"))
-        stepped = labels.join(neighbour_min, "name", "left").select(
-            "name", F.least("component", F.coalesce("m", "component")).alias("component")
+        heard = adjacent.join(labels, F.col("src") == F.col("name")).select(
+            F.col("dst").alias("name"), "component", F.lit(None).cast(labels.schema["component"].dataType).alias("old")
         )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("name").alias("c"), F.col("component").alias("cc")).alias("b"),
-            F.col("a.component") == F.col("b.c"),
-            "left",
-        ).select("name", F.least("component", F.coalesce("cc", "component")).alias("component"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("component", "old"), "name").where(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        stepped = heard.union(labels.withColumn("old", F.col("component"))).groupBy("name").agg(
+            F.min("component").alias("component"), F.max("old").alias("old")
+        )
+        jumped = stepped.join(
+            stepped.select(F.col("name").alias("via"), F.col("component").alias("further")), F.col("component") == F.col("via")
+        ).select("name", F.least("component", "further").alias("component"), "old").checkpoint()
+        labels = jumped.select("name", "component")
+        if jumped.where("component <> old").isEmpty():
             return labels
