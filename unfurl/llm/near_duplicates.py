@@ -121,8 +121,9 @@ def _likely_linked(a: str, b: str) -> Column:
 
 def _components(links: DataFrame, name: str) -> DataFrame:
     """(id, ``name``): the smallest id that links reach, for ids that have a link."""
-    nodes = links.select(F.explode(F.array("src", "dst")).alias("name")).distinct()
-    return connected_components(nodes, links).withColumnsRenamed({"name": "id", "component": name})
+    edges = links.toDF("src", "dst")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("name"))
+    return connected_components(nodes, edges).withColumnsRenamed({"name": "id", "component": name})
 
 
 def _pairs_across(holders: DataFrame, groups: str, within: str | None = None) -> DataFrame:
@@ -187,9 +188,11 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     members = shingle_sets_of(rows, pairs)
     links = exact_links(pairs, members).checkpoint()
     # A suggested group that exact links do not hold together is compared across its parts.
-    holders = holders.join(_components(links, "linked"), "id", "left").withColumn("linked", F.coalesce("linked", "id"))
+    linked = _components(links, "linked")
+    holders = holders.join(linked, "id", "left").withColumn("linked", F.coalesce("linked", "id"))
     missed = _pairs_across(holders, "linked", within="suggested").join(pairs, ["src", "dst"], "left_anti")
-    found = _components(links.union(exact_links(missed, members)), "component").withColumnRenamed("id", "rep")
+    # A group that is linked already counts as a star around its label, which settles in fewer rounds.
+    found = _components(linked.union(exact_links(missed, members).checkpoint()), "component").withColumnRenamed("id", "rep")
     return (
         sets.select("id", "n", "same").join(copies, "same", "left").join(found, "rep", "left")
         .select(F.col("id").alias(id), F.col("n").alias("n_shingles"),
