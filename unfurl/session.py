@@ -34,6 +34,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/unfurl/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Remove what the caller itself wrote to a new ``scratch_path``."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
