@@ -37,9 +37,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         stepped = heard.union(labels.withColumn("old", F.col("component"))).groupBy("name").agg(
             F.min("component").alias("component"), F.max("old").alias("old")
         )
-        jumped = stepped.join(
-            stepped.select(F.col("name").alias("via"), F.col("component").alias("further")), F.col("component") == F.col("via")
-        ).select("name", F.least("component", "further").alias("component"), "old").checkpoint()
+        # A label is never above its old value; reading both here lets the two sides share their shuffles.
+        further = stepped.select(F.col("name").alias("via"), F.least("component", "old").alias("further"))
+        jumped = stepped.join(further, F.col("component") == F.col("via")).select(
+            "name", F.least("component", "further").alias("component"), "old"
+        ).checkpoint()
         labels = jumped.select("name", "component")
         if jumped.where("component <> old").isEmpty():
             return labels
