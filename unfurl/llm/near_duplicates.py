@@ -126,11 +126,11 @@ def _components(links: DataFrame, name: str) -> DataFrame:
     return connected_components(nodes, edges).withColumnsRenamed({"name": "id", "component": name})
 
 
-def _pairs_across(holders: DataFrame, groups: str, within: str | None = None) -> DataFrame:
+def _pairs_across(holders: DataFrame, sketches: DataFrame, groups: str, within: str | None = None) -> DataFrame:
     """Pairs that share a signature, may link, and lie in different groups (of one larger group)."""
     same = ["key"] if within is None else ["key", within]
     mixed = holders.groupBy(*same).agg(F.min(groups).alias("g0"), F.max(groups).alias("g1")).where("g0 < g1")
-    apart = holders.join(mixed.select(*same), same, "left_semi")
+    apart = holders.join(mixed.select(*same), same, "left_semi").join(sketches, ["id", "band"])
     a, b = apart.alias("a"), apart.alias("b")
     on = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in same]
     # Two sets for which this is the lower band also meet in the band above.
@@ -170,12 +170,13 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     keys = sketches.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     sketches = sketches.drop("keys")
-    found = keys.join(shared.select("key", "lead"), "key").withColumn("band", F.col("key").bitwiseAND(31).cast("int"))
-    holders = found.join(sketches, ["id", "band"]).checkpoint()
+    # Sketches stay in their own table; a copy for every signature would take four times the room.
+    band = F.col("key").bitwiseAND(31).cast("int").alias("band")
+    holders = keys.join(shared.select("key", "lead"), "key").select("id", "key", "lead", band).checkpoint()
 
     # First each set is compared with the leading one of each signature it shares.
     near_lead = (
-        holders.where("id <> lead").dropDuplicates(["id", "lead", "band"]).alias("a")
+        holders.where("id <> lead").select("id", "lead", "band").distinct().join(sketches, ["id", "band"]).alias("a")
         .join(sketches.alias("b"), (F.col("a.lead") == F.col("b.id")) & (F.col("a.band") == F.col("b.band")))
         .where(_linkable("a", "b"))
         .select(F.col("a.lead").alias("src"), F.col("a.id").alias("dst"), _likely_linked("a", "b").alias("likely"))
@@ -184,13 +185,13 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     # Then sets are compared with each other only across the groups that these pairs suggest.
     suggested = _components(near_lead.where("likely").select("src", "dst"), "suggested")
     holders = holders.join(suggested, "id", "left").withColumn("suggested", F.coalesce("suggested", "id"))
-    pairs = near_lead.select("src", "dst").union(_pairs_across(holders, "suggested")).distinct().checkpoint()
+    pairs = near_lead.select("src", "dst").union(_pairs_across(holders, sketches, "suggested")).distinct().checkpoint()
     members = shingle_sets_of(rows, pairs)
     links = exact_links(pairs, members).checkpoint()
     # A suggested group that exact links do not hold together is compared across its parts.
     linked = _components(links, "linked")
     holders = holders.join(linked, "id", "left").withColumn("linked", F.coalesce("linked", "id"))
-    missed = _pairs_across(holders, "linked", within="suggested").join(pairs, ["src", "dst"], "left_anti")
+    missed = _pairs_across(holders, sketches, "linked", within="suggested").join(pairs, ["src", "dst"], "left_anti")
     # A group that is linked already counts as a star around its label, which settles in fewer rounds.
     found = _components(linked.union(exact_links(missed, members).checkpoint()), "component").withColumnRenamed("id", "rep")
     return (
