@@ -31,6 +31,21 @@ def test_mix_of_odd_rows(odd_documents):
     assert plan_mix(odd_documents.limit(0)).count() == 0
 
 
+def test_mix_fills_sources_with_one_very_long_document(spark):
+    # Made-up texts: six sources of 1,000 documents of 3 to 9 words, each with one long document.
+    number = F.col("id") % 1001
+    words = F.when(number == 1000, 2000).otherwise(3 + number % 7).cast("int")
+    table = spark.range(6006).select(
+        F.col("id").alias("doc_id"), F.floor(F.col("id") / 1001).cast("string").alias("source"), F.repeat(F.lit("word "), words).alias("text")
+    )
+    rows = plan_mix(table).select("source", "size", "source_size", "target", "taken").toPandas()
+    for _, found in rows.groupby("source"):
+        passes = found.target.iloc[0] // found.source_size.iloc[0]
+        left = found.target.iloc[0] - found.taken.sum()
+        out = found[found.taken <= passes * found["size"]]
+        assert 0 <= left < out["size"].min()
+
+
 def test_quotas_are_dealt_exactly(spark):
     quotas = spark.createDataFrame([(0, 100), (1, 7), (2, 0)], "rank int, copies long")
     ends = {r["rank"]: r.ends for r in deal_quotas(quotas, levels=2).collect()}

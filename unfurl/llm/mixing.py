@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from unfurl.session import checkpoint_root
 from unfurl.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -24,12 +25,21 @@ MOST_PASSES = 3
 BLOCK_DOCUMENTS = 64
 MOST_BLOCKS = 250_000
 SHARD_LEVELS = 4
+#: Groups of blocks that look for a source's shortest documents side by side.
+SPARE_GROUPS = 512
+#: A table of at most this many sources goes to every task, so no task has to hold a whole source.
+FEW_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def beside(sources: DataFrame) -> DataFrame:
+    """A checkpointed table with a row per source, ready to be joined to documents or blocks."""
+    return F.broadcast(sources) if sources.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES else sources
+
+
 def source_targets(sized: DataFrame) -> DataFrame:
     """Per source: its size, its target, and the number of blocks it is cut into.
 
@@ -84,12 +94,60 @@ def deal_quotas(quotas: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
     return dealt.withColumn("end", ends).groupBy("rank").agg(F.sort_array(F.collect_list("end")).alias("ends"))
 
 
+def last_pass(placed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(rank, block, whole, fitting): the blocks that fill each source's ``room``, until no document left out fits.
+
+    ``placed`` has ``rank``, ``block``, ``key`` and ``size`` per document, and
+    ``blocks`` has ``rank``, ``block``, ``words`` and ``room``. Blocks are taken
+    in turn, passing over those that exceed what is left. The smallest block
+    passed over then gives single documents, and the source's shortest
+    documents fill the rest; ``fitting`` has the keys of these.
+    """
+    # Blocks are taken and passed over in runs, so the blocks where a new run starts tell all of them.
+    runs = (
+        blocks.where("words > 0").groupBy("rank", "room").agg(F.sort_array(F.collect_list(F.struct("block", "words"))).alias("b"))
+        .select("rank", F.expr("""
+            aggregate(b, named_struct('left', room, 'taking', true, 'turns', cast(array() as array<bigint>)), (a, x) -> named_struct(
+              'left', if(x.words <= a.left, a.left - x.words, a.left), 'taking', x.words <= a.left,
+              'turns', if((x.words <= a.left) = a.taking, a.turns, array_append(a.turns, x.block))))""").alias("run"))
+        .select("rank", "run.left", "run.turns").checkpoint()
+    )
+    taken = F.expr("size(filter(turns, t -> t <= block)) % 2 = 0")
+    judged = blocks.where("words > 0").select("rank", "block", "words").join(beside(runs), "rank").withColumn("whole", taken)
+    edge = (
+        judged.where(~F.col("whole") & (F.col("left") >= 1)).groupBy("rank", "left", "turns")
+        .agg(F.min(F.struct("words", "block"))["block"].alias("edge")).checkpoint()
+    )
+    edged = (
+        placed.where("size > 0").select("rank", "block", "key", "size").join(beside(edge), "rank").where("block = edge")
+        .groupBy("rank", "left", "turns", "edge", "key").agg(F.sum("size").alias("size"))
+        .groupBy("rank", "left", "turns", "edge").agg(F.sort_array(F.collect_list(F.struct("key", "size"))).alias("d"))
+        .select("rank", "turns", "edge", F.expr("""
+            aggregate(d, named_struct('left', left, 'keys', cast(array() as array<bigint>)), (a, x) ->
+              if(x.size <= a.left, named_struct('left', a.left - x.size, 'keys', array_append(a.keys, x.key)), a))""").alias("fit"))
+        .select("rank", "turns", "edge", F.col("fit.left").alias("left"), F.col("fit.keys").alias("keys")).checkpoint()
+    )
+    spare = (
+        placed.where("size > 0").select("rank", "block", "key", "size").join(beside(edged.drop("keys")), "rank")
+        .where((F.col("size") <= F.col("left")) & (F.col("block") != F.col("edge")) & ~taken)
+        .groupBy("rank", "left", "block", "key").agg(F.sum("size").alias("size"))
+    )
+    # What is among a source's shortest documents is also among the shortest of its group.
+    for group in (["rank", F.pmod("block", F.lit(SPARE_GROUPS))], ["rank"]):
+        shortest = W.partitionBy(*group).orderBy("size", "key").rowsBetween(W.unboundedPreceding, 0)
+        spare = spare.withColumn("sum", F.sum("size").over(shortest)).where("sum <= left")
+    picked = edged.select("rank", F.col("edge").alias("block"), F.explode("keys").alias("key")).union(spare.select("rank", "block", "key"))
+    fitting = picked.groupBy("rank", "block").agg(F.collect_list("key").alias("fitting"))
+    return judged.select("rank", "block", "whole").join(fitting, ["rank", "block"], "left")
+
+
 def plan_mix(df: DataFrame, text: str = "text", source: str = "source", id: str = "doc_id") -> DataFrame:
     """Add to each row what the mix takes of it.
 
     ``size`` is the text's number of words, ``source_size`` and ``target`` are
     its source's, ``taken`` the words taken with repeats, and ``shards`` the
-    output shard of each copy. These replace columns of the same names. A null
+    output shard of each copy. No document that could be taken once more fits in
+    what is left of its source's target. These replace columns of the same names. A null
     text has no words, and a text without words is not taken; a null source is a source of its own. Rows that share an
     id share their fate. An empty table stays empty. Reruns on equal rows agree.
     """
@@ -99,43 +157,34 @@ def plan_mix(df: DataFrame, text: str = "text", source: str = "source", id: str
         *[F.col(f"`{c}`") for c in kept], word_count(F.col(f"`{text}`")).alias("__size"),
         F.col(f"`{source}`").alias("__source"), F.xxhash64(F.lit("mix"), F.col(f"`{id}`")).alias("__key"),
     )
-    sized = docs.select(F.col("__source").alias("source"), F.col("__size").alias("size"), F.col("__key").alias("key"))
-    targets = source_targets(sized)
+    # The texts are read once for the plan and once for the result. Checkpoints keep the small
+    # tables that several steps use from being worked out again in each.
+    checkpoint_root(df.sparkSession)
+    sized = docs.select(F.col("__source").alias("source"), F.col("__size").alias("size"), F.col("__key").alias("key")).checkpoint()
+    targets = beside(source_targets(sized).checkpoint())
     in_block = F.pmod(F.col("key"), F.col("n_blocks"))
     placed = sized.withColumnRenamed("source", "s").join(targets, F.col("s").eqNullSafe(F.col("source"))).withColumn("block", in_block)
 
-    # Whole passes take every block; the last pass takes blocks until its share is full, and
-    # documents of the block that would exceed it as long as they fit.
+    # Whole passes take every block; the last pass fills the room they leave.
     per_source = W.partitionBy("rank")
-    blocks = placed.groupBy("rank", "block", "source_size", "target").agg(F.sum("size").alias("words"))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    blocks = blocks.withColumn("passes", passes).withColumn(
-        "left", F.col("target") - F.col("passes") * F.col("source_size")
-        - F.sum("words").over(per_source.orderBy("block")) + F.col("words"),
-    )
-    whole, cut = F.col("words") <= F.col("left"), (F.col("left") >= 1) & (F.col("words") > F.col("left"))
-    blocks = blocks.withColumn("whole", whole & (F.col("words") > 0)).withColumn("cut", cut)
-    edge = blocks.where("cut").select("rank", "block", "left")
-    fitting = (
-        placed.select("rank", "block", "key", "size").join(edge, ["rank", "block"])
-        .groupBy("rank", "block", "left", "key").agg(F.sum("size").alias("size"))
-        .groupBy("rank", "block", "left").agg(F.sort_array(F.collect_list(F.struct("key", "size"))).alias("d"))
-        .select("rank", "block", F.expr("""
-            aggregate(d, named_struct('left', left, 'keys', cast(array() as array<bigint>)), (a, x) ->
-              if(x.size <= a.left, named_struct('left', a.left - x.size, 'keys', array_append(a.keys, x.key)), a)).keys""").alias("fitting"))
-    )
-    copies = F.col("passes") + (F.col("whole") | F.col("cut")).cast("long")
+    blocks = placed.groupBy("rank", "block", "source_size", "target").agg(F.sum("size").alias("words")).withColumn("passes", passes)
+    blocks = blocks.withColumn("room", F.col("target") - F.col("passes") * F.col("source_size")).checkpoint()
+    last = last_pass(placed, blocks)
+    blocks = blocks.join(last, ["rank", "block"], "left").withColumn("whole", F.coalesce("whole", F.lit(False)))
+    blocks = blocks.withColumn("last", F.col("whole") | F.col("fitting").isNotNull()).checkpoint()
+    copies = F.col("passes") + F.col("last").cast("long")
     quotas = blocks.groupBy("rank").agg(F.sum(copies).alias("copies"))
     dealt = (
-        blocks.select("rank", "block", F.explode(F.expr("slice(array(0, 1, 2, 3), 1, cast(passes + int(whole or cut) as int))")).alias("copy"))
+        blocks.select("rank", "block", F.explode(F.expr("slice(array(0, 1, 2, 3), 1, cast(passes + int(last) as int))")).alias("copy"))
         .withColumn("at", F.row_number().over(per_source.orderBy(F.xxhash64("block", "copy"), "block", "copy")) - 1)
         .join(deal_quotas(quotas), "rank")
         .withColumn("shard", F.expr("size(filter(ends, e -> e <= at))"))
         .groupBy("rank", "block").agg(F.transform(F.sort_array(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("shards"))
     )
-    plan = blocks.select("rank", "block", "passes", "cut").join(dealt, ["rank", "block"], "left").join(fitting, ["rank", "block"], "left")
+    plan = blocks.select("rank", "block", "passes", "whole", "fitting").join(dealt, ["rank", "block"], "left")
 
-    fits = ~F.col("cut") | F.coalesce(F.array_contains("fitting", F.col("__key")), F.lit(False))
+    fits = F.col("whole") | F.coalesce(F.array_contains("fitting", F.col("__key")), F.lit(False))
     shards = F.coalesce(F.when(fits, F.col("shards")).otherwise(F.slice("shards", F.lit(1), F.col("passes").cast("int"))), F.array().cast("array<int>"))
     return (
         docs.join(targets.withColumnRenamed("source", "__s"), F.col("__source").eqNullSafe(F.col("__s")))
