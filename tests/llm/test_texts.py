@@ -10,7 +10,7 @@ from unfurl.llm.bpe import load_vocabulary, merge_word
 from unfurl.llm.encoding import SHORT_WORD, decode, encode, merged_ids
 from unfurl.llm.language_id import document_languages, learn, with_language
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
-from unfurl.llm.licences import KNOWN, scan_licences
+from unfurl.llm.licences import KNOWN, known_licences, scan_licences
 from unfurl.llm.line_dedup import BLANKS, dedupe_lines, deduped_document_lines
 from unfurl.llm.near_duplicates import document_near_duplicates, near_duplicates
 from unfurl.llm.token_counts import with_token_counts
@@ -119,3 +119,23 @@ def test_licence_texts_in_other_spelling(spark, odd_documents):
     found = {r.doc_id: (r.licence, r.notices) for r in scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: ("MIT", []), 2: (None, []), 3: (None, ["Apache-2.0"]), 4: (None, [])}
     assert scan_licences(odd_documents).where("licence is not null").count() == 0
+
+
+def test_whole_licences_under_usual_titles(spark):
+    texts = {r.licence: r.text for r in known_licences(spark).collect() if len(r.text) > 500}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    mit, bsd, apache = texts["MIT"].split("\n", 1)[1], texts["BSD-3-Clause"], texts["Apache-2.0"]
+    # Made-up copyright lines.
+    owner = "\n\nCopyright (c) 2001 A. Nobody\n\n"
+    rows = list(texts.items()) + [
+        ("MIT", mit), ("MIT", "The MIT License (MIT)" + owner + mit), ("MIT", "MIT License" + owner + mit),
+        ("BSD-3-Clause", "BSD 3-Clause License" + owner + bsd), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2001 A. Nobody")),
+        ("Apache-2.0", apache[:apache.index("APPENDIX")]), ("Apache-2.0", apache[:apache.index("END OF TERMS")]),
+        (None, apache + "\nand more"), (None, "MIT License\n\nSome prose."),
+    ]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in scan_licences(table).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+    own = spark.createDataFrame([("Own", "Own License\nDo as you like.\nTell nobody.")], "licence string, text string")
+    one = spark.createDataFrame([(1, "do as you like; tell nobody"), (2, mit)], "doc_id long, text string")
+    assert {r.doc_id: r.licence for r in scan_licences(one, known=own).collect()} == {1: "Own", 2: None}

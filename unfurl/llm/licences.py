@@ -1,7 +1,7 @@
 """Licence scans: whole texts looked up by the digest of their canonical form.
 
-Texts that differ only in case, punctuation, white space, copyright lines or
-equivalent spellings have the same canonical form, so one hash join against
+Texts that differ only in case, punctuation, white space, title, copyright lines
+or equivalent spellings have the same canonical form, so one hash join against
 the digests of known licences finds them. A document is looked up whole, and so
 is each of its lines, because licence notices often stand as one line in a
 longer text.
@@ -10,6 +10,7 @@ longer text.
 from __future__ import annotations
 
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
 OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
 DAMAGE."""
 
-#: Known licence texts and notices by SPDX identifier.
+#: Short licence texts and notices by SPDX identifier; the longer texts are files in ``licence_texts``.
 KNOWN = [
     ("MIT", """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -85,37 +86,55 @@ SPELLINGS = [
     ("https://", "http://"), ("merchantibility", "merchantability"), ("&", "and"),
 ]
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©).*(\d{4}|\(c\)|©).*$|^\W*all rights reserved\W*$"
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©).*(\d{4}|\(c\)|©|[\[{<]y).*$|^\W*all rights reserved\W*$"
+#: First lines that only name the licence, its version and its address. A text of one line has no title.
+_TITLE = (
+    r"\A\W*(?:creative commons legal code\s+)?(?:cc0 1\.0 universal|[^\n]{0,60}\blicense\b"
+    r"(?:\W*(?:\([^()\n]*\)|version\b[^\n]{0,30}))?)[^\p{L}\n]*\n\W*(?:http://\S*\s+)?(?=\w)"
+)
+#: What follows this line only tells how to apply the licence, and is often left out.
+_TERMS_END = "end of terms and conditions"
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, one spelling, no copyright lines, and words parted by one space."""
+    """Lower case, one spelling, no title or copyright lines, and words parted by one space."""
     plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
     plain = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, _TITLE, ""), r"[^\p{L}\p{N}]+", " "))
 
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """(digest, licence) of every known text; as many rows as the list above."""
-    texts = spark.createDataFrame(KNOWN, "licence string, known string")
-    return texts.select(F.sha2(canonical(F.col("known")), 256).alias("digest"), "licence").dropDuplicates(["digest"])
+def known_licences(spark: SparkSession) -> DataFrame:
+    """(licence, text) of the common licences and their notices."""
+    files = sorted(resources.files("unfurl.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+    return spark.createDataFrame(KNOWN + texts, "licence string, text string")
 
 
-def scan_licences(df: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
+def known_digests(known: DataFrame) -> DataFrame:
+    """(digest, licence) of every known text, with and without what follows its terms."""
+    whole = known.select("licence", canonical(F.col("text")).alias("t"))
+    terms = F.substring_index("t", _TERMS_END, 1)
+    forms = whole.select("licence", F.explode(F.array("t", F.trim(terms), F.when(terms != F.col("t"), F.concat(terms, F.lit(_TERMS_END))))).alias("t"))
+    return forms.where("t <> ''").groupBy(F.sha2("t", 256).alias("digest")).agg(F.min("licence").alias("licence"))
+
+
+def scan_licences(df: DataFrame, text: str = "text", id: str = "doc_id", known: DataFrame | None = None) -> DataFrame:
     """(id, licence, notices) per distinct id.
 
     ``licence`` names the licence whose text the whole document is, or is null.
     ``notices`` lists, sorted and without repeats, the licences that single lines
-    state. Null, empty and wordless texts match nothing. Rows that share an id
+    state. ``known`` has the ``licence`` and ``text`` of the texts to find; without
+    it, these are the common licences and notices. Null, empty and wordless texts match nothing. Rows that share an id
     give one result together, a null id included. An empty table gives an empty
     result.
     """
+    known = known_licences(df.sparkSession) if known is None else known
     rows = df.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("t"))
     lines = F.split("t", "\n")
     # The whole text comes first, then its lines; a text of one line is both.
     units = rows.select("id", F.posexplode(F.concat(F.array("t"), lines)).alias("at", "unit"))
     digests = units.select("id", (F.col("at") == 0).alias("whole"), F.sha2(canonical(F.col("unit")), 256).alias("digest"))
-    found = digests.join(F.broadcast(known_digests(df.sparkSession)), "digest", "left")
+    found = digests.join(F.broadcast(known_digests(known)), "digest", "left")
     return found.groupBy("id").agg(
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices"),
