@@ -34,8 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's share of the corpus, repeating documents of wanted sources."""
-    return mixing.mixed_documents(docs).select(docs.columns)
+    """Take each source's share of the corpus, repeating documents of wanted sources.
+
+    The files hold shard after shard, each shuffled.
+    """
+    order = ["shard", "position"]
+    return mixing.mixed_documents(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
