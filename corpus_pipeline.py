@@ -17,8 +17,14 @@ from unfurl.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label every document with the language of its text; documents without one go."""
-    found = language_id.with_language(docs, language_id.learn(docs))
+    """Label every document with the language of its text; texts without a letter go.
+
+    When no document has a language to learn from, the others keep theirs unset.
+    """
+    model = language_id.learn(docs)
+    if not model["names"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.with_language(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import mix_sources
+from corpus_pipeline import identify_language, mix_sources
 from unfurl.llm.mixing import mixed_documents
 
 
@@ -12,3 +12,8 @@ def test_mixed_corpus_is_ordered_by_shard_and_shuffled(spark):
     found = mix_sources(spark, docs, "").select("doc_id").collect()
     assert found == expected
     assert found != sorted(found)
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 ?!", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, identify_language(spark, docs, "").collect())) == [(1, "some text", None), (4, "日本", None)]
