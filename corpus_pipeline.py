@@ -34,9 +34,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows with equal id and text become one row; a null id equals another. Rows
+    that share an id but not the text all stay, as do null ids with other texts.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    return kept.groupBy("doc_id", "text").agg(F.min(others).alias("others")).select("doc_id", "text", "others.*").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

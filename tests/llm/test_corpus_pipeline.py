@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import identify_language, mix_sources
+from corpus_pipeline import drop_near_duplicates, identify_language, mix_sources
 from unfurl.llm.mixing import mixed_documents
 
 
@@ -17,3 +17,10 @@ def test_mixed_corpus_is_ordered_by_shard_and_shuffled(spark):
 def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 ?!", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
     assert sorted(map(tuple, identify_language(spark, docs, "").collect())) == [(1, "some text", None), (4, "日本", None)]
+
+
+def test_repeated_rows_become_one(spark):
+    rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (1, "other words", "x"), (2, "A b c d e f", "y"), (None, "k", "x"), (None, "k", "x"), (None, "m", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = sorted(map(tuple, drop_near_duplicates(spark, docs, "").collect()), key=str)
+    assert found == [(1, "a b c d e f", "x"), (1, "other words", "x"), (None, "k", "x"), (None, "m", "x")]
