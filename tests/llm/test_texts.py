@@ -4,10 +4,11 @@ import hashlib
 import re
 
 import pytest
+from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 from unfurl.llm.bpe import load_vocabulary, merge_word
-from unfurl.llm.encoding import SHORT_WORD, decode, encode, merged_ids
+from unfurl.llm.encoding import SHORT_WORD, build_lexicon, decode, encode, merged_ids
 from unfurl.llm.language_id import document_languages, learn, with_language
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.llm.licences import KNOWN, known_licences, scan_licences
@@ -42,6 +43,12 @@ def test_lexicon_finds_exactly_its_words(tmp_path):
     assert [lexicon.get(w) for w in (b"", b"ta", b"tapse", b"x")] == [None] * 4
 
 
+def test_lexicon_counts_the_words_of_all_documents(spark, vocabulary):
+    texts = [("first " * 250_000,), ("later " * 1000,)]
+    name = build_lexicon(spark.createDataFrame(texts, "text string").coalesce(1), load_vocabulary(vocabulary))
+    assert Lexicon(SparkFiles.get(name)).get(b" later") is not None
+
+
 def expected_lines(rows):
     key = lambda line: line.strip(BLANKS).translate(A_TO_Z)
     owner, last = {}, {}

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections import Counter
 
 import pyarrow as pa
 import regex
@@ -25,8 +24,7 @@ from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.session import scratch_path, write_bytes
 from unfurl.sources.tables import read_table
 
-#: The word list comes from this many words in running text; it affects speed, never the ids.
-LEXICON_SAMPLE = 200_000
+#: So many of the most frequent words are looked up; this affects speed, never the ids.
 LEXICON_WORDS = 50_000
 
 #: Up to this many bytes, looking through all pairs for the next merge beats keeping a heap.
@@ -52,16 +50,16 @@ def merged_ids(word: bytes, vocab: Vocabulary) -> list[int]:
 
 
 def build_lexicon(df: DataFrame, vocab: Vocabulary, text: str = "text") -> str:
-    """Compile the most frequent words of a bounded sample; returns the file's name for tasks.
+    """Compile the most frequent words of all texts; returns the file's name for tasks.
 
-    Spark reads only as many partitions as the sample needs. The file is written
-    to the session's shared folder and Spark copies it to every executor.
+    The file is written to the session's shared folder and Spark copies it to
+    every executor.
     """
     spark = df.sparkSession
     pieces = df.select(F.explode(F.split(F.col(f"`{text}`"), r"(?= \S)")).alias("w")).where(F.length("w").between(1, 32))
-    counts = Counter(row["w"] for row in pieces.limit(LEXICON_SAMPLE).collect())
+    frequent = pieces.groupBy("w").count().orderBy(F.desc("count"), "w").limit(LEXICON_WORDS).collect()
     find = regex.compile(WORD_PATTERN).findall
-    parts = {w.encode() for piece, _ in counts.most_common(LEXICON_WORDS) for w in find(piece)}
+    parts = {w.encode() for row in frequent for w in find(row["w"])}
     path = scratch_path(spark, "lexicon")
     write_bytes(spark, path, compile_lexicon({w: merged_ids(w, vocab) for w in parts}))
     spark.sparkContext.addFile(path)
