@@ -20,7 +20,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base % 2**64, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
@@ -38,7 +38,7 @@ def word_hashes(texts: list[bytes], tables: dict) -> tuple[np.ndarray, np.ndarra
         size = max(len(data), CHUNK_BYTES * 2)
         letters = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
         letters[_BLANK] = 0
-        tables.update(size=size, up=_powers(_STEP, size), down=_powers(pow(_STEP, -1, 2**64), size), letters=letters)
+        tables.update(size=size, up=powers(_STEP, size), down=powers(pow(_STEP, -1, 2**64), size), letters=letters)
     blank = _BLANK[data]
     begins = ~blank
     begins[1:] &= blank[:-1]
