@@ -148,3 +148,12 @@ class PieceMemo(dict):
 def worker_state() -> dict:
     """Values that a Python worker keeps between the tasks it runs."""
     return sys.modules.setdefault("_unfurl_worker_state", types.ModuleType("_unfurl_worker_state")).__dict__
+
+
+def worker_tables(key, build):
+    """What ``build`` returns, kept between the tasks of a Python worker until another key is asked for."""
+    state = worker_state()
+    if state.get("tables", (None, None))[0] != key:
+        state.pop("tables", None)
+        state["tables"] = key, build()
+    return state["tables"][1]
