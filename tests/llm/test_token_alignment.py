@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from unfurl.llm.bpe import load_vocabulary
 from unfurl.llm.merge_path import shared
-from unfurl.llm.token_alignment import align_tokens, document_alignments, piece_bytes, rate_links
+from unfurl.llm.token_alignment import align_tokens, document_alignments, piece_bytes, rate_links, summarize_alignment
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +32,10 @@ def expected(texts, vocabulary, pieces_path):
         spelled = [a_bytes[i] for i in a], [piece_bytes(pieces.id_to_piece(i)) for i in b]
         found = []
         if text and b"".join(spelled[0]) == b"".join(spelled[1]) == f" {text}".encode():
-            ends = [np.cumsum(list(map(len, s))).tolist() for s in spelled]
+            ends = [{int(end): k + 1 for k, end in enumerate(np.cumsum(list(map(len, s))))} for s in spelled]
             start = 0, 0
-            for end in sorted(set(ends[0]) & set(ends[1])):
-                stop = ends[0].index(end) + 1, ends[1].index(end) + 1
+            for end in sorted(ends[0].keys() & ends[1].keys()):
+                stop = ends[0][end], ends[1][end]
                 found.append((a[start[0] : stop[0]], b[start[1] : stop[1]]))
                 start = stop
         groups.append(found)
@@ -66,10 +66,14 @@ def test_alignment_matches_the_libraries(spark, odd_documents, vocabulary, piece
         " lead", "trail ", "a  b   c", "x\n  y", "tab\t z", "a\n \n b", " ", "  ", "\n", "it's we'll", "a ▁ b", "　 wide", "null\0 byte",
         "  x", "<s> </s> [INST]", "é é", "\U0001f600 12345 67", "ab\r\n  cd  \r\n", "=" * 500, " " * 3000, "<0x41> <unk>", "a \x1c b \x85 c",
     ]
-    df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, b_sizes int")
-    found = rate_links(align_tokens(df, vocabulary, pieces_path).drop("text")).orderBy("doc_id").collect()
-    assert [tuple(r)[1:] for r in found] == list(expected(texts, vocabulary, pieces_path))
-    assert rate_links(align_tokens(df.limit(0), vocabulary, pieces_path)).count() == 0
+    df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_a int")
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    found = rate_links(summarize_alignment(df, vocabulary, pieces_path)).orderBy("doc_id").select(*names).collect()
+    assert list(map(tuple, found)) == list(expected(texts, vocabulary, pieces_path))
+    for r, figures in zip(align_tokens(df, vocabulary, pieces_path).orderBy("doc_id").collect(), found):
+        assert (len(r.a), len(r.b), len(r.a_sizes), len(r.b_sizes)) == figures[:4]
+        assert (sum(r.a_sizes), sum(r.b_sizes)) == figures[:2]
+    assert rate_links(summarize_alignment(df.limit(0), vocabulary, pieces_path)).count() == 0
 
 
 def test_documents_match_the_libraries(spark, sf001, vocabulary, pieces_path):
