@@ -223,11 +223,13 @@ def remove_repeated_passages(
     texts.mapInArrow(_find_contexts(length, anchor), columns).write.parquet(path)
     places = spark.read.parquet(path)
 
-    # Most anchors occur once and need no further look.
-    shared = places.groupBy("anchor").agg(
+    # Most anchors occur once and need no further look. Stored apart, the others are shuffled
+    # anew for the join, which lets Spark split an anchor that many texts share.
+    path = scratch_path(spark, "shared")
+    places.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("mixed")
-    ).where("n > 1").select("anchor", "mixed")
-    places = places.join(shared, "anchor").checkpoint()
+    ).where("n > 1").select("anchor", "mixed").write.parquet(path)
+    places = places.join(spark.read.parquet(path), "anchor").checkpoint()
     distinct = places.groupBy("anchor", "content").agg(
         (F.count("*") > 1).alias("again"), F.first("mixed").alias("mixed"), F.min(F.struct("id", "row", "at", "size")).alias("e")
     ).checkpoint()
