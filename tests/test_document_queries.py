@@ -142,11 +142,7 @@ def infer_paths(values, prefix=""):
         for v in values:
             if isinstance(v, dict):
                 keys |= set(v)
-        lower = {}
-        for k in keys:
-            lower.setdefault(k.lower(), []).append(k)
-        for group in lower.values():
-            name = group[0].lower() if group[0].lower() in group else min(group)
+        for name in keys:
             sub = [v.get(name) for v in values if isinstance(v, dict)]
             path = f"{prefix}.{name}" if prefix else name
             rows[path] = merge_types(sub)

@@ -6,6 +6,7 @@ import pytest
 
 from unfurl.functions import codec
 from unfurl.job import BadInput, UsageError, extract_job, read_output
+from unfurl.sources.files import scan_json_dir
 
 
 def land(folder, *lines):
@@ -81,3 +82,27 @@ def test_output_inside_the_source_is_refused(spark, tmp_path):
     source = land(tmp_path / "in", envelope("{}"))
     with pytest.raises(UsageError):
         run(spark, source, source)
+
+
+@pytest.mark.parametrize("mode", ["json", "parquet"])
+def test_keys_that_differ_in_case_stay_apart(spark, tmp_path, mode):
+    source = land(tmp_path / "in", envelope('{"Nm":"Aldo"}', Id=1, id=2), envelope('{"nm":"Berta","Nm":"B."}', id=3))
+    rows = run(spark, source, tmp_path / "out", mode=mode)
+    assert sorted((r["Id"] or 0, r["id"], r.extractedJson["Nm"], r.extractedJson["nm"]) for r in rows) == [(0, 3, "B.", "Berta"), (1, 2, "Aldo", None)]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+@pytest.mark.parametrize("policy", ["strict", "lenient"])
+def test_only_line_feeds_end_a_line(spark, tmp_path, policy):
+    source = land(tmp_path / "in", '{"a":\r2}', '{"a":3}\r', "\r", "")
+    rows = run(spark, source, tmp_path / "out", policy=policy)
+    assert sorted(r.a for r in rows) == [2, 3]
+
+
+def test_scanned_folder_has_a_row_per_line(spark, tmp_path):
+    source = land(tmp_path / "in", '{"a":\r2,"A":"x"}', "", "  ", '{"a":3}\r', "\r")
+    rows = sorted(((r["_corrupt_record"], r["a"], r["A"]) for r in scan_json_dir(spark, source).collect()), key=str)
+    assert rows == [("  ", None, None), (None, 2, "x"), (None, 3, None)]
+    clean = scan_json_dir(spark, land(tmp_path / "clean", '{"a":1}'))
+    assert [tuple(r) for r in clean.collect()] == [(None, 1)]
+    assert [r.a for r in scan_json_dir(spark, source, schema="a long").where("a is not null").orderBy("a").collect()] == [2, 3]

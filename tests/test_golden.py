@@ -95,7 +95,7 @@ def test_nested_record_and_payload_column_checks(spark, tmp_path):
     src.mkdir()
     (src / "sample3.json").write_text(json.dumps(nested) + "\n")
     df = files.scan_json_dir(spark, str(src))
-    assert df.schema.simpleString() == "struct<cty:string,hse:struct<cty:string,hse:string,nm:string,yrs:string>,nm:string,yrs:string>"
+    assert df.schema.simpleString() == "struct<_corrupt_record:string,cty:string,hse:struct<cty:string,hse:string,nm:string,yrs:string>,nm:string,yrs:string>"
     with pytest.raises(ValueError, match="not found"):
         nesting.extract_nested(df, "gzip")
     with pytest.raises(ValueError, match="must be a string"):

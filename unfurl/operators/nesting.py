@@ -25,15 +25,7 @@ CORRUPT = "__corrupt"
 ARRAY_ELEMENT = "[]"
 
 
-def _case_merged(names) -> list[str]:
-    """One name per group of names equal when lower-cased: the lower-case one if present, else the least."""
-    groups: dict = defaultdict(list)
-    for n in names:
-        groups[n.lower()].append(n)
-    return sorted(g if g in members else min(members) for g, members in groups.items())
-
-
-def _resolve(kinds_by_path: dict, children: dict, path: tuple, merge_case: bool = True) -> T.DataType:
+def _resolve(kinds_by_path: dict, children: dict, path: tuple) -> T.DataType:
     kinds = kinds_by_path.get(path, set()) - {"null"}
     if not kinds:
         return T.StringType()
@@ -52,17 +44,15 @@ def _resolve(kinds_by_path: dict, children: dict, path: tuple, merge_case: bool
         if path and not names:
             # Parquet has no empty structs; the text keeps the value.
             return T.StringType()
-        if merge_case:
-            names = _case_merged(names)
         return T.StructType(
-            [T.StructField(n, _resolve(kinds_by_path, children, path + (n,), merge_case), True) for n in names]
+            [T.StructField(n, _resolve(kinds_by_path, children, path + (n,)), True) for n in names]
         )
     if kinds == {"array"}:
-        return T.ArrayType(_resolve(kinds_by_path, children, path + (ARRAY_ELEMENT,), merge_case), True)
+        return T.ArrayType(_resolve(kinds_by_path, children, path + (ARRAY_ELEMENT,)), True)
     return T.StringType()
 
 
-def merge_type_leaves(pairs, merge_case: bool = True) -> T.DataType | None:
+def merge_type_leaves(pairs) -> T.DataType | None:
     """Merge (path, kind) pairs into one Spark type.
 
     Rules: objects merge by field name into structs with fields sorted by
@@ -71,11 +61,9 @@ def merge_type_leaves(pairs, merge_case: bool = True) -> T.DataType | None:
     double; any other conflict, an object that is always empty, and a value
     that is only ever null, is string. Returns None when there are no documents.
 
-    With ``merge_case`` (the default), fields whose names differ only in case
-    (``Nm`` and ``nm``) become one field under the lower-case name, so the
-    nested table can be written to Parquet or JSON and queried under Spark's
-    case-insensitive name resolution. Parsing still matches names exactly,
-    so values under the other spelling are not read.
+    Names that differ only in case (``Nm`` and ``nm``) are different fields, as
+    in JSON. Spark writes and reads such types in a session from
+    ``session.exact_names``.
     """
     kinds_by_path: dict = defaultdict(set)
     children: dict = defaultdict(set)
@@ -86,10 +74,10 @@ def merge_type_leaves(pairs, merge_case: bool = True) -> T.DataType | None:
             children[path[:-1]].add(path[-1])
     if () not in kinds_by_path:
         return None
-    return _resolve(kinds_by_path, children, (), merge_case)
+    return _resolve(kinds_by_path, children, ())
 
 
-def infer_json_type(df: DataFrame, text: Column, merge_case: bool = True) -> T.DataType | None:
+def infer_json_type(df: DataFrame, text: Column) -> T.DataType | None:
     """Merged type of the JSON documents in a text column (texts that are not one JSON value are skipped)."""
     leaves = df.select(F.explode(udfs.type_leaves(text)).alias("l")).select(
         F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
@@ -97,12 +85,10 @@ def infer_json_type(df: DataFrame, text: Column, merge_case: bool = True) -> T.D
     # distinct() is a hash aggregate with a map-side partial step; its output
     # is bounded by the number of distinct paths in the schema.
     pairs = [(r["path"], r["kind"]) for r in leaves.distinct().collect()]
-    return merge_type_leaves(pairs, merge_case)
+    return merge_type_leaves(pairs)
 
 
-def infer_payload_schema(
-    df: DataFrame, column: str = "gzip", merge_case: bool = True, max_bytes: int | None = None
-) -> T.DataType | None:
+def infer_payload_schema(df: DataFrame, column: str = "gzip", max_bytes: int | None = None) -> T.DataType | None:
     """Merged type of every payload that decodes to exactly one JSON value.
 
     The decode step emits each document's (path, kind) pairs from the same
@@ -113,7 +99,7 @@ def infer_payload_schema(
         F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
     )
     pairs = [(r["path"], r["kind"]) for r in leaves.distinct().collect()]
-    return merge_type_leaves(pairs, merge_case)
+    return merge_type_leaves(pairs)
 
 
 def as_type(schema) -> T.DataType:
@@ -123,25 +109,6 @@ def as_type(schema) -> T.DataType:
     return T.DataType.fromDDL(schema) if hasattr(T.DataType, "fromDDL") else T._parse_datatype_string(schema)
 
 
-def case_unique(dtype: T.DataType) -> T.DataType:
-    """The type with top-level struct fields renamed so no two names differ only in case.
-
-    The first spelling in field order keeps its name; later ones get a
-    ``_<n>`` suffix. Casting a struct to this type is positional, so values
-    are unchanged and every field can be selected unambiguously.
-    """
-    if not isinstance(dtype, T.StructType):
-        return dtype
-    seen: dict = {}
-    fields = []
-    for f in dtype.fields:
-        k = f.name.lower()
-        seen[k] = seen.get(k, 0) + 1
-        name = f.name if seen[k] == 1 else f"{f.name}_{seen[k] - 1}"
-        fields.append(T.StructField(name, f.dataType, f.nullable, f.metadata))
-    return T.StructType(fields)
-
-
 def record_type(lines: DataFrame, line: str = "line") -> tuple[T.StructType, bool]:
     """Merged type of all lines that are exactly one JSON object, and whether other non-blank lines exist.
 
@@ -154,7 +121,7 @@ def record_type(lines: DataFrame, line: str = "line") -> tuple[T.StructType, boo
     bad = F.array(F.struct(F.array().cast("array<string>").alias("path"), F.lit("bad").alias("kind")))
     leaves = found.select(F.explode(F.when(is_object, F.col("ls")).otherwise(bad)).alias("l")).distinct().collect()
     pairs = [(r["l"]["path"], r["l"]["kind"]) for r in leaves]
-    dtype = merge_type_leaves([(p, k) for p, k in pairs if k != "bad"], merge_case=False)
+    dtype = merge_type_leaves([(p, k) for p, k in pairs if k != "bad"])
     return dtype if isinstance(dtype, T.StructType) else T.StructType([]), any(k == "bad" for _, k in pairs)
 
 
@@ -169,12 +136,8 @@ def parse_json(text: Column, dtype: T.DataType) -> Column:
     schema = T.StructType([T.StructField("p", dtype, True), T.StructField(CORRUPT, T.StringType(), True)])
     wrapped = F.concat(F.lit('{"p":'), text, F.lit("}"))
     parsed = F.from_json(wrapped, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    value = parsed["p"]
-    unique = case_unique(dtype)
-    if unique != dtype:
-        value = value.cast(unique)
     return F.struct(
-        F.when(parsed[CORRUPT].isNull(), value).alias("value"),
+        F.when(parsed[CORRUPT].isNull(), parsed["p"]).alias("value"),
         (text.isNotNull() & parsed[CORRUPT].isNotNull()).alias("bad"),
     )
 
@@ -185,7 +148,6 @@ def extract_nested(
     output: str = "extractedJson",
     schema=None,
     on_error: str = "fail",
-    merge_case: bool = True,
     max_bytes: int | None = None,
 ) -> DataFrame:
     """Replace a payload column, in place, by its parsed document.
@@ -197,6 +159,8 @@ def extract_nested(
     schema fails the query (``on_error="fail"``, the default) or gives null
     (``on_error="null"``). Null payloads give null. Other columns keep their
     values and positions; a payload can never add or change outer columns.
+    Keys that differ only in case are fields of their own. To select, write or
+    read back both, open ``df`` in a session from ``session.exact_names``.
     With ``max_bytes``, a payload that inflates beyond it counts as one that
     does not decode: the guard against expansion bombs, which also bounds
     the memory one value can take in a task.
@@ -204,7 +168,7 @@ def extract_nested(
     if on_error not in ("null", "fail"):
         raise ValueError("on_error must be 'null' or 'fail'")
     check_payload_column(df, column)
-    dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column, merge_case, max_bytes)
+    dtype = as_type(schema) if schema is not None else infer_payload_schema(df, column, max_bytes)
     if dtype is None:
         dtype = T.StringType()
     d = with_decoded(df, column, text=True, kind=True, max_bytes=max_bytes)

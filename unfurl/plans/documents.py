@@ -26,6 +26,7 @@ from unfurl.functions.payload import status_of
 from unfurl.functions.times import utc_date
 from unfurl.operators import nesting
 from unfurl.operators.payload import DECODED, with_decoded
+from unfurl.session import exact_names
 from unfurl.sources.tables import read_table
 
 
@@ -77,7 +78,7 @@ def object_doc(df: DataFrame) -> Column:
 
 def extract_nested(spark: SparkSession, folder: str) -> DataFrame:
     """The envelope table with gzip replaced in place by its parsed document (inferred schema)."""
-    return nesting.extract_nested(envelopes(spark, folder), "gzip", "extractedJson", on_error="null")
+    return nesting.extract_nested(envelopes(exact_names(spark), folder), "gzip", "extractedJson", on_error="null")
 
 
 def extract_nested_given_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def infer_payload_schema_sampled(
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dry run: source and destination schemas of extracting the envelope table; writes nothing."""
-    src = envelopes(spark, folder)
+    src = envelopes(exact_names(spark), folder)
     dest = nesting.extract_nested(src, "gzip", "extractedJson", on_error="null")
     rows = nesting.schema_rows(src.schema, "source") + nesting.schema_rows(dest.schema, "dest")
     return nesting.schema_frame(spark, rows)
@@ -366,7 +367,7 @@ def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
     from unfurl.session import scratch_path
 
     base = scratch_path(spark, "quarantine")
-    quality.write_split(envelopes(spark, folder), f"{base}/clean", f"{base}/quarantine")
+    quality.write_split(envelopes(exact_names(spark), folder), f"{base}/clean", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
 
 

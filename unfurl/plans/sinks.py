@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.times import utc_date
 from unfurl.operators import nesting
-from unfurl.session import scratch_path
+from unfurl.session import exact_names, scratch_path
 from unfurl.sources import files
 from unfurl.sources.tables import read_table
 
 
 def extracted(spark: SparkSession, folder: str) -> DataFrame:
-    return nesting.extract_nested(read_table(spark, folder, "envelopes"), "gzip", "extractedJson", on_error="null")
+    """The nested table; what it is written to must be read through its own session, which tells names apart by case."""
+    return nesting.extract_nested(read_table(exact_names(spark), folder, "envelopes"), "gzip", "extractedJson", on_error="null")
 
 
 def _json_round_trip(spark: SparkSession, folder: str, single_file: bool):
     df = extracted(spark, folder)
     path = scratch_path(spark, "json")
     files.write_json(df, path, single_file=single_file)
-    back = spark.read.schema(df.schema).options(**files.JSON_TIME_OPTIONS).json(path)
+    back = df.sparkSession.read.schema(df.schema).options(**files.JSON_TIME_OPTIONS).json(path)
     return back.select(
         "env_id", "received_at", "nm", "cty",
         F.col("extractedJson.nm").alias("doc_nm"), F.col("extractedJson.titles").alias("doc_titles"),
@@ -48,7 +49,7 @@ def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     df = extracted(spark, folder)
     path = scratch_path(spark, "parquet")
     files.write_parquet(df, path)
-    back = spark.read.parquet(path)
+    back = df.sparkSession.read.parquet(path)
     return back.select(
         "env_id", "received_at",
         F.col("extractedJson.hse").alias("doc_hse"), F.col("extractedJson.v").alias("doc_v"),
@@ -61,7 +62,7 @@ def sink_parquet_by_day(spark: SparkSession, folder: str) -> DataFrame:
     df = extracted(spark, folder).withColumn("received_date", utc_date(F.col("received_at")))
     path = scratch_path(spark, "by_day")
     files.write_parquet(df.hint("rebalance", "received_date"), path, partition_by="received_date")
-    back = spark.read.parquet(path)
+    back = df.sparkSession.read.parquet(path)
     return back.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("n"), F.count("extractedJson").alias("n_doc")
     )
@@ -73,8 +74,8 @@ def sink_no_marker_files(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "markers")
     files.write_json(df, f"{base}/json", single_file=False)
     files.write_parquet(df, f"{base}/parquet")
-    n_json = spark.read.schema(df.schema).json(f"{base}/json").count()
-    n_parquet = spark.read.parquet(f"{base}/parquet").count()
+    n_json = df.sparkSession.read.schema(df.schema).json(f"{base}/json").count()
+    n_parquet = df.sparkSession.read.parquet(f"{base}/parquet").count()
     rows = [
         ("json", n_json, len(files.marker_files(spark, f"{base}/json"))),
         ("parquet", n_parquet, len(files.marker_files(spark, f"{base}/parquet"))),

@@ -29,6 +29,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that tells column and field names apart by case.
+
+    JSON keys such as ``Nm`` and ``nm`` are different keys. Only such a session
+    can write and read tables that hold both, so documents are read through it;
+    the given session keeps its settings.
+    """
+    if spark.conf.get("spark.sql.caseSensitive") == "true":
+        return spark
+    exact = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            exact.conf.set(key, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run's files."""
     return f"{checkpoint_root(spark)}/unfurl/{name}-{uuid.uuid4().hex[:12]}"

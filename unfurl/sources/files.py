@@ -36,25 +36,29 @@ class UnsafeOutputPath(ValueError):
 def scan_json_dir(spark: SparkSession, path: str, schema=None, mode: str = "PERMISSIVE", **options) -> DataFrame:
     """Read every JSON-lines file in a folder as one table.
 
-    Without a schema, all lines together give one (fields sorted by name,
-    integers bigint, fractions double, other conflicts string). A line that is
-    not exactly one JSON object then has null fields and stands in
-    ``_corrupt_record``, a column that exists only when there is such a line.
+    Every line that is not empty gives one row. Without a schema, all lines
+    together give one (fields sorted by name, integers bigint, fractions double,
+    other conflicts string), with ``_corrupt_record`` in front. A line that is not
+    exactly one JSON object has null fields and stands in that column. Only line
+    feeds end a line. Keys that differ only in case are columns of their own.
     With a schema no inference pass runs and Spark's own JSON reader decides
     what it accepts. ``mode="FAILFAST"`` fails on the first malformed line.
     """
+    spark = session.exact_names(spark)
     if schema is not None or mode.upper() != "PERMISSIVE":
-        reader = spark.read.options(mode=mode, **JSON_TIME_OPTIONS, **options)
+        reader = spark.read.options(mode=mode, lineSep="\n", **JSON_TIME_OPTIONS, **options)
         return (reader.option("samplingRatio", 1.0) if schema is None else reader.schema(schema)).json(path)
-    lines = spark.read.options(**options).text(path).select(F.col("value").alias("line")).where("line <> ''")
-    dtype, any_bad = nesting.record_type(lines)
+    lines = spark.read.options(**options).text(path, lineSep="\n").select(F.col("value").alias("line"))
+    # With Windows line ends, an empty line still holds its carriage return.
+    lines = lines.where(~F.col("line").isin("", "\r"))
+    dtype, _ = nesting.record_type(lines)
     good = line_class(F.col("line")) == "record"
     rows = lines.withColumn("good", good).select(
         F.when(~F.col("good"), F.col("line")).alias("_corrupt_record"),
         nesting.parse_json(F.when(F.col("good"), F.col("line")), dtype)["value"].alias("r"),
     )
-    fields = [F.col(f"r.`{f.name}`").alias(f.name) for f in nesting.case_unique(dtype).fields]
-    return rows.select(*["_corrupt_record"] * any_bad, *fields)
+    fields = [F.col(f"r.`{f.name}`").alias(f.name) for f in dtype.fields]
+    return rows.select("_corrupt_record", *fields)
 
 
 def check_output_path(df: DataFrame, path: str) -> None:

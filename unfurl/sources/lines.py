@@ -44,7 +44,7 @@ def numbered_lines(spark: SparkSession, path: str, chosen=None, root: str | None
     is the path relative to ``root`` (default: ``path``).
     """
     root = (root or path).rstrip("/")
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         # Paths in the metadata are URL-encoded, but a plus sign stands for itself.
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
