@@ -15,6 +15,7 @@ import decimal
 import gzip
 import io
 import json
+import re
 import unicodedata
 import zlib
 
@@ -139,6 +140,30 @@ def first_value_split(text: str) -> tuple[str, str] | None:
     return kind_of(value), rest
 
 
+def without_keys(text: str, names: frozenset) -> str | None:
+    """The JSON object without top-level keys that case-fold to one of ``names``; null for other texts.
+
+    What stays is copied from the text, so numbers keep their digits and repeated keys all stay.
+    """
+    try:
+        if not isinstance(loads_strict(text), dict):
+            return None
+    except (ValueError, RecursionError):
+        return None
+    blanks, decode = re.compile(r"[ \t\n\r]*"), json.JSONDecoder().raw_decode
+    kept = []
+    at = blanks.match(text, text.index("{") + 1).end()
+    while text[at] != "}":
+        begin = blanks.match(text, at + (text[at] == ",")).end()
+        key, at = decode(text, begin)
+        colon = blanks.match(text, at).end()
+        _, end = decode(text, blanks.match(text, colon + 1).end())
+        if key.casefold() not in names:
+            kept.append(text[begin:end])
+        at = blanks.match(text, end).end()
+    return "{" + ",".join(kept) + "}"
+
+
 def gzip_text(text: str) -> str:
     """UTF-8 bytes, one gzip member (level 6, mtime 0), standard base64 without line breaks."""
     buf = io.BytesIO()

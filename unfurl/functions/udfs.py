@@ -100,6 +100,19 @@ def json_value_key(c: Column) -> Column:
     return _string_udf("value_key_text")(c)
 
 
+def without_keys(text: Column, names) -> Column:
+    """A JSON object text without some top-level keys, in any letter case; other values stay as they are spelled."""
+    ship_by_value()
+    from unfurl.functions import codec
+
+    folded = frozenset(n.casefold() for n in names)
+
+    def apply(values: pa.Array) -> pa.Array:
+        return _strings(lambda v: codec.without_keys(v, folded), values)
+
+    return arrow_udf(apply, "string")(text)
+
+
 ENTRY_TYPE = "array<struct<key:string,kind:string,fine:string,text:string,canon:string>>"
 
 

@@ -74,3 +74,21 @@ def changed_keys(df: DataFrame, key: str = "env_id", payload: str = "gzip") -> D
         key, "prev_received_at", "received_at",
         F.when(a.isNotNull() & b.isNotNull(), changed).alias("changed_keys"),
     )
+
+
+def state_periods(df: DataFrame, state, key: str = "env_id", at: str = "received_at") -> DataFrame:
+    """(key, valid_from, valid_to, state): the periods in which a record's state stayed the same.
+
+    Of versions that came at the same time the greatest by src_file and gzip
+    counts. A period begins with the first version of a run of equal states
+    (nulls equal) and ends where the next begins; the last one has no end.
+    """
+    # Copies and ties are reduced inside each task, so only distinct times reach the windows.
+    ranked = F.struct("src_file", "gzip", F.struct(*state).alias("state"))
+    versions = df.groupBy(key, at).agg(F.max(ranked)["state"].alias("state"))
+    in_order = Window.partitionBy(key).orderBy(at)
+    before = versions.withColumn("before", F.lag("state").over(in_order))
+    begun = before.where(~F.col("state").eqNullSafe(F.col("before")))
+    return begun.select(
+        key, F.col(at).alias("valid_from"), F.lead(at).over(in_order).alias("valid_to"), *[F.col(f"state.{c}").alias(c) for c in state]
+    )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from unfurl.functions import udfs
 from unfurl.operators import versions
+from unfurl.operators.intervals import count_overlaps
 from unfurl.plans.documents import doc_strings
+from unfurl.session import checkpoint_root
 from unfurl.sources.tables import read_table
 
 REIGN_PATTERN = r"^\s*(\d{1,4})\s*-\s*(\d{1,4})\s*$"
@@ -90,3 +92,27 @@ def house_realm_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if(F.col("doc_realm") != F.col("realm_fold")).alias("n_conflicts"),
     )
+
+
+def house_reign_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Current records of a house whose reigns share a year with another's, to find one ruler under two names.
+
+    n_other_names counts the overlapping records with another name; it leaves
+    out records without a name. Reigns that end before they begin take no part.
+    """
+    checkpoint_root(spark)
+    recs = doc_strings(current_records(spark, folder).select("env_id", "gzip"), ["hse", "yrs", "nm"])
+    year = lambda k: F.regexp_extract("doc_yrs", REIGN_PATTERN, k).cast("bigint")
+    reigns = recs.where(F.col("doc_hse").isNotNull() & F.col("doc_yrs").rlike(REIGN_PATTERN)).select(
+        "env_id", udfs.house_key(F.col("doc_hse")).alias("house_key"), year(1).alias("first_year"), year(2).alias("last_year"),
+        "doc_nm", udfs.name_key(F.col("doc_nm")).alias("name"),
+    ).where("first_year <= last_year")
+    placed = reigns.join(houses(spark, folder).select("house_id", "house_key"), "house_key").drop("house_key").checkpoint()
+    years = "first_year", "last_year"
+    overlapping = count_overlaps(placed, ["house_id"], *years, "n_overlaps").where("n_overlaps > 0")
+    # Only records that overlap some other can overlap one with another name.
+    named = count_overlaps(overlapping.where("name is not null"), ["house_id"], *years, "n_named")
+    named = count_overlaps(named, ["house_id", "name"], *years, "n_same").withColumn("n_other_names", F.col("n_named") - F.col("n_same"))
+    unnamed = overlapping.where("name is null").withColumn("n_other_names", F.lit(0).cast("bigint"))
+    columns = ["env_id", "house_id", *years, "doc_nm", "n_overlaps", "n_other_names"]
+    return named.select(*columns).union(unnamed.select(*columns))

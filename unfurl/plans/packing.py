@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unfurl.functions import udfs
+from unfurl.functions.fields import string_fields
 from unfurl.functions.payload import compressed, member_facts
 from unfurl.operators import nesting, packing
-from unfurl.operators.payload import DECODED, decompress_or_null, roundtrip_audit as audit_op, with_decoded
+from unfurl.operators.payload import (
+    DECODED, decompress_or_null, replace_in_place, roundtrip_audit as audit_op, with_decoded,
+)
+from unfurl.plans.documents import object_doc, with_documents
 from unfurl.session import scratch_path
 from unfurl.sources import files
 from unfurl.sources.tables import read_table
@@ -112,3 +117,29 @@ def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     else:
         raise AssertionError("overwriting a folder with a read of itself was not refused")
     return spark.read.parquet(path)
+
+
+#: Document keys that outside partners must not see.
+PRIVATE_KEYS = ("notes", "spouses")
+
+
+def redact_payloads(df: DataFrame, column: str = "gzip", names=PRIVATE_KEYS) -> DataFrame:
+    """Rewrite each payload without some top-level keys, in any letter case; other values stay digit for digit.
+
+    Payloads that hold no JSON object cannot be checked and become null.
+    """
+    docs = with_documents(df, column)
+    return replace_in_place(docs, column, compressed(udfs.without_keys(object_doc(docs), names)), column).select(*df.columns)
+
+
+def share_redacted_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed for outside partners as envelope files without private keys, and read the documents back."""
+    env = read_table(spark, folder, "envelopes")
+    path = scratch_path(spark, "shared_feed")
+    files.write_json(redact_payloads(env), path, single_file=False)
+    back = with_documents(spark.read.schema(env.schema).options(**files.JSON_TIME_OPTIONS).json(path))
+    keys = F.transform(udfs.object_entries(F.col("doc"), values=False), lambda e: e["key"])
+    return back.select(
+        "env_id", "received_at", "nm", "doc", F.array_sort(F.array_distinct(keys)).alias("keys"),
+        string_fields(F.col("doc"), ["nm"])["nm"].alias("doc_nm"),
+    )

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unfurl.functions import udfs
+from unfurl.functions.fields import string_fields
 from unfurl.functions.times import seconds_between, utc_date
 from unfurl.operators import versions
+from unfurl.plans.documents import with_documents
 from unfurl.sources.tables import read_table
 
 
@@ -135,3 +137,11 @@ def resend_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("changed_keys").isNotNull(), n_changed)), F.lit(0)).cast("bigint").alias("n_keys_changed"),
         F.count_if(F.col("changed_keys").isNotNull() & (n_changed == 0)).alias("n_unchanged_docs"),
     )
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each record's document said, as dated periods: one row per run of versions with equal fields."""
+    docs = with_documents(envelopes(spark, folder).select("env_id", "src_file", "received_at", "gzip")).where("kind = 'object'")
+    fields = string_fields(F.col("doc"), ["nm", "cty", "hse", "yrs"])
+    states = docs.select("env_id", "src_file", "received_at", "gzip", *[v.alias(f"doc_{n}") for n, v in fields.items()])
+    return versions.state_periods(states, [f"doc_{n}" for n in fields])
