@@ -153,8 +153,9 @@ def plan_mix(df: DataFrame, text: str = "text", source: str = "source", id: str
     """
     added = ["size", "source_size", "target", "taken", "shards"]
     kept = [c for c in df.columns if c not in added]
+    # The caller's columns travel together, so their names can't meet those of the plan.
     docs = df.select(
-        *[F.col(f"`{c}`") for c in kept], word_count(F.col(f"`{text}`")).alias("__size"),
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("__row"), word_count(F.col(f"`{text}`")).alias("__size"),
         F.col(f"`{source}`").alias("__source"), F.xxhash64(F.lit("mix"), F.col(f"`{id}`")).alias("__key"),
     )
     # The texts are read once for the plan and once for the result. Checkpoints keep the small
@@ -190,7 +191,7 @@ def plan_mix(df: DataFrame, text: str = "text", source: str = "source", id: str
         docs.join(targets.withColumnRenamed("source", "__s"), F.col("__source").eqNullSafe(F.col("__s")))
         .withColumn("__block", F.pmod("__key", "n_blocks"))
         .join(plan.withColumnsRenamed({"rank": "__rank", "block": "__at"}), (F.col("rank") == F.col("__rank")) & (F.col("__block") == F.col("__at")))
-        .select(*[F.col(f"`{c}`") for c in kept], F.col("__size").alias("size"), "source_size", "target",
+        .select(*[F.col(f"__row.`{c}`") for c in kept], F.col("__size").alias("size"), "source_size", "target",
                 F.when(F.col("__size") > 0, shards).otherwise(F.array().cast("array<int>")).alias("shards"))
         .withColumn("taken", F.col("size") * F.size("shards"))
     )
