@@ -48,6 +48,12 @@ def estimates(query: np.ndarray, codes: np.ndarray, fit: np.ndarray) -> tuple[np
     return estimate, DEVIATIONS * spread + step * np.sqrt(dim) / 2 / fit / np.sqrt(dim)
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with their largest component near 1, so that no square is lost; powers of two leave cosines exact."""
+    _, power = np.frexp(np.abs(vectors).max(1))
+    return np.ldexp(vectors, -power[:, None])
+
+
 def nearest(df: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(query_id, rank, id, score): each query's k nearest other rows by cosine, nearest first.
 
@@ -60,6 +66,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id", vec
 
     def best(query_ids, queries, ids, vectors):
         turn = rotation(vectors.shape[1])
+        queries, vectors = scaled(queries), scaled(vectors)
         lengths = np.linalg.norm(vectors, axis=1)
         ids, vectors, lengths = ids[lengths > 0], vectors[lengths > 0], lengths[lengths > 0]
         codes, fit = one_bit_codes(vectors / lengths[:, None], turn)
