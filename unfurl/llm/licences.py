@@ -86,11 +86,14 @@ SPELLINGS = [
     ("https://", "http://"), ("merchantibility", "merchantability"), ("&", "and"),
 ]
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©).*(\d{4}|\(c\)|©|[\[{<]y).*$|^\W*all rights reserved\W*$"
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©).*(\d{4}|\(c\)|©|[\[{<]y).*$"
+    r"|^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
+)
 #: First lines that only name the licence, its version and its address. A text of one line has no title.
 _TITLE = (
-    r"\A\W*(?:creative commons legal code\s+)?(?:cc0 1\.0 universal|[^\n]{0,60}\blicense\b"
-    r"(?:\W*(?:\([^()\n]*\)|version\b[^\n]{0,30}))?)[^\p{L}\n]*\n\W*(?:http://\S*\s+)?(?=\w)"
+    r"\A[^\p{L}\p{N}]*(?:creative commons legal code\s+)?(?:cc0 1\.0 universal|[^\n]{0,60}\blicense\b"
+    r"(?:[^\p{L}\p{N}(]*(?:\([^()\n]*\)|version\b[^\n]{0,30}))?)[^\p{L}\n]*\n[^\p{L}\p{N}]*(?:http://\S*\s+)?(?=[\p{L}\p{N}])"
 )
 #: What follows this line only tells how to apply the licence, and is often left out.
 _TERMS_END = "end of terms and conditions"
