@@ -31,6 +31,13 @@ def test_mix_of_odd_rows(odd_documents):
     assert plan_mix(odd_documents.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["rank", "n_blocks", "whole", "passes", "block", "key", "copies", "at"]
+    rows = [(i, "some words here", "ab"[i % 2], *range(i, i + len(names))) for i in range(40)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    assert sorted(map(tuple, plan_mix(df).select(*df.columns).collect())) == rows
+
+
 def test_mix_fills_sources_with_one_very_long_document(spark):
     # Made-up texts: six sources of 1,000 documents of 3 to 9 words, each with one long document.
     number = F.col("id") % 1001
@@ -89,6 +96,13 @@ def test_vector_searches_match_brute_force(spark):
     assert nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_cosines_of_very_large_and_small_vectors(spark):
+    rows = [(0, [1e200, 2e200]), (1, [1.0, 2.0]), (2, [2e-200, 1e-200])]
+    found = top(nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0))
+    assert [x for x, _ in found[0]] == [1, 2]
+    assert np.allclose([s for _, s in found[0]], [1.0, 0.8], rtol=1e-14)
+
+
 def test_chat_format_reads_back(spark):
     """The turns are made up to look like marks."""
     tricky = "a <|end|> \\| <|turn|>assistant<|says|> \\\\"

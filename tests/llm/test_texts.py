@@ -1,6 +1,7 @@
 """Token counts, encoding, line dedup, near duplicates, languages and licences on small tables."""
 
 import hashlib
+import json
 import re
 
 import pytest
@@ -29,6 +30,18 @@ def test_tokens_match_the_tokenizers_library(odd_documents, vocabulary):
     assert with_token_counts(odd_documents.limit(0), vocabulary).count() == 0
 
 
+def test_replaced_vocabulary_takes_effect(spark, vocabulary, tmp_path):
+    spec = json.load(open(vocabulary, encoding="utf-8"))
+    path, df = tmp_path / "vocabulary.json", spark.createDataFrame([("hello there",)], "text string").coalesce(1)
+    found = []
+    for merges in (spec["model"]["merges"], []):
+        spec["model"]["merges"] = merges
+        path.write_text(json.dumps(spec), encoding="utf-8")
+        row = encode(with_token_counts(df, str(path)), str(path)).first()
+        found.append((row.n_tokens, len(row.ids)))
+    assert found == [(2, 2), (11, 11)]
+
+
 def test_short_and_long_words_merge_alike(vocabulary):
     vocab = load_vocabulary(vocabulary)
     for word in [b"", b"a", b" the", b"aaaaaaaaaaaa", " straßenbahn".encode(), "日本語".encode(), b"x" * SHORT_WORD, b"=" * 47]:
@@ -128,6 +141,14 @@ def test_licence_texts_in_other_spelling(spark, odd_documents):
     assert scan_licences(odd_documents).where("licence is not null").count() == 0
 
 
+def test_texts_in_other_scripts_are_no_licence(spark):
+    """The lines around the licence are made up. Many short lines must not slow the scan down."""
+    mit = dict(reversed(KNOWN))["MIT"]
+    texts = ["Это другой текст.\n" + mit, "これは別の文章です。\n" + mit, mit + "\nИ ещё.", "да нет\n" * 20_000, "\n\n" + mit]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licence for r in scan_licences(df).orderBy("doc_id").collect()] == [None] * 4 + ["MIT"]
+
+
 def test_whole_licences_under_usual_titles(spark):
     texts = {r.licence: r.text for r in known_licences(spark).collect() if len(r.text) > 500}
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)

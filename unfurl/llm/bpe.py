@@ -8,6 +8,7 @@ bounds.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import sys
@@ -28,7 +29,8 @@ class Vocabulary(types.SimpleNamespace):
 
     ranks: pair key -> merge rank; left, right, merged: merge rank -> the ids it
     joins and the id it makes; byte_ids: byte value -> id; token_bytes: id -> the
-    bytes it stands for; added: strings that are one token wherever they occur.
+    bytes it stands for; added: strings that are one token wherever they occur;
+    digest: tells files with different content apart.
     """
 
     def __reduce__(self):
@@ -48,8 +50,9 @@ def _byte_letters() -> list[str]:
 
 
 def load_vocabulary(path: str) -> Vocabulary:
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
+    with open(path, "rb") as f:
+        content = f.read()
+    spec = json.loads(content)
     vocab, letters = spec["model"]["vocab"], _byte_letters()
     value = {c: b for b, c in enumerate(letters)}
     merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -65,6 +68,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         byte_ids=[vocab[c] for c in letters],
         token_bytes=token_bytes,
         added=added,
+        digest=hashlib.sha256(content).hexdigest(),
     )
 
 

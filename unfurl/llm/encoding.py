@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.udfs import arrow_udf, ship_by_value
 from unfurl.llm.bpe import (
-    WORD_PATTERN, PieceMemo, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_state,
+    WORD_PATTERN, PieceMemo, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_tables,
 )
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.session import scratch_path, write_bytes
@@ -77,13 +77,12 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
     ship_by_value()
     vocabulary = load_vocabulary(vocabulary_path)
     name = build_lexicon(df, vocabulary, text)
-    vocab = df.sparkSession.sparkContext.broadcast(vocabulary)
+    vocab, digest = df.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.digest
 
     def ids(texts: pa.Array) -> pa.Array:
-        state, key = worker_state(), ("encode", vocabulary_path)
-        if key not in state:
-            state[key] = piece_splitter(vocab.value), piece_encoder(vocab.value, Lexicon(SparkFiles.get(name)))
-        split, memo = state[key]
+        split, memo = worker_tables(("encode", digest), lambda: (
+            piece_splitter(vocab.value), piece_encoder(vocab.value, Lexicon(SparkFiles.get(name)))
+        ))
         lookup = memo.__getitem__
         packed, ends = bytearray(), [0]
         for t in texts:

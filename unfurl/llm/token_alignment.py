@@ -156,7 +156,7 @@ def _with_alignment(
         raise ValueError(f"ids in {bytewise_path} don't follow the order of merges")
     with open(pieces_path, "rb") as f:
         model = f.read()
-    digest = hashlib.sha256(repr(vocabulary).encode() + model).hexdigest()
+    digest = vocabulary.digest, hashlib.sha256(model).hexdigest()
     tables = df.sparkSession.sparkContext.broadcast((vocabulary, model))
     names = [field.name for field in added]
     kept = [c for c in df.columns if c.lower() not in names]

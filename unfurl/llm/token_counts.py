@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.udfs import arrow_udf, ship_by_value
 from unfurl.llm.bpe import (
-    WORD_PATTERN, PieceMemo, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_state,
+    WORD_PATTERN, PieceMemo, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_tables,
 )
 from unfurl.sources.tables import read_table
 
@@ -46,13 +46,11 @@ def with_token_counts(
     empty results. Repeated rows each get their count.
     """
     ship_by_value()
-    vocab = df.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path))
+    vocabulary = load_vocabulary(vocabulary_path)
+    vocab, digest = df.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.digest
 
     def counts(texts: pa.Array) -> pa.Array:
-        state, key = worker_state(), ("counts", vocabulary_path)
-        if key not in state:
-            state[key] = piece_splitter(vocab.value), PieceMemo(piece_counter(vocab.value))
-        split, memo = state[key]
+        split, memo = worker_tables(("counts", digest), lambda: (piece_splitter(vocab.value), PieceMemo(piece_counter(vocab.value))))
         lookup = memo.__getitem__
         return pa.array((sum(map(lookup, split(t.as_py() or ""))) for t in texts), pa.int64(), size=len(texts))
 
