@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from unfurl.functions import udfs
 from unfurl.functions.payload import decoded, status_of
 from unfurl.operators import nesting
+from unfurl.session import exact_names
 from unfurl.sources.files import NO_MARKERS
 from unfurl.sources.lines import SCHEME, envelope_fields, line_class, payload_of, text_of
 
@@ -91,7 +92,8 @@ def run_extract_stream(
         malformed.write.mode("overwrite").options(**NO_MARKERS).parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
-    w = line_stream(spark, root, max_files_per_trigger).writeStream.foreachBatch(write_batch).option(
+    # The schema may hold keys that differ only in case.
+    w = line_stream(exact_names(spark), root, max_files_per_trigger).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
