@@ -1,9 +1,13 @@
 """Source mixing, vector searches and chat formatting on small tables."""
 
+import hashlib
+import math
+from fractions import Fraction
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from unfurl.llm.chat_format import PARTS, format_conversations, read_turns
+from unfurl.llm.chat_format import PARTS, conversation_digests, format_conversations, read_turns
 from unfurl.llm.mixing import deal_quotas, document_mix, mixed_documents, plan_mix
 from unfurl.llm.nearest_vectors import nearest
 from unfurl.llm.top_products import top_products
@@ -103,6 +107,16 @@ def test_cosines_of_very_large_and_small_vectors(spark):
     assert np.allclose([s for _, s in found[0]], [1.0, 0.8], rtol=1e-14)
 
 
+def test_products_of_large_components(spark):
+    values = [2.0**18, -(2.0**30), 2.0**44 + 0.5, 1e200, 1.7e308, -1e200, 3.3, 0.1, 2.0**51 + 0.5]
+    rows = [(i, [x, float(i)]) for i, x in enumerate(values)]
+    found = top(top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)))
+    whole = [[math.floor(Fraction(x) * 256) for x in v] for _, v in rows]
+    for i, q in enumerate(whole):
+        scores = sorted((-sum(a * b for a, b in zip(q, v)), j) for j, v in enumerate(whole) if j != i)
+        assert found[i] == [(j, max(1 - 2**63, min(2**63 - 1, -s))) for s, j in scores[:5]]
+
+
 def test_chat_format_reads_back(spark):
     """The turns are made up to look like marks."""
     tricky = "a <|end|> \\| <|turn|>assistant<|says|> \\\\"
@@ -115,6 +129,22 @@ def test_chat_format_reads_back(spark):
     assert format_conversations(df.limit(0)).count() == 0
 
 
+def test_conversation_digests_match_plain_python(spark):
+    """The turns are made up; some look like marks or hold characters outside the basic plane."""
+    texts = ["hello", "a|b\\c", "<|end|>", None, "", "\U0001f600 é\n", "\\|", "</s>[INST] ok [/INST]"]
+    rows = [(c, t, ["user", "assistant"][t % 2], texts[(c * 3 + t) % len(texts)]) for c in range(8) for t in range(c)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = set()
+    for c in range(1, 8):
+        turns = [(role, text or "") for conv, _, role, text in rows if conv == c]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        marks = len("<|turn|><|says|><|end|>")
+        chars = sum(marks + len(role) + len(text) + text.count("|") + text.count("\\") for role, text in turns)
+        want.add((c, len(turns), sha("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), sha(loss), chars))
+    assert set(map(tuple, conversation_digests(df).collect())) == want
+
+
 def test_chat_parts_become_placeholders(spark):
     parts = [("text", "look: <", None, None), ("image", None, "u1", 3), ("text", "|end|>", None, None), ("audio", None, "u2", None)]
     df = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, text {PARTS}")

@@ -61,12 +61,12 @@ def format_conversations(
     """
     body = F.col(f"`{content}`")
     if isinstance(df.schema[content].dataType, T.StringType):
-        text, attached = escape(F.coalesce(body, F.lit(""))), F.array().cast("array<struct<kind:string,ref:string,tokens:long>>")
-    else:
-        parts = F.coalesce(body.cast(PARTS), F.array().cast(PARTS))
-        text = F.array_join(F.transform(parts, _visit), "")
-        media = F.filter(parts, lambda p: F.coalesce(p["kind"].isin(*EXPANSION), F.lit(False)))
-        attached = F.transform(media, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _expansion(p).alias("tokens")))
+        # A plain text is a list with one text part.
+        body = F.array(F.struct(F.lit("text"), body, F.lit(None), F.lit(None)))
+    parts = F.coalesce(body.cast(PARTS), F.array().cast(PARTS))
+    text = F.array_join(F.transform(parts, _visit), "")
+    media = F.filter(parts, lambda p: F.coalesce(p["kind"].isin(*EXPANSION), F.lit(False)))
+    attached = F.transform(media, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _expansion(p).alias("tokens")))
     name = F.coalesce(F.col(f"`{role}`"), F.lit(""))
     turns = df.select(
         F.col(f"`{conversation}`").alias("conversation"),

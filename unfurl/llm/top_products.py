@@ -17,14 +17,25 @@ from unfurl.llm.vector_cells import search_in_cells
 from unfurl.sources.tables import read_table
 
 SCALE = 256
-#: Quantised components up to this size keep inner products within 64 bits.
-LARGEST = 2**26
+#: Vectors with a quantised component of this size or more get slices of their own, made from unbounded integers.
+LARGE = 2**52
+#: The highest score that is told; no inner product of doubles reaches 2**BITS.
+LAST, BITS = 2**63 - 1, 2200
+
+
+def quantise(vectors: np.ndarray) -> np.ndarray:
+    """floor(256 * x) of every component, as unbounded integers where 64 bits may not do."""
+    if np.abs(vectors).max(initial=0) < LARGE / SCALE:
+        return np.floor(vectors * SCALE).astype(np.int64)
+    # From 2**52 on, every double is a whole number.
+    whole = [int(x) * SCALE if abs(x) >= 2**52 else int(np.floor(x * SCALE)) for x in vectors.ravel().tolist()]
+    return np.array(whole, object).reshape(vectors.shape)
 
 
 def bitmaps(values: np.ndarray) -> list[np.ndarray]:
     """One bitmap per binary digit of non-negative integers, lowest first."""
     digits = int(values.max(initial=0)).bit_length()
-    padded = np.zeros(-(-len(values) // 64) * 64, np.int64)
+    padded = np.zeros(-(-len(values) // 64) * 64, values.dtype)
     padded[: len(values)] = values
     return [np.packbits((padded >> d & 1).astype(bool)).view(np.uint64) for d in range(digits)]
 
@@ -70,9 +81,9 @@ def top_products(df: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id"
 
     Components x count as floor(256 * x). Ties go to the smaller id, and a
     query's own id is left out. Null vectors and those with a null or non-finite
-    component take no part, nor do those with a component of 2**18 or more,
-    whose products could exceed 64 bits. With fewer candidates than k, all are
-    returned; an empty table gives an empty result.
+    component take no part. Products beyond 64 bits are ranked by their exact
+    value and told as the nearest of -(2**63 - 1) and 2**63 - 1. With fewer
+    candidates than k, all are returned; an empty table gives an empty result.
     """
 
     def best(query_ids, queries, ids, vectors):
@@ -104,18 +115,18 @@ def top_products(df: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id"
             at = np.concatenate([at, rows_of(tied)[: k - len(at)]])
             out[0].append(np.full(len(at), query_id))
             out[1].append(ids[at])
-            out[2].append(vectors[at] @ query)
+            out[2].append(vectors[at].astype(object) @ query.astype(object))
         return [np.concatenate(x) if x else np.empty(0, np.int64) for x in out]
 
-    whole = F.transform(F.col(f"`{vector}`").cast("array<double>"), lambda x: F.floor(x * SCALE))
-    fits = F.coalesce(F.forall(f"`{vector}`", lambda x: F.abs(x.cast("double") * SCALE) < LARGEST), F.lit(False))
-    quantised = df.where(fits).select(F.col(f"`{id}`").alias("id"), whole.alias("v"), is_query.alias("asks"))
-
-    def on_integers(query_ids, queries, ids, vectors):
-        return best(query_ids, queries.astype(np.int64), ids, vectors.astype(np.int64))
+    def in_slices(query_ids, queries, ids, vectors):
+        large = np.abs(vectors).max(1) >= LARGE / SCALE
+        asked = [quantise(q) for q in queries]
+        found = [best(query_ids, asked, ids[part], quantise(vectors[part])) for part in (~large, large) if part.any()]
+        query_id, id, score = (np.concatenate(x) for x in zip(*found))
+        within = [(2**BITS - s).to_bytes(BITS // 8 + 1) if abs(s) >= LAST else None for s in score]
+        return query_id, id, np.array([max(-LAST, min(LAST, s)) for s in score], np.int64), within
 
-    found = search_in_cells(quantised, F.col("asks"), on_integers, "long", k, "id", "v")
-    return found.withColumnRenamed("id", id)
+    return search_in_cells(df, is_query, in_slices, "long", k, id, vector)
 
 
 def top_embedding_products(spark: SparkSession, folder: str) -> DataFrame:

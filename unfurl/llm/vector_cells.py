@@ -41,9 +41,10 @@ def search_in_cells(
     """(query_id, rank, id, score): the k best candidates of each query, ties to smaller ids.
 
     ``best`` gets query ids, query vectors, candidate ids and candidate vectors
-    of a cell and returns arrays of query id, candidate id and score. Vectors
-    meet only vectors of the same length; rows with a null id, a null vector or
-    a component that is null or not finite take no part.
+    of a cell and returns arrays of query id, candidate id and score. It may add
+    a list of bytes that order candidates of the same score, lowest first.
+    Vectors meet only vectors of the same length; rows with a null id, a null
+    vector or a component that is null or not finite take no part.
     """
     ship_by_value()
     values = F.col(f"`{vector}`").cast("array<double>")
@@ -62,18 +63,22 @@ def search_in_cells(
         sides.append(dealt.withColumn(other, every).select(F.size("v").alias("dim"), "qb", "cb", "id", "v"))
 
     schema = pa.schema([("query_id", pa.int64()), ("id", pa.int64()),
-                        ("score", pa.int64() if score_type == "long" else pa.float64())])
+                        ("score", pa.int64() if score_type == "long" else pa.float64()),
+                        ("within", pa.binary())])
 
     def cell(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(queries) or not len(candidates):
             return schema.empty_table()
-        return pa.table(list(best(*matrix(queries), *matrix(candidates))), schema=schema)
+        columns = list(best(*matrix(queries), *matrix(candidates)))
+        if len(columns) < len(schema):
+            columns.append(pa.nulls(len(columns[0]), pa.binary()))
+        return pa.table(columns, schema=schema)
 
     keys = ["dim", "qb", "cb"]
     found = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys)).applyInArrow(
-        cell, f"query_id long, id long, score {score_type}"
+        cell, f"query_id long, id long, score {score_type}, within binary"
     )
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("worse"), "id", "score")))
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("worse"), "within", "id", "score")))
     return (
         found.groupBy("query_id").agg(F.slice(ordered, 1, k).alias("top"))
         .select("query_id", F.posexplode("top").alias("at", "x"))
