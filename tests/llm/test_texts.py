@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 import re
 
 import pytest
@@ -121,6 +122,29 @@ def test_near_duplicates_match_brute_force(spark, odd_documents, odd):
     assert found == expected_groups(rows)
 
 
+def test_near_duplicates_of_a_whole_corpus(spark, sf01):
+    rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").collect()]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in document_near_duplicates(spark, sf01).collect()}
+    assert found == expected_groups(rows)
+
+
+@pytest.mark.parametrize("length, edits", [(60, 2), (400, 10), (3000, 75)])
+def test_near_duplicates_among_many_versions_of_a_text(spark, length, edits):
+    """Made-up versions of one text, whose similarities lie on both sides of the threshold."""
+    rng = random.Random(length)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(length)]
+    rows = []
+    for doc in range(60):
+        words = list(base)
+        for _ in range(rng.randrange(edits // 2, 2 * edits)):
+            words[rng.randrange(length)] = f"x{rng.randrange(10**6)}"
+        rows.append((doc, " ".join(words)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = expected_groups(rows)
+    assert 1 < len({group for _, group in want.values()}) < 60
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+
+
 def test_languages_of_held_out_documents(spark, sf01, odd_documents):
     documents = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     rows = document_languages(spark, sf01).join(documents, "doc_id").where("held_out and lang is not null").collect()

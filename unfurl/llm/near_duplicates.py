@@ -31,8 +31,8 @@ SIGNATURES = 64
 LINK = (75, 100)
 
 #: 64-bit words of a set's sketch, and the largest band whose sets are sketched whole.
-SKETCH_WORDS = 8
-WHOLE_BANDS = 7
+SKETCH_WORDS = 16
+WHOLE_BANDS = 9
 
 _WORDS = [f"b{k}" for k in range(SKETCH_WORDS)]
 _PREPARED = (
@@ -41,8 +41,8 @@ _PREPARED = (
 )
 
 
-def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of a sorted set for one size band, and the shingles they are made from.
+def signatures(shingles: np.ndarray, band: int) -> np.ndarray:
+    """Signatures of a sorted set for one size band.
 
     A band holds sizes from 2**band to below 2**(band + 1). The lowest five bits
     of a signature name its band.
@@ -62,16 +62,24 @@ def signatures(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]
     filled = np.flatnonzero(np.bincount(place, minlength=SIGNATURES))
     content = low[filled].astype(np.uint64) + (high[filled].astype(np.uint64) << np.uint64(32))
     keys = mix(mix(content) + (filled + 1 + band * SIGNATURES).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return keys & np.uint64(2**64 - 32) | np.uint64(band), used
+    return keys & np.uint64(2**64 - 32) | np.uint64(band)
+
+
+def sampled(shingles: np.ndarray, band: int) -> np.ndarray:
+    """The part of a sorted set that its sketch is made from: all of it, or the lowest hashes of a long set."""
+    if band <= WHOLE_BANDS:
+        return shingles
+    return shingles[: np.searchsorted(shingles, np.uint64(2**64 >> (band - WHOLE_BANDS)))]
 
 
 def sketch(sample: np.ndarray) -> list[int]:
-    """512 bits, each the parity of how many shingles hash to it.
+    """1,024 bits, each the parity of how many shingles hash to it.
 
     The bits in which two sketches differ are at most the shingles in which the
     samples differ.
     """
-    parity = np.bincount((sample & np.uint64(511)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = 64 * SKETCH_WORDS
+    parity = np.bincount((sample & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(parity.astype(bool)).view(np.int64).tolist()
 
 
@@ -86,7 +94,7 @@ def prepare(texts: list[str | None], tables: dict) -> list[dict | None]:
         bands = []
         # A linked set has at least 0.75 times this size, so it can lie one band lower.
         for band in sorted({n.bit_length() - 1, (-(-n * LINK[0] // LINK[1])).bit_length() - 1}):
-            keys, sample = signatures(s, band)
+            keys, sample = signatures(s, band), sampled(s, band)
             bands.append({"band": band, "lower": band < n.bit_length() - 1, "sampled": len(sample),
                           "keys": keys.view(np.int64), **dict(zip(_WORDS, sketch(sample)))})
         same = np.array([s.sum(dtype=np.uint64), mix(s + np.uint64(n)).sum(dtype=np.uint64)])
@@ -170,7 +178,7 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     keys = sketches.select("id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
     sketches = sketches.drop("keys")
-    # Sketches stay in their own table; a copy for every signature would take four times the room.
+    # Sketches stay in their own table; a copy for every signature would take many times the room.
     band = F.col("key").bitwiseAND(31).cast("int").alias("band")
     holders = keys.join(shared.select("key", "lead"), "key").select("id", "key", "lead", band).checkpoint()
 
