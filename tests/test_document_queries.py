@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests import brute
+from unfurl.functions import codec
 from unfurl.plans import documents, houses, names, packing
 
 
@@ -58,6 +59,16 @@ def test_flatten_payload(spark, folder, docs):
     assert got == want
 
 
+def test_flattened_numbers_keep_their_spelling(spark, tmp_path):
+    numbers = ["1e2", "990.0", "990", "-1.50", "123456789012345678901234567890", "true", "null"]
+    rows = [(i, None, "c", "n", codec.gzip_text(f'{{"nm": "1e2", "born": {n}}}')) for i, n in enumerate(numbers)]
+    table = spark.createDataFrame(rows, "env_id long, received_at timestamp, cty string, nm string, gzip string")
+    table.write.parquet(f"{tmp_path}/envelopes.parquet")
+    found = documents.flatten_payload(spark, str(tmp_path)).orderBy("env_id").collect()
+    assert [r.doc_born for r in found] == [*numbers[:-1], None]
+    assert {r.doc_nm for r in found} == {"1e2"}
+
+
 def test_payload_field_rollup(spark, folder, docs):
     want = defaultdict(lambda: [0, 0, 0, None, None])
     for row, _, doc in docs:

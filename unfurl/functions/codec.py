@@ -317,6 +317,16 @@ def value_as_text(value) -> str | None:
     return compact(value)
 
 
+class _Spelled(str):
+    """A JSON number as its text."""
+
+
+def number_texts(text: str, names) -> dict:
+    """The named top-level numbers of a valid JSON object text as they are spelled; None for other values."""
+    doc = json.loads(text, parse_float=_Spelled, parse_int=_Spelled)
+    return {n: str(doc[n]) if isinstance(doc.get(n), _Spelled) else None for n in names}
+
+
 # ---------------------------------------------------------------- type leaves
 
 

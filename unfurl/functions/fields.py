@@ -42,6 +42,11 @@ def value_text(v: Column) -> Column:
     return F.when(kind == "STRING", v.cast("string")).when(kind != "VOID", F.to_json(v))
 
 
+def is_respelled(v: Column) -> Column:
+    """Whether the value is a number that a VARIANT may spell otherwise: with a fraction, an exponent or over 64 bits."""
+    return F.coalesce(F.schema_of_variant(v).rlike("^(DOUBLE|DECIMAL|FLOAT)"), F.lit(False))
+
+
 def array_items(v: Column) -> Column:
     """The elements of a JSON array as ``array<variant>``, else null (so exploding it gives no rows)."""
     return F.when(F.schema_of_variant(v).startswith("ARRAY"), v.cast("array<variant>"))

@@ -113,6 +113,18 @@ def without_keys(text: Column, names) -> Column:
     return arrow_udf(apply, "string")(text)
 
 
+def number_texts(text: Column, names) -> Column:
+    """Struct of the named top-level numbers of a JSON object text as they are spelled; null for other values."""
+    ship_by_value()
+    from unfurl.functions import codec
+
+    def apply(values: pa.Array) -> pa.Array:
+        found = [None if v is None else codec.number_texts(v, names) for v in values.to_pylist()]
+        return pa.array(found, pa.struct([(n, pa.string()) for n in names]))
+
+    return arrow_udf(apply, ", ".join(f"`{n}` string" for n in names))(text)
+
+
 ENTRY_TYPE = "array<struct<key:string,kind:string,fine:string,text:string,canon:string>>"
 
 

@@ -8,6 +8,8 @@ explodes and aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from unfurl.functions.fields import (
     array_items,
     array_length,
     integer_value,
+    is_respelled,
     object_field,
     string_value,
     value_text,
@@ -159,20 +162,24 @@ def payload_field_rollup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-FLAT_FIELDS = ["nm", "cty", "hse", "yrs", "born", "v", "titles", "spouses", "notes"]
+TEXT_FIELDS = ["nm", "cty", "hse", "yrs", "born"]
+FLAT_FIELDS = [*TEXT_FIELDS, "v", "titles", "spouses", "notes"]
 
 
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Each envelope's object document flattened into plain top-level columns."""
     df = with_documents(envelopes(spark, folder).select("env_id", "received_at", "cty", "nm", "gzip"))
     parsed = df.select(
-        "env_id", "received_at", "cty", "nm", object_doc(df).isNotNull().alias("has_doc"),
+        "env_id", "received_at", "cty", "nm", object_doc(df).alias("obj"), object_doc(df).isNotNull().alias("has_doc"),
         variant_fields(object_doc(df), FLAT_FIELDS).alias("p"),
     )
 
     def f(name: str) -> Column:
         return F.col(f"p.{name}")
 
+    # Only documents that hold a number of another spelling go through Python again.
+    respelled = reduce(Column.__or__, [is_respelled(f(c)) for c in TEXT_FIELDS])
+    parsed = parsed.withColumn("numbers", udfs.number_texts(F.when(respelled, F.col("obj")), TEXT_FIELDS))
     doc_v = (
         F.when(~F.col("has_doc"), F.lit(None).cast("bigint"))
         .when(f("v").isNull(), F.lit(1).cast("bigint"))
@@ -180,7 +187,7 @@ def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     )
     return parsed.select(
         "env_id", "received_at", "cty", "nm",
-        *[value_text(f(c)).alias(f"doc_{c}") for c in ("nm", "cty", "hse", "yrs", "born")],
+        *[F.when(is_respelled(f(c)), F.col(f"numbers.{c}")).otherwise(value_text(f(c))).alias(f"doc_{c}") for c in TEXT_FIELDS],
         doc_v.alias("doc_v"),
         array_length(f("titles")).alias("n_titles"),
         array_length(f("spouses")).alias("n_spouses"),
