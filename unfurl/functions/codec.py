@@ -67,6 +67,74 @@ def inflate_members(raw: bytes, max_bytes: int | None = None) -> bytes | None:
             return b"".join(out)
 
 
+def _gzip_header_size(raw: bytes) -> int | None:
+    """Length of the gzip header (RFC 1952) that ``raw`` starts with, None if it is cut off."""
+    if len(raw) < 10 or raw[2] != 8:
+        return None
+    flags, at = raw[3], 10
+    if flags & 4:
+        at += 2 + int.from_bytes(raw[at : at + 2], "little")
+    for named in (8, 16):
+        if flags & named:
+            at = raw.find(b"\0", at) + 1
+            if not at:
+                return None
+    return at + (flags & 2)
+
+
+def _inflate_raw(data: bytes) -> tuple[bytes, bytes] | None:
+    """(output, bytes after it) of a complete deflate stream."""
+    stream = zlib.decompressobj(-15)
+    try:
+        out = stream.decompress(data)
+    except zlib.error:
+        return None
+    return (out, stream.unused_data) if stream.eof else None
+
+
+def inflate_damaged(raw: bytes) -> bytes | None:
+    """Inflate gzip members, or one zlib stream, whose data is complete; checksums and sizes don't count.
+
+    They may be wrong, cut off or missing, also between two members.
+    """
+    if raw[:2] != GZIP_MAGIC:
+        is_zlib = len(raw) > 2 and raw[0] & 15 == 8 and not raw[1] & 32 and int.from_bytes(raw[:2], "big") % 31 == 0
+        found = _inflate_raw(raw[2:]) if is_zlib else None
+        return None if found is None else found[0]
+    out, rest, certain = b"", raw, True
+    while True:
+        header = _gzip_header_size(rest)
+        found = None if header is None else _inflate_raw(rest[header:])
+        if found is None:
+            # What looked like a member in place of a checksum was part of the checksum.
+            return None if certain else out
+        out, tail = out + found[0], found[1]
+        certain = tail[8:10] == GZIP_MAGIC
+        at = 8 if certain else tail.find(GZIP_MAGIC + b"\x08", 0, 10)
+        if at < 0:
+            return out
+        rest = tail[at:]
+
+
+def rescued_object(payload: str) -> str | None:
+    """The JSON object that a damaged payload still holds whole, as its text; null if there is none.
+
+    The payload may be the object itself, or be encoded in URL-safe base64, with any
+    padding, as gzip or zlib data without valid checksums. Nothing is guessed.
+    """
+    if json_kind(payload) == "object":
+        return payload
+    letters = payload.translate({ord(c): None for c in ASCII_WHITESPACE} | {ord("-"): "+", ord("_"): "/"}).rstrip("=")
+    if len(letters) % 4 == 1 or not re.fullmatch("[A-Za-z0-9+/]+", letters):
+        return None
+    out = inflate_damaged(b64decode_clean(letters))
+    try:
+        text = None if out is None else out.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    return text if text is not None and json_kind(text) == "object" else None
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 

@@ -95,6 +95,11 @@ def canonical_json(c: Column) -> Column:
     return _string_udf("canonical_text")(c)
 
 
+def rescued_object(payload: Column) -> Column:
+    """The JSON object text that a damaged payload still holds whole; null if there is none."""
+    return _string_udf("rescued_object")(payload)
+
+
 def json_value_key(c: Column) -> Column:
     """Text that equal JSON values share, numbers compared exactly; null when not exactly one value."""
     return _string_udf("value_key_text")(c)

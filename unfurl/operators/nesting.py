@@ -77,29 +77,36 @@ def merge_type_leaves(pairs) -> T.DataType | None:
     return _resolve(kinds_by_path, children, ())
 
 
-def infer_json_type(df: DataFrame, text: Column) -> T.DataType | None:
-    """Merged type of the JSON documents in a text column (texts that are not one JSON value are skipped)."""
-    leaves = df.select(F.explode(udfs.type_leaves(text)).alias("l")).select(
-        F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
-    )
+def _distinct_leaves(leaves: DataFrame) -> list[tuple]:
     # distinct() is a hash aggregate with a map-side partial step; its output
     # is bounded by the number of distinct paths in the schema.
-    pairs = [(r["path"], r["kind"]) for r in leaves.distinct().collect()]
-    return merge_type_leaves(pairs)
+    pairs = leaves.select(F.col("l.path").alias("path"), F.col("l.kind").alias("kind")).distinct().collect()
+    return [(r["path"], r["kind"]) for r in pairs]
 
 
-def infer_payload_schema(df: DataFrame, column: str = "gzip", max_bytes: int | None = None) -> T.DataType | None:
-    """Merged type of every payload that decodes to exactly one JSON value.
+def json_leaves(df: DataFrame, text: Column) -> list[tuple]:
+    """Distinct (path, kind) pairs of the JSON documents in a text column (texts that are not one JSON value are skipped)."""
+    return _distinct_leaves(df.select(F.explode(udfs.type_leaves(text)).alias("l")))
+
+
+def infer_json_type(df: DataFrame, text: Column) -> T.DataType | None:
+    """Merged type of the JSON documents in a text column."""
+    return merge_type_leaves(json_leaves(df, text))
 
-    The decode step emits each document's (path, kind) pairs from the same
-    parse that validates it, so no decoded text travels back to the JVM.
+
+def payload_leaves(df: DataFrame, column: str = "gzip", max_bytes: int | None = None) -> list[tuple]:
+    """Distinct (path, kind) pairs of every payload that decodes to exactly one JSON value.
+
+    The decode step emits each document's pairs from the same parse that
+    validates it, so no decoded text travels back to the JVM.
     """
     d = with_decoded(df.select(column), column, text=False, leaves=True, max_bytes=max_bytes)
-    leaves = d.select(F.explode(F.col(DECODED)["leaves"]).alias("l")).select(
-        F.col("l.path").alias("path"), F.col("l.kind").alias("kind")
-    )
-    pairs = [(r["path"], r["kind"]) for r in leaves.distinct().collect()]
-    return merge_type_leaves(pairs)
+    return _distinct_leaves(d.select(F.explode(F.col(DECODED)["leaves"]).alias("l")))
+
+
+def infer_payload_schema(df: DataFrame, column: str = "gzip", max_bytes: int | None = None) -> T.DataType | None:
+    """Merged type of every payload that decodes to exactly one JSON value."""
+    return merge_type_leaves(payload_leaves(df, column, max_bytes))
 
 
 def as_type(schema) -> T.DataType:
