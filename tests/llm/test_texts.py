@@ -4,19 +4,21 @@ import hashlib
 import json
 import random
 import re
+from array import array
 
 import pytest
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
 from unfurl.llm.bpe import load_vocabulary, merge_word
-from unfurl.llm.encoding import SHORT_WORD, build_lexicon, decode, encode, merged_ids
+from unfurl.llm.encoding import KnownPieces, build_lexicon, decode, encode, frequent_pieces, merged_ids
 from unfurl.llm.language_id import document_languages, learn, with_language
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.llm.licences import KNOWN, known_licences, scan_licences
 from unfurl.llm.line_dedup import BLANKS, dedupe_lines, deduped_document_lines
 from unfurl.llm.near_duplicates import document_near_duplicates, near_duplicates
 from unfurl.llm.token_counts import with_token_counts
+from unfurl.llm.word_merges import SHORT_WORD, WordMerges
 
 A_TO_Z = {c: c + 32 for c in range(65, 91)}
 
@@ -191,3 +193,35 @@ def test_whole_licences_under_usual_titles(spark):
     own = spark.createDataFrame([("Own", "Own License\nDo as you like.\nTell nobody.")], "licence string, text string")
     one = spark.createDataFrame([(1, "do as you like; tell nobody"), (2, mit)], "doc_id long, text string")
     assert {r.doc_id: r.licence for r in scan_licences(one, known=own).collect()} == {1: "Own", 2: None}
+
+
+def test_words_merged_together_equal_words_merged_alone(vocabulary, tmp_path):
+    vocab = load_vocabulary(vocabulary)
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeinrst ée日*1\n", k=rng.choice([1, 2, 5, 9, 30, 60]))).encode() for _ in range(3000)]
+    words += [b"aaaa", b" the", b"x" * 400, b"\xff"] * 2
+    (tmp_path / "lexicon").write_bytes(compile_lexicon({w: merged_ids(w, vocab) for w in words[::7]}))
+    (tmp_path / "empty").write_bytes(compile_lexicon({}))
+    for name in ("lexicon", "empty"):
+        ids_of = WordMerges(vocab, Lexicon(str(tmp_path / name)))
+        assert [array("i", ids).tolist() for ids in ids_of(words)] == [merged_ids(w, vocab) for w in words]
+        assert ids_of([]) == []
+
+
+def test_remembered_pieces_are_bounded(vocabulary, tmp_path):
+    (tmp_path / "lexicon").write_bytes(compile_lexicon({}))
+    vocab = load_vocabulary(vocabulary)
+    known = KnownPieces(vocab, Lexicon(str(tmp_path / "lexicon")))
+    known.LIMIT = 5_000
+    for k in range(100):
+        known.learn([[" the", f" w{k}", "<|endoftext|>"], [f"x{k}, y"]])
+        assert array("i", known[f" w{k}"]).tolist() == [i for w in (b" w", str(k).encode()) for i in merged_ids(w, vocab)]
+        assert array("i", known["<|endoftext|>"]).tolist() == [vocab.added["<|endoftext|>"]]
+    assert len(known) < 60
+
+
+def test_frequent_pieces_cover_all_texts(spark):
+    rows = [(f"a common word{k}" + " rare" * (k == 399),) for k in range(400)] + [(None,), ("",)]
+    found = frequent_pieces(spark.createDataFrame(rows, "text string").repartition(5))
+    assert {"a", " common", " rare"} <= set(found)
+    assert frequent_pieces(spark.createDataFrame([], "text string")) == []

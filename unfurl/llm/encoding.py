@@ -10,25 +10,32 @@ from __future__ import annotations
 import os
 from array import array
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.functions.udfs import arrow_udf, ship_by_value
-from unfurl.llm.bpe import (
-    WORD_PATTERN, PieceMemo, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_tables,
-)
+from unfurl.llm.bpe import WORD_PATTERN, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_tables
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
+from unfurl.llm.word_merges import SHORT_WORD, WordMerges
 from unfurl.session import scratch_path, write_bytes
 from unfurl.sources.tables import read_table
 
 #: So many of the most frequent words are looked up; this affects speed, never the ids.
 LEXICON_WORDS = 50_000
 
-#: Up to this many bytes, looking through all pairs for the next merge beats keeping a heap.
-SHORT_WORD = 48
+#: The words are counted in so many shares.
+SKETCHES = 50
+
+#: Texts are encoded together up to so many characters; a longer text goes alone.
+_CHUNK = 1 << 20
+
+#: Rows whose texts are joined together.
+_ROWS = 512
 
 
 def merged_ids(word: bytes, vocab: Vocabulary) -> list[int]:
@@ -49,6 +56,18 @@ def merged_ids(word: bytes, vocab: Vocabulary) -> list[int]:
     return ids
 
 
+def frequent_pieces(df: DataFrame, text: str = "text") -> list[str]:
+    """About ``LEXICON_WORDS`` of the most frequent pieces of all texts.
+
+    Every task keeps bounded sketches, one for each share of the words, so neither
+    the shuffle nor the driver gets more than these when the corpus grows.
+    """
+    pieces = df.select(F.explode(F.split(F.col(f"`{text}`"), r"(?= \S)")).alias("w")).where(F.length("w").between(1, 32))
+    each = LEXICON_WORDS // SKETCHES
+    top = pieces.groupBy(F.pmod(F.hash("w"), F.lit(SKETCHES)).alias("share")).agg(F.expr(f"approx_top_k(w, {each}, {2 * each})").alias("top"))
+    return [w for row in top.select("top.item").collect() for w in row["item"]]
+
+
 def build_lexicon(df: DataFrame, vocab: Vocabulary, text: str = "text") -> str:
     """Compile the most frequent words of all texts; returns the file's name for tasks.
 
@@ -56,10 +75,8 @@ def build_lexicon(df: DataFrame, vocab: Vocabulary, text: str = "text") -> str:
     every executor.
     """
     spark = df.sparkSession
-    pieces = df.select(F.explode(F.split(F.col(f"`{text}`"), r"(?= \S)")).alias("w")).where(F.length("w").between(1, 32))
-    frequent = pieces.groupBy("w").count().orderBy(F.desc("count"), "w").limit(LEXICON_WORDS).collect()
     find = regex.compile(WORD_PATTERN).findall
-    parts = {w.encode() for row in frequent for w in find(row["w"])}
+    parts = {w.encode() for piece in frequent_pieces(df, text) for w in find(piece)}
     path = scratch_path(spark, "lexicon")
     write_bytes(spark, path, compile_lexicon({w: merged_ids(w, vocab) for w in parts}))
     spark.sparkContext.addFile(path)
@@ -80,37 +97,73 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text", output: str
     vocab, digest = df.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.digest
 
     def ids(texts: pa.Array) -> pa.Array:
-        split, memo = worker_tables(("encode", digest), lambda: (
-            piece_splitter(vocab.value), piece_encoder(vocab.value, Lexicon(SparkFiles.get(name)))
+        split, known = worker_tables(("encode", digest), lambda: (
+            piece_splitter(vocab.value), KnownPieces(vocab.value, Lexicon(SparkFiles.get(name)))
         ))
-        lookup = memo.__getitem__
-        packed, ends = bytearray(), [0]
-        for t in texts:
-            packed += b"".join(map(lookup, split(t.as_py() or "")))
-            ends.append(len(packed) // 4)
+        packed, ends, held, size = bytearray(), [0], [], 0
+        for k, t in enumerate(texts, 1):
+            t = t.as_py() or ""
+            held.append(split(t))
+            size += len(t)
+            if size >= _CHUNK or k == len(texts):
+                known.learn(held)
+                for pieces in held:
+                    packed += b"".join(map(known.__getitem__, pieces))
+                    ends.append(len(packed) // 4)
+                held, size = [], 0
         flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     return df.withColumn(output, arrow_udf(ids, "array<int>")(F.col(f"`{text}`")))
 
 
-def piece_encoder(vocab: Vocabulary, lexicon: Lexicon) -> PieceMemo:
-    """Looks up the token ids of a piece, packed as 32-bit integers."""
-    words = regex.compile(WORD_PATTERN).findall
-
-    def encode_piece(piece: str) -> bytes:
-        if piece in vocab.added:
-            return array("i", [vocab.added[piece]]).tobytes()
-        parts = words(piece)
-        if len(parts) > 1:
-            # A word is a piece of its own, so its ids may be remembered already.
-            return b"".join([memo[word] for word in parts])
-        word = piece.encode()
-        known = lexicon.get(word)
-        return array("i", merged_ids(word, vocab) if known is None else known).tobytes()
-
-    memo = PieceMemo(encode_piece, 300_000)
-    return memo
+class KnownPieces(dict):
+    """piece -> its token ids, packed as 32-bit integers; forgets rare ones when it holds too much."""
+
+    #: Characters kept at most, each piece counted with 100 more for its objects.
+    LIMIT = 35_000_000
+
+    def __init__(self, vocab: Vocabulary, lexicon: Lexicon):
+        self.added = {piece: array("i", [i]).tobytes() for piece, i in vocab.added.items()}
+        self.words, self.ids_of = regex.compile(WORD_PATTERN).findall, WordMerges(vocab, lexicon)
+        self.held = 0
+        self.update(self.added)
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Find the ids of all pieces of these texts."""
+        wanted = set().union(*texts)
+        if self.held > self.LIMIT:
+            # Frequent pieces are among those wanted now, and stay.
+            kept = {piece: self[piece] for piece in wanted if piece in self}
+            self.clear()
+            self.update(kept | self.added)
+            self.held = sum(map(len, kept)) + 100 * len(kept)
+        new = list(wanted.difference(self))
+        words, ends = [], [0]
+        for piece in new:
+            if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():
+                words.append(piece.encode())
+            else:
+                words += map(str.encode, self.words(piece))
+            ends.append(len(words))
+        ids = self.ids_of(words)
+        self.update(zip(new, [ids[a] if b == a + 1 else b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]))
+        self.held += sum(map(len, new)) + 100 * len(new)
+
+
+def joined_texts(lists: pa.Array, spelled: pa.Array) -> pa.Array:
+    """The text of each list of ids; ``spelled`` holds the bytes of every id."""
+    ids = lists.flatten()
+    ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spelled))), ids, None)
+    # Taken one after the other, the tokens' bytes already are the joined texts.
+    _, offsets, data = spelled.take(ids).buffers()
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+    bounds = np.frombuffer(offsets, np.int64)[ends] if len(ids) else np.zeros(len(ends), np.int64)
+    joined = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds.tobytes()), data])
+    try:
+        return joined.cast(pa.string())
+    except pa.ArrowInvalid:  # some bytes are not valid UTF-8
+        return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
 
 def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -121,19 +174,12 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", output: str =
     not valid UTF-8 become U+FFFD.
     """
     ship_by_value()
-    tokens = df.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path).token_bytes)
+    known = load_vocabulary(vocabulary_path).token_bytes
+    tokens = df.sparkSession.sparkContext.broadcast([known.get(i) for i in range(max(known) + 1)])
 
     def texts(lists: pa.Array) -> pa.Array:
-        known = tokens.value
-        out = []
-        for row in lists:
-            values = [] if row.values is None else row.values.to_numpy(zero_copy_only=False).tolist()
-            try:
-                joined = b"".join(map(known.__getitem__, values))
-            except KeyError:
-                joined = b"".join(known.get(v, b"") for v in values)
-            out.append(joined.decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        spelled = pa.array(tokens.value, pa.large_binary())
+        return pa.concat_arrays([joined_texts(lists[k : k + _ROWS], spelled) for k in range(0, max(len(lists), 1), _ROWS)])
 
     return df.withColumn(output, arrow_udf(texts, "string")(F.col(f"`{ids}`")))
 

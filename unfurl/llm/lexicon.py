@@ -12,6 +12,8 @@ import mmap
 import struct
 from array import array
 
+import numpy as np
+
 _HEADER = "<6Q"
 
 
@@ -103,3 +105,27 @@ class Lexicon:
         if not self.data[self.ends + state]:
             return None
         return self.ids[self.starts[place] : self.starts[place + 1]].tolist()
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's token ids, packed as 32-bit integers, or None when the lexicon lacks it."""
+        first, labels = np.asarray(self.first), np.frombuffer(self.data, np.uint8, len(self.targets), self.labels)
+        ends = np.frombuffer(self.data, np.uint8, len(first) - 1, self.ends)
+        # Transitions stand in order of their state and byte.
+        arcs = np.repeat(np.arange(len(first) - 1), np.diff(first)) << 8 | labels
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        begins, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(words), np.uint8)
+        place, state = np.zeros(len(words), np.int64), np.full(len(words), self.root)
+        on_path, depth = np.arange(len(words)), 0
+        lost = np.zeros(len(words), bool)
+        while len(on_path := on_path[sizes[on_path] > depth]):
+            wanted = state[on_path] << 8 | letters[begins[on_path] + depth]
+            at = np.searchsorted(arcs, wanted)
+            found = at < len(arcs)
+            found[found] = arcs[at[found]] == wanted[found]
+            lost[on_path[~found]] = True
+            on_path, at = on_path[found], at[found]
+            place[on_path] += np.asarray(self.numbers)[at]
+            state[on_path] = np.asarray(self.targets)[at]
+            depth += 1
+        known = ~lost & (ends[state] > 0)
+        return [self.ids[self.starts[p] : self.starts[p + 1]].tobytes() if k else None for p, k in zip(place.tolist(), known.tolist())]
