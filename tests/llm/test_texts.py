@@ -221,7 +221,7 @@ def test_remembered_pieces_are_bounded(vocabulary, tmp_path):
 
 
 def test_frequent_pieces_cover_all_texts(spark):
-    rows = [(f"a common word{k}" + " rare" * (k == 399),) for k in range(400)] + [(None,), ("",)]
+    rows = [(f"a common word{k}" + " rare rare" * (k == 399),) for k in range(400)] + [(None,), ("",)]
     found = frequent_pieces(spark.createDataFrame(rows, "text string").repartition(5))
-    assert {"a", " common", " rare"} <= set(found)
+    assert set(found) == {"a", " common", " rare"}
     assert frequent_pieces(spark.createDataFrame([], "text string")) == []

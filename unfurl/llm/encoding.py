@@ -22,17 +22,14 @@ from unfurl.functions.udfs import arrow_udf, ship_by_value
 from unfurl.llm.bpe import WORD_PATTERN, Vocabulary, load_vocabulary, merge_word, piece_splitter, worker_tables
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
 from unfurl.llm.word_merges import SHORT_WORD, WordMerges
-from unfurl.session import scratch_path, write_bytes
+from unfurl.session import discard_scratch, scratch_path, write_bytes
 from unfurl.sources.tables import read_table
 
 #: So many of the most frequent words are looked up; this affects speed, never the ids.
 LEXICON_WORDS = 50_000
 
-#: The words are counted in so many shares.
-SKETCHES = 50
-
 #: Texts are encoded together up to so many characters; a longer text goes alone.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 19
 
 #: Rows whose texts are joined together.
 _ROWS = 512
@@ -57,15 +54,27 @@ def merged_ids(word: bytes, vocab: Vocabulary) -> list[int]:
 
 
 def frequent_pieces(df: DataFrame, text: str = "text") -> list[str]:
-    """About ``LEXICON_WORDS`` of the most frequent pieces of all texts.
+    """The most frequent pieces of all texts, ``LEXICON_WORDS`` at most.
 
-    Every task keeps bounded sketches, one for each share of the words, so neither
-    the shuffle nor the driver gets more than these when the corpus grows.
+    A histogram of the counts, a few hundred rows, tells from which count on they are
+    few enough; only those reach the driver.
     """
+    spark = df.sparkSession
     pieces = df.select(F.explode(F.split(F.col(f"`{text}`"), r"(?= \S)")).alias("w")).where(F.length("w").between(1, 32))
-    each = LEXICON_WORDS // SKETCHES
-    top = pieces.groupBy(F.pmod(F.hash("w"), F.lit(SKETCHES)).alias("share")).agg(F.expr(f"approx_top_k(w, {each}, {2 * each})").alias("top"))
-    return [w for row in top.select("top.item").collect() for w in row["item"]]
+    path = scratch_path(spark, "words")
+    # What occurs once is no use in the lexicon, and most of the distinct words do.
+    counted = pieces.groupBy("w").count().where("count > 1")
+    counted.select("w", F.floor(F.log2("count") * 8).alias("level")).write.parquet(path)
+    levels = spark.read.schema("w string, level long").parquet(path)
+    taken, lowest = 0, None
+    for row in levels.groupBy("level").count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > LEXICON_WORDS:
+            break
+        lowest = row["level"]
+    found = [] if lowest is None else [row["w"] for row in levels.where(F.col("level") >= lowest).collect()]
+    discard_scratch(spark, path)
+    return found
 
 
 def build_lexicon(df: DataFrame, vocab: Vocabulary, text: str = "text") -> str:
