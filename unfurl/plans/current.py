@@ -33,14 +33,11 @@ def merge_into_current(spark: SparkSession, folder: str) -> DataFrame:
     batches = spark.read.parquet(staged_path)
     days = [r["received_date"] for r in batches.select("received_date").distinct().orderBy("received_date").collect()]
     store = scratch_path(spark, "current")
-    version = 0
-    for i, d in enumerate(days):
+    # Applying the last batch again must leave the table as it is.
+    for d in [*days, *days[-1:]]:
         batch = batches.where(F.col("received_date") == F.lit(d)).drop("received_date")
-        version = merge.upsert(spark, store, batch, "env_id", ORDER, base=version)
-        if i == len(days) - 1:
-            # Applying the last batch again must leave the table as it is.
-            version = merge.upsert(spark, store, batch, "env_id", ORDER, base=version)
-    cur = merge.current(spark, store)
+        merge.upsert(spark, store, batch, "env_id", ORDER)
+    cur = merge.current(spark, store, "env_id", ORDER)
     return cur.select(
         "env_id", "src_file", "received_at",
         F.col("doc.nm").alias("doc_nm"), F.col("doc.hse").alias("doc_hse"), F.col("doc.yrs").alias("doc_yrs"),
