@@ -27,8 +27,13 @@ from unfurl.sources.lines import SCHEME, envelope_fields, line_class, payload_of
 SENT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
 
 
-def line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of files arriving under root: file_name (relative), line_no, line, arrived_at."""
+def line_stream(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming lines of files arriving under root: file_name (relative), line_no, line, arrived_at.
+
+    Every micro-batch has a fixed cost, so for many small files limit its bytes rather than its files.
+    """
     import re
 
     from unfurl.session import qualified
@@ -37,6 +42,8 @@ def line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     files = reader.load(root).select(
         "value",
         F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "").alias("path"),
