@@ -9,6 +9,13 @@ from unfurl.plans import documents, packing
 from unfurl.sources import files
 
 
+def test_grouped_payloads_reach_python_a_few_at_a_time(spark, sf001):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    assert packing.grouped_envelopes(spark, sf001).sparkSession.conf.get(key) == "2m"
+    assert spark.conf.get(key) == before
+
+
 def test_single_json_file_is_written_without_shuffling_rows(spark, monkeypatch):
     df = spark.range(0, 100, 1, 4).select("id", F.struct(F.col("id").alias("n")).alias("doc"))
     path = session.scratch_path(spark, "test_single")

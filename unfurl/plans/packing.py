@@ -13,7 +13,7 @@ from unfurl.operators.payload import (
     DECODED, decompress_or_null, replace_in_place, roundtrip_audit as audit_op, with_decoded,
 )
 from unfurl.plans.documents import object_doc, with_documents
-from unfurl.session import scratch_path
+from unfurl.session import scratch_path, small_batches
 from unfurl.sources import files
 from unfurl.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def roundtrip_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def grouped_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """One envelope per trimmed house name, its payload a JSON array of the house's records by entry_id."""
-    df = registry(spark, folder)
+    df = registry(small_batches(spark), folder)
     key = F.regexp_replace(F.col("hse"), r"(?U)^\s+|\s+$", "")
     return packing.pack_groups(df, key, "entry_id", GROUPED_FIELDS, key_name="hse_key", output="gzip")
 
