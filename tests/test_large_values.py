@@ -9,6 +9,11 @@ from unfurl.plans import documents, packing
 from unfurl.sources import files
 
 
+def test_canonical_payloads_take_one_python_step_after_decoding(spark, sf001):
+    plan = documents.repack_canonical(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def test_grouped_payloads_reach_python_a_few_at_a_time(spark, sf001):
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(key)
