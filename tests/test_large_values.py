@@ -9,6 +9,15 @@ from unfurl.plans import documents, packing
 from unfurl.sources import files
 
 
+def test_helpers_see_short_slices_of_a_batch(spark):
+    def seen(values: pa.Array) -> pa.Array:
+        return pa.array([f"{v} {len(values) <= 256}" for v in values.to_pylist()], pa.string())
+
+    df = spark.range(0, 1000, 1, 1)
+    got = df.select("id", udfs.arrow_udf(seen, "string")(F.col("id")).alias("s")).collect()
+    assert [r["s"] for r in got] == [f"{r['id']} True" for r in got] and len(got) == 1000
+
+
 def test_canonical_payloads_take_one_python_step_after_decoding(spark, sf001):
     plan = documents.repack_canonical(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 2
