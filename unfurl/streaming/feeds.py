@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from unfurl.functions import udfs
 from unfurl.functions.payload import decoded, status_of
 from unfurl.operators import nesting
-from unfurl.session import exact_names
+from unfurl.session import exact_names, few_tasks
 from unfurl.sources.files import NO_MARKERS
 from unfurl.sources.lines import SCHEME, envelope_fields, line_class, payload_of, text_of
 
@@ -28,18 +28,21 @@ SENT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
 
 
 def line_stream(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming lines of files arriving under root: file_name (relative), line_no, line, arrived_at.
 
     Every micro-batch has a fixed cost, so for many small files limit its bytes rather than its files.
+    Each partition of an aggregate's state is written in every micro-batch, even when it is empty;
+    ``state_partitions`` limits them for aggregates with few groups.
     """
     import re
 
     from unfurl.session import qualified
 
     prefix = re.sub(SCHEME, "", qualified(spark, root)) + "/"
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = few_tasks(spark, state_partitions).readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
