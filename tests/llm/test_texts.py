@@ -6,11 +6,13 @@ import random
 import re
 from array import array
 
+import pyarrow as pa
 import pytest
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
-from unfurl.llm.bpe import load_vocabulary, merge_word
+from unfurl.llm import encoding
+from unfurl.llm.bpe import load_vocabulary, merge_word, worker_state
 from unfurl.llm.encoding import KnownPieces, build_lexicon, decode, encode, frequent_pieces, merged_ids
 from unfurl.llm.language_id import document_languages, learn, with_language
 from unfurl.llm.lexicon import Lexicon, compile_lexicon
@@ -45,6 +47,15 @@ def test_replaced_vocabulary_takes_effect(spark, vocabulary, tmp_path):
     assert found == [(2, 2), (11, 11)]
 
 
+def test_decoding_lets_go_of_the_pieces_kept_for_encoding(spark, vocabulary, monkeypatch):
+    steps, real = [], encoding.arrow_udf
+    monkeypatch.setattr(encoding, "arrow_udf", lambda fn, kind: steps.append(fn) or real(fn, kind))
+    decode(spark.createDataFrame([([1],)], "ids array<int>"), vocabulary)
+    monkeypatch.setitem(worker_state(), "tables", (("encode", "digest"), "pieces"))
+    assert len(steps[0](pa.array([[1], None]))) == 2
+    assert "pieces" not in worker_state()["tables"]
+
+
 def test_short_and_long_words_merge_alike(vocabulary):
     vocab = load_vocabulary(vocabulary)
     for word in [b"", b"a", b" the", b"aaaaaaaaaaaa", " straßenbahn".encode(), "日本語".encode(), b"x" * SHORT_WORD, b"=" * 47]:

@@ -183,11 +183,13 @@ def decode(df: DataFrame, vocabulary_path: str, ids: str = "ids", output: str =
     not valid UTF-8 become U+FFFD.
     """
     ship_by_value()
-    known = load_vocabulary(vocabulary_path).token_bytes
+    vocabulary = load_vocabulary(vocabulary_path)
+    known, digest = vocabulary.token_bytes, vocabulary.digest
     tokens = df.sparkSession.sparkContext.broadcast([known.get(i) for i in range(max(known) + 1)])
 
     def texts(lists: pa.Array) -> pa.Array:
-        spelled = pa.array(tokens.value, pa.large_binary())
+        # A worker that encoded before lets go of its pieces here.
+        spelled = worker_tables(("decode", digest), lambda: pa.array(tokens.value, pa.large_binary()))
         return pa.concat_arrays([joined_texts(lists[k : k + _ROWS], spelled) for k in range(0, max(len(lists), 1), _ROWS)])
 
     return df.withColumn(output, arrow_udf(texts, "string")(F.col(f"`{ids}`")))
