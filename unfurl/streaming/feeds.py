@@ -1,9 +1,10 @@
 """Structured Streaming jobs over a folder where JSON-lines envelope files arrive.
 
-Each arriving file is read whole (``wholetext``) and split into numbered
-lines, so line numbers need no state; the arrival time is the file's
-modification time. Files must therefore fit in one row (under 2 GB), which
+For jobs that need line numbers each arriving file is read whole (``wholetext``)
+and split into numbered lines, so the numbers need no state; the arrival time is
+the file's modification time. Such files must fit in one row (under 2 GB), which
 holds for feed files; use ``unfurl.job`` for arbitrarily large batch input.
+Counts need no line numbers: they read files of any size line by line, in splits.
 
 Sinks are idempotent per micro-batch: each batch writes its own
 ``batch_id=N`` folder with overwrite, so a batch replayed after a failure
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from unfurl.functions import udfs
 from unfurl.functions.payload import decoded, status_of
 from unfurl.operators import nesting
+from unfurl.operators.payload import with_decoded
 from unfurl.session import exact_names, few_tasks
 from unfurl.sources.files import NO_MARKERS
 from unfurl.sources.lines import SCHEME, envelope_fields, line_class, payload_of, text_of
@@ -29,10 +31,12 @@ SENT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z$"
 
 def line_stream(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int | None = None, numbered: bool = True,
 ) -> DataFrame:
     """Streaming lines of files arriving under root: file_name (relative), line_no, line, arrived_at.
 
+    With ``numbered=False`` there is only ``line``, which keeps a carriage return at its end.
+
     Every micro-batch has a fixed cost, so for many small files limit its bytes rather than its files.
     Each partition of an aggregate's state is written in every micro-batch, even when it is empty;
     ``state_partitions`` limits them for aggregates with few groups.
@@ -42,12 +46,14 @@ def line_stream(
     from unfurl.session import qualified
 
     prefix = re.sub(SCHEME, "", qualified(spark, root)) + "/"
-    reader = few_tasks(spark, state_partitions).readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = few_tasks(spark, state_partitions).readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    files = reader.load(root).select(
+    if not numbered:
+        return reader.option("lineSep", "\n").load(root).select(F.make_valid_utf8("value").alias("line"))
+    files = reader.option("wholetext", "true").load(root).select(
         "value",
         F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "").alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
@@ -137,15 +143,15 @@ def payload_status_counts(lines: DataFrame) -> DataFrame:
     """Streaming count of record lines by payload status (missing, not_string, or the decode status)."""
     rec = _records(lines).withColumn("__f", envelope_fields(F.col("line"), ("gzip",)))
     g = F.col("__f")["gzip"]
-    kind = F.schema_of_variant(g)
     has_gzip = F.array_contains(F.json_object_keys(F.col("line")), "gzip")
-    payload = F.when(kind == "STRING", g.cast("string"))
+    # A projection for each step: branches of a CASE WHEN would each parse the line again.
+    rec = rec.select((g.isNull() & ~has_gzip).alias("missing"), F.schema_of_variant(g).alias("kind"), payload_of(F.col("__f")).alias("gzip"))
     status = (
-        F.when(~has_gzip, F.lit("missing"))
-        .when((kind != "VOID") & (kind != "STRING"), F.lit("not_string"))
-        .otherwise(status_of(decoded(payload, text=False, kind=True)))
+        F.when(F.col("missing"), F.lit("missing"))
+        .when((F.col("kind") != "VOID") & (F.col("kind") != "STRING"), F.lit("not_string"))
+        .otherwise(status_of(F.col("__d")))
     )
-    return rec.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
+    return with_decoded(rec, text=False, into="__d").groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
