@@ -13,6 +13,12 @@ def test_each_line_is_parsed_and_each_payload_cleaned_once(spark):
     assert plan.count("from_json(") == 1
 
 
+def test_hourly_counts_parse_each_line_once(spark):
+    lines = spark.createDataFrame([(RECORD,)], "line string")
+    plan = feeds.realm_hourly_counts(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_a_large_file_is_counted_in_splits(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.jsonl").write_bytes(b"\r\n".join([RECORD.encode()] * 2000) + b"\r\n")

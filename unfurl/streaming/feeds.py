@@ -127,16 +127,16 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def realm_hourly_counts(lines: DataFrame) -> DataFrame:
     """Streaming count of records per realm and UTC hour of sending; no watermark, so late records count."""
-    rec = _records(lines).withColumn("__f", envelope_fields(F.col("line"), ("cty", "sent")))
+    # A filter is not moved below explode, where it would parse each line again.
+    rec = _records(lines).select(F.explode(F.array(envelope_fields(F.col("line"), ("cty", "sent")))).alias("__f"))
     sent = F.col("__f")["sent"]
-    sent_text = F.when(F.schema_of_variant(sent) == "STRING", sent.cast("string"))
-    good = rec.where(sent_text.rlike(SENT_PATTERN))
+    rec = rec.withColumn("sent", F.when(F.schema_of_variant(sent) == "STRING", sent.cast("string")))
+    good = rec.where(F.col("sent").rlike(SENT_PATTERN))
     cty = F.col("__f")["cty"]
     realm = F.when(F.schema_of_variant(cty) == "STRING", udfs.realm_key(cty.cast("string")))
-    ts = F.try_to_timestamp(sent_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
-    return good.where(ts.isNotNull()).groupBy(F.window(ts, "1 hour").start.alias("window_start"), realm.alias("realm")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    ts = F.try_to_timestamp("sent", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
+    timed = good.select(ts.alias("ts"), realm.alias("realm")).where("ts is not null")
+    return timed.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "realm").agg(F.count(F.lit(1)).alias("n"))
 
 
 def payload_status_counts(lines: DataFrame) -> DataFrame:
