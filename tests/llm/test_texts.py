@@ -11,7 +11,7 @@ import pytest
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
 
-from unfurl.llm import encoding
+from unfurl.llm import encoding, language_id
 from unfurl.llm.bpe import load_vocabulary, merge_word, worker_state
 from unfurl.llm.encoding import KnownPieces, build_lexicon, decode, encode, frequent_pieces, merged_ids
 from unfurl.llm.language_id import document_languages, learn, with_language
@@ -56,6 +56,16 @@ def test_decoding_lets_go_of_the_pieces_kept_for_encoding(spark, vocabulary, mon
     assert "pieces" not in worker_state()["tables"]
 
 
+def test_language_steps_free_what_a_worker_kept(spark, monkeypatch):
+    steps, real = [], language_id.arrow_udf
+    monkeypatch.setattr(language_id, "arrow_udf", lambda fn, kind: steps.append(fn) or real(fn, kind))
+    texts = spark.createDataFrame([("a text", "en"), ("ein Text", "de")], "text string, lang string")
+    with_language(texts, learn(texts))
+    monkeypatch.setitem(worker_state(), "tables", (("encode", "digest"), "pieces"))
+    assert len(steps[0](pa.array(["a text", None]))) == 2
+    assert "tables" not in worker_state()
+
+
 def test_short_and_long_words_merge_alike(vocabulary):
     vocab = load_vocabulary(vocabulary)
     for word in [b"", b"a", b" the", b"aaaaaaaaaaaa", " straßenbahn".encode(), "日本語".encode(), b"x" * SHORT_WORD, b"=" * 47]:

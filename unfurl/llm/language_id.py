@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.functions.udfs import arrow_udf, ship_by_value
+from unfurl.llm.bpe import drop_worker_tables
 from unfurl.sources.tables import read_table
 
 BUCKETS = 1 << 13
@@ -57,6 +58,7 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict:
     ship_by_value()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_worker_tables()
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for t, name in zip(batch[0], batch[1].to_pylist()):
@@ -103,6 +105,7 @@ def with_language(df: DataFrame, model: dict, text: str = "text") -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
+        drop_worker_tables()
         found = [decode(t.as_py(), shared.value) for t in texts]
         return pa.array([{"lang": a, "score": b} for a, b in found], pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
