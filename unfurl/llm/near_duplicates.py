@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unfurl.functions.udfs import arrow_udf, ship_by_value
-from unfurl.llm.bpe import worker_state
+from unfurl.llm.bpe import drop_worker_tables, worker_state
 from unfurl.llm.shingles import mix, shingle_sets
 from unfurl.operators.graph import connected_components
 from unfurl.session import checkpoint_root
@@ -161,6 +161,7 @@ def near_duplicates(df: DataFrame, text: str = "text", id: str = "doc_id") -> Da
     checkpoint_root(df.sparkSession)
 
     def prepared(texts: pa.Array) -> pa.Array:
+        drop_worker_tables()
         rows = prepare(texts.to_pylist(), worker_state().setdefault("powers", {}))
         return pa.array(rows, pa.struct([
             ("n", pa.int64()), ("same", pa.binary()),
